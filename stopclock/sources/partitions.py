@@ -1,0 +1,90 @@
+"""Partitioned Parquet tables that are brought up to date load by load, rewriting only what a load touches."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from stopclock.sources import files
+
+
+def in_partitions_of(rows: DataFrame, partition: str) -> Column:
+    """A filter that prunes a table to the partitions in which `rows` fall. One value per folder is collected."""
+    name = F.col(partition).cast("string")
+    touched = [row[0] for row in rows.select(partition).distinct().select(name).collect()]
+    listed = name.isin([value for value in touched if value is not None])
+    return listed | name.isNull() if None in touched else listed
+
+
+def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
+    """Replace the partitions for which there are rows. Large partitions are written by several tasks."""
+    writer = rows.hint("rebalance", partition).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=partition)
+
+
+@dataclass(frozen=True)
+class MergedTable:
+    """A keyed table under `<root>/table` into which loads are merged exactly once, by a single writer.
+
+    Replacing partitions isn't atomic, so the merged rows are first written in full to `<root>/staged` and noted in
+    `<root>/last_load.json`. A run that stops while copying them into the table is finished by the next merge.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: StructType
+    partition: str
+    """A column that depends on the key alone, so that all versions of a row meet in one partition."""
+
+    def read(self) -> DataFrame:
+        """The stored rows."""
+        if not files.exists(self.spark, self._table):
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(self._table).select(*self.schema.names)
+
+    def merge(self, load: DataFrame, load_id: str, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Merge a load that has one row per key, unless it is the load that was merged last.
+
+        `combine` gets the stored rows of the touched partitions together with the load, and leaves one row per key.
+        """
+        if self.finish_last_load() == load_id:
+            return
+        if files.exists(self.spark, self._table):
+            load.persist()
+            try:
+                stored = self.read().where(in_partitions_of(load, self.partition))
+                self._stage(combine(stored.unionByName(load)), load_id)
+            finally:
+                load.unpersist()
+        else:
+            self._stage(load, load_id)
+        self._publish(load_id)
+
+    def finish_last_load(self) -> str | None:
+        """Complete a merge that was stopped half-way, and return the id of the load that was merged last."""
+        last = files.read_json(self.spark, self._last_load) or {}
+        if last.get("state") == "staged":
+            self._publish(last["load_id"])
+        return last.get("load_id")
+
+    def _stage(self, rows: DataFrame, load_id: str) -> None:
+        rows.write.parquet(self._staged, mode="overwrite")
+        files.write_json(self.spark, self._last_load, {"load_id": load_id, "state": "staged"})
+
+    def _publish(self, load_id: str) -> None:
+        replace_partitions(self.spark.read.schema(self.schema).parquet(self._staged), self._table, self.partition)
+        files.write_json(self.spark, self._last_load, {"load_id": load_id, "state": "published"})
+
+    @property
+    def _table(self) -> str:
+        return f"{self.root}/table"
+
+    @property
+    def _staged(self) -> str:
+        return f"{self.root}/staged"
+
+    @property
+    def _last_load(self) -> str:
+        return f"{self.root}/last_load.json"
