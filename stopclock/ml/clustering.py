@@ -14,7 +14,7 @@ from stopclock.ml.training import spread_for_learning
 from stopclock.operators.ranking import top, with_places
 from stopclock.operators.sampling import SEED
 from stopclock.session import run_together
-from stopclock.sources.scratch import materialize
+from stopclock.sources.scratch import checkpointed, materialize
 
 STARTS = 10
 SEVERITY_CLASSES = 3
@@ -36,15 +36,11 @@ def with_clusters(rows: DataFrame, key: str, columns: Sequence[str], clusters: i
     size = rows.count()
     if not size:
         return derive(rows, cluster_id="0")
-    points = spread_for_learning(fit_scaling(rows, columns).transform(rows), size, key).persist()
-    try:
-        points.count()
-        starts = [KMeans(k=clusters, maxIter=300, seed=seed + n, predictionCol="cluster_id") for n in range(STARTS)]
-        models = run_together(rows.sparkSession, [partial(start.fit, points) for start in starts])
-        best = min(models, key=lambda model: model.summary.trainingCost)
-        return materialize(best.transform(points).drop(FEATURES))
-    finally:
-        points.unpersist()
+    points = checkpointed(spread_for_learning(fit_scaling(rows, columns).transform(rows), size, key))
+    starts = [KMeans(k=clusters, maxIter=300, seed=seed + n, predictionCol="cluster_id") for n in range(STARTS)]
+    models = run_together(rows.sparkSession, [partial(start.fit, points) for start in starts])
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    return materialize(best.transform(points).drop(FEATURES))
 
 
 def severity_clusters(stop_features: DataFrame, stops: DataFrame) -> DataFrame:

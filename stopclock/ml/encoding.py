@@ -1,14 +1,15 @@
 """Turning table columns into the vectors that models see: filled, standardised and one-hot encoded."""
 
+import json
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.ml import Transformer
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from stopclock.errors import ValidationError
@@ -84,13 +85,7 @@ class FeatureEncoding(Transformer, DefaultParamsReadable, DefaultParamsWritable)
         """Add `z_X` for each number X and `X_slot` for each category. Unseen values take the slot after the known."""
         require_columns(rows, self.columns, "The table to encode")
         scaled = derive(rows, **{f"z_{number.name}": _standardised(number) for number in self.numbers})
-        categories = self.categories
-        if not categories:
-            return scaled
-        filled = {f"_filled_{each.name}": F.coalesce(each.name, F.lit(each.fill)) for each in categories}
-        slots = [f"{each.name}_slot" for each in categories]
-        indexer = StringIndexerModel.from_arrays_of_labels([c.values for c in categories], list(filled), slots, "keep")
-        return indexer.transform(scaled.withColumns(filled)).drop(*filled)
+        return scaled.withColumns({f"{category.name}_slot": _slot(category) for category in self.categories})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         parts = self.with_parts(dataset)
@@ -133,6 +128,13 @@ def _standardised(number: Number) -> str:
     return f"({filled} - {literal(number.mean)}) / {literal(number.deviation)}"
 
 
+def _slot(category: Category) -> Column:
+    """A value's place among the known ones. Not being found counts as -1, which wraps to the place after them."""
+    values = F.from_json(F.lit(json.dumps(category.values)), "array<string>")
+    place = F.array_position(values, F.coalesce(quoted(category.name), F.lit(category.fill))) - 1
+    return F.pmod(place, len(category.values) + 1)
+
+
 def _measurements(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
     return rows.select(*named(**{name: measured(quoted(name)) for name in numeric}))
 

@@ -1,13 +1,18 @@
-"""Random Fourier features (Rahimi and Recht, 2007), which let a linear model act as one with a radial kernel.
+"""A support vector machine with a radial kernel, which Spark ML lacks.
 
-An exact kernel machine compares all pairs of rows. These features have dot products close to the kernel, and each row
-is mapped on its own.
+An exact kernel machine compares all pairs of rows. Random Fourier features (Rahimi and Recht, 2007) map each row on
+its own to waves whose dot products are close to the kernel, which leaves a linear machine to fit. With the squared
+hinge loss, Newton's method does that in a handful of passes (Keerthi and DeCoste, 2005), each of which only adds up a
+small matrix over the rows.
 """
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Transformer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.param import Param, Params
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import DataFrame
@@ -17,30 +22,89 @@ from stopclock.ml.encoding import FEATURES
 from stopclock.operators.cells import as_matrix
 from stopclock.operators.sampling import SEED
 
-WAVES = "waves"
-FREQUENCIES = 128
+MAX_PASSES = 40
+
+# Fitting stops once a further step promises less than this share of the objective.
+TOLERANCE = 1e-3
+
+
+class RadialKernel(NamedTuple):
+    """exp(-gamma |x - y|^2) on vectors of `width` numbers, approximated with this many random frequencies."""
 
+    width: int
+    gamma: float
+    frequencies: int = 128
+    seed: int = SEED
+
+    def waves(self, vectors: np.ndarray) -> np.ndarray:
+        """Each row's cosines and sines, and a last column of ones for the intercept."""
+        # RandomState's stream is frozen across NumPy versions, so a saved model needs only the seed.
+        random = np.random.RandomState(self.seed)
+        directions = random.normal(scale=np.sqrt(2 * self.gamma), size=(self.width, self.frequencies))
+        # Single precision hides the last bits, in which a matrix product can depend on a row's place in its batch.
+        phases = np.clip(vectors @ directions, -1e30, 1e30).astype(np.float32)
+        scale = 1 / np.sqrt(self.frequencies)
+        return np.hstack([scale * np.cos(phases), scale * np.sin(phases), np.ones((len(vectors), 1))])
 
-class FourierFeatures(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Adds the vector `waves`, such that waves(x) . waves(y) is close to exp(-gamma |x - y|^2) of the `features`."""
 
-    kernel = Param(Params._dummy(), "kernel", "the input width, gamma, number of frequencies and seed")
+class KernelMachine(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """A fitted machine. As a pipeline stage it adds the signed `margin` of the `features`, positive for class 1."""
 
-    def __init__(self, width: int = 1, gamma: float = 1.0, frequencies: int = FREQUENCIES, seed: int = SEED):
+    fitted = Param(Params._dummy(), "fitted", "the kernel and the coefficients of its waves")
+
+    def __init__(self, kernel: RadialKernel | None = None, coefficients: tuple[float, ...] = ()):
         super().__init__()
-        self._set(kernel=[width, gamma, frequencies, seed])
+        self._set(fitted={"kernel": kernel, "coefficients": coefficients})
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        width, gamma, frequencies, seed = self.getOrDefault(self.kernel)
-        # RandomState's stream is frozen across NumPy versions, so a saved model needs only the seed.
-        directions = np.random.RandomState(seed).normal(scale=np.sqrt(2 * gamma), size=(width, frequencies))
+        fitted = self.getOrDefault(self.fitted)
+        kernel, coefficients = RadialKernel(*fitted["kernel"]), np.array(fitted["coefficients"])
+
+        @F.arrow_udf("double")
+        def margin(vectors: pa.Array) -> pa.Array:
+            return pa.array((kernel.waves(as_matrix(vectors)) * coefficients).sum(axis=1))
+
+        return dataset.withColumn("margin", margin(vector_to_array(F.col(FEATURES))))
+
+
+def fit_kernel_machine(rows: DataFrame, kernel: RadialKernel) -> KernelMachine:
+    """Minimise the `weight`ed squared hinge loss of the 0/1 `label` plus half the squared coefficients (C = 1)."""
+    arrays = rows.select(vector_to_array(F.col(FEATURES)).alias(FEATURES), "label", "weight")
+    best, best_objective = np.zeros(2 * kernel.frequencies + 1), np.inf
+    trial = best
+    for _ in range(MAX_PASSES):
+        objective, gradient, curvature = _expansion(arrays, kernel, trial)
+        if objective > best_objective:
+            trial = (best + trial) / 2
+            continue
+        step = np.linalg.lstsq(curvature, gradient)[0]
+        best, best_objective, trial = trial, objective, trial - step
+        if gradient @ step / 2 <= TOLERANCE * max(objective, 1):
+            break
+    return KernelMachine(kernel, tuple(best.tolist()))
+
+
+def _expansion(rows: DataFrame, kernel: RadialKernel, coefficients: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+    """The objective with its first and second derivatives, from one pass over the rows.
+
+    Only rows inside the margin count. All three come from the Gram matrix of their waves and shortfalls.
+    """
+    size = len(coefficients) + 1
 
-        @F.arrow_udf("array<float>")
-        def to_waves(vectors: pa.Array) -> pa.Array:
-            # Single precision hides the last bits, in which a matrix product can depend on a row's place in the batch.
-            phases = (as_matrix(vectors) @ directions % (2 * np.pi)).astype(np.float32)
-            waves = np.hstack([np.cos(phases), np.sin(phases)]) / np.float32(np.sqrt(frequencies))
-            return pa.ListArray.from_arrays(np.arange(0, waves.size + 1, 2 * frequencies, np.int32), waves.ravel())
+    def gram_of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gram = np.zeros((size, size))
+        for batch in batches:
+            waves, sign = kernel.waves(as_matrix(batch[FEATURES])), 2 * batch["label"].to_numpy() - 1
+            shortfall = sign - waves @ coefficients
+            terms = np.column_stack([waves, shortfall]) * np.sqrt(batch["weight"].to_numpy())[:, None]
+            inside = terms[sign * shortfall > 0]
+            gram += inside.T @ inside
+        yield pa.record_batch({"gram": pa.ListArray.from_arrays([0, gram.size], gram.ravel())})
 
-        mapped = dataset.withColumn(WAVES, array_to_vector(to_waves(vector_to_array(F.col(FEATURES)))))
-        return mapped.withMetadata(WAVES, {"ml_attr": {"num_attrs": 2 * frequencies}})
+    cells = rows.mapInArrow(gram_of_partition, "gram array<double>").selectExpr("posexplode(gram) AS (cell, part)")
+    summed = cells.groupBy("cell").sum("part").toArrow().sort_by("cell")
+    gram = summed.column(1).to_numpy().reshape(size, size)
+    is_penalised = np.arange(len(coefficients)) < len(coefficients) - 1
+    penalised = is_penalised * coefficients
+    objective = gram[-1, -1] + penalised @ penalised / 2
+    return objective, penalised - 2 * gram[-1, :-1], np.diag(is_penalised) + 2 * gram[:-1, :-1]

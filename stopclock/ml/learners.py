@@ -4,18 +4,22 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.ml import Transformer
-from pyspark.ml.classification import GBTClassifier, LinearSVC, LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import GBTClassifier, LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import SQLTransformer
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from stopclock.ml.encoding import FeatureEncoding
-from stopclock.ml.kernel import WAVES, FourierFeatures
+from stopclock.ml.forests import grow_forest
+from stopclock.ml.kernel import RadialKernel, fit_kernel_machine
 from stopclock.operators.sampling import SEED
 
-# Spark grows all trees of a forest level by level and ships them to every task, so their depth needs a limit.
-FOREST_DEPTH = 10
+# Spark grows a forest with one pass over all rows for each level of its trees, so their depth needs a limit. Regression
+# trees weigh every input at every split, which makes a level dearer and lets fewer levels do.
+FOREST_DEPTH = 8
+REGRESSION_FOREST_DEPTH = 5
 MIN_LEAF_ROWS = 2
+_FOREST_OPTIONS = {"cacheNodeIds": True, "seed": SEED}
 
 # A full set of indicators is collinear with the intercept. This trace of a penalty picks one of the equally good fits.
 TIE_BREAKING_PENALTY = 1e-7
@@ -23,7 +27,7 @@ TIE_BREAKING_PENALTY = 1e-7
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached rows with `features`, `label` and `weight`. The weights add up to `size`."""
+    """Checkpointed rows with `row_key`, `features`, `label` and `weight`. The weights add up to `size`."""
 
     rows: DataFrame
     size: int
@@ -43,15 +47,14 @@ def majority_class(data: TrainingSet) -> list[Transformer]:
 
 def logistic_regression(data: TrainingSet) -> list[Transformer]:
     """Minimises the weighted logistic loss plus half the squared coefficients (C = 1)."""
-    estimator = LogisticRegression(regParam=1 / data.size, standardization=False, maxIter=500, weightCol="weight")
-    return [estimator.fit(data.rows)]
+    # Spark divides the loss by the sum of the weights, so the penalty is divided by it as well.
+    penalty = {"regParam": 1 / data.size, "standardization": False}
+    return [LogisticRegression(maxIter=1000, tol=1e-4, weightCol="weight", **penalty).fit(data.rows)]
 
 
 def kernel_svm(data: TrainingSet) -> list[Transformer]:
     """A support vector machine (C = 1) with an approximated radial kernel."""
-    waves = FourierFeatures(len(data.encoding.input_names), _kernel_gamma(data.encoding))
-    machine = LinearSVC(featuresCol=WAVES, regParam=1 / data.size, standardization=False, tol=1e-4, weightCol="weight")
-    return [waves, machine.fit(waves.transform(data.rows))]
+    return [fit_kernel_machine(data.rows, RadialKernel(len(data.encoding.input_names), _kernel_gamma(data.encoding)))]
 
 
 def random_forest(trees: int, depth: int = FOREST_DEPTH, min_leaf_rows: int = MIN_LEAF_ROWS) -> Learner:
@@ -59,9 +62,9 @@ def random_forest(trees: int, depth: int = FOREST_DEPTH, min_leaf_rows: int = MI
 
     def learn(data: TrainingSet) -> list[Transformer]:
         forest = RandomForestClassifier(
-            numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf_rows, weightCol="weight", seed=SEED
+            numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf_rows, weightCol="weight", **_FOREST_OPTIONS
         )
-        return [forest.fit(data.rows)]
+        return [grow_forest(forest, data.rows, data.size)]
 
     return learn
 
@@ -76,12 +79,18 @@ def linear_regression(data: TrainingSet) -> list[Transformer]:
     return [LinearRegression(regParam=TIE_BREAKING_PENALTY).fit(data.rows)]
 
 
-def regression_forest(trees: int, depth: int = FOREST_DEPTH) -> Learner:
-    """A forest of regression trees, each split choosing among a third of all inputs."""
+def regression_forest(trees: int, depth: int = REGRESSION_FOREST_DEPTH) -> Learner:
+    """A forest of regression trees, each split choosing among all inputs."""
 
     def learn(data: TrainingSet) -> list[Transformer]:
-        forest = RandomForestRegressor(numTrees=trees, maxDepth=depth, minInstancesPerNode=MIN_LEAF_ROWS, seed=SEED)
-        return [forest.fit(data.rows)]
+        forest = RandomForestRegressor(
+            numTrees=trees,
+            maxDepth=depth,
+            minInstancesPerNode=MIN_LEAF_ROWS,
+            featureSubsetStrategy="all",
+            **_FOREST_OPTIONS,
+        )
+        return [grow_forest(forest, data.rows, data.size)]
 
     return learn
 

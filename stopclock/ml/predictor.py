@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from stopclock.errors import MissingInputError, ValidationError
 from stopclock.functions.sql import derive, quoted
 from stopclock.ml.encoding import FEATURES, FeatureEncoding
+from stopclock.ml.kernel import KernelMachine
 from stopclock.sources import files
 
 
@@ -69,8 +70,8 @@ class Predictor:
         """`predict` for rows that have been through the encoding already."""
         if self.gives_probability:
             score, threshold = vector_to_array(F.col("probability"))[1], 0.5
-        elif self.model.hasParam("rawPredictionCol"):
-            score, threshold = vector_to_array(F.col("rawPrediction"))[1], 0
+        elif isinstance(self.model, KernelMachine):
+            score, threshold = F.col("margin"), 0
         else:
             score, threshold = F.col("prediction"), 0.5
         scored = PipelineModel(self.pipeline.stages[1:]).transform(encoded).withColumn("score", score)
@@ -85,10 +86,10 @@ class Predictor:
         names = self.encoding.input_names
         if self.has_trees:
             weights = self.model.featureImportances.toArray().tolist()
-        elif len(self.pipeline.stages) == 2:
-            weights = self.model.coefficients.toArray().tolist()
-        else:
+        elif isinstance(self.model, KernelMachine):
             weights = [None] * len(names)
+        else:
+            weights = self.model.coefficients.toArray().tolist()
         ranked = sorted(zip(names, weights), key=lambda pair: (-abs(pair[1] or 0), pair[0]))
         rows = [{"feature": name, "weight": weight, "place": place} for place, (name, weight) in enumerate(ranked, 1)]
         schema = pa.schema({"feature": pa.string(), "weight": pa.float64(), "place": pa.int32()})

@@ -42,11 +42,11 @@ def with_shapley_values(forest: Predictor, rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     leaves = read_leaves(spark, forest.model)
-    shared, points = spark.sparkContext.broadcast(leaves), max(1, (forest.model.getMaxDepth() + 1) // 2)
+    shared, points = spark.sparkContext.broadcast(tuple(leaves)), max(1, (forest.model.getMaxDepth() + 1) // 2)
 
     @F.arrow_udf("array<double>")
     def attribute(vectors: pa.Array) -> pa.Array:
-        values = _shapley_values(as_matrix(vectors), shared.value, points)
+        values = _shapley_values(as_matrix(vectors), Leaves(*shared.value), points)
         return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], np.int32), values.ravel())
 
     scored = forest.predict_encoded(forest.encoding.transform(rows.repartition(shuffle_partitions(spark))))

@@ -2,18 +2,15 @@
 
 import logging
 import math
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark import SparkContext
 from pyspark.errors import PySparkException
-from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml import PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.util import HasTrainingSummary
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +19,13 @@ from stopclock.functions.sql import derive, literal, named
 from stopclock.functions.text import translated
 from stopclock.ml import oversampling
 from stopclock.ml.encoding import FEATURES, FeatureEncoding, fit_encoding, fit_scaling
+from stopclock.ml.jvm import without_summary
 from stopclock.ml.learners import Learner, TrainingSet
 from stopclock.ml.predictor import Predictor
 from stopclock.operators.joins import stack
 from stopclock.operators.sampling import ROW_KEY, class_sizes
 from stopclock.session import run_together
-from stopclock.sources.scratch import materialize
+from stopclock.sources.scratch import checkpointed, materialize
 
 log = logging.getLogger(__name__)
 
@@ -74,27 +72,15 @@ def spread_for_learning(rows: DataFrame, size: int, key: str) -> DataFrame:
     return rows.repartition(tasks, key).sortWithinPartitions(key)
 
 
-def without_summary(model: Transformer) -> Transformer:
-    """The model without its training summary.
-
-    The summary holds the Spark session, which would travel to every scoring task. Spark 4.1 can't serialize a session
-    in which anyone has used an `Observation`.
-    """
-    if isinstance(model, HasTrainingSummary):
-        model._java_obj.setSummary(SparkContext.getOrCreate()._jvm.scala.Option.empty())
-    return model
-
-
 def fit(keyed: DataFrame, recipe: Recipe, learner: Learner) -> Predictor:
     """Fit one model to rows that have a `row_key`."""
-    with _training_set(keyed, recipe) as data:
-        return _learn(data, learner)
+    return _learn(_training_set(keyed, recipe), learner)
 
 
 def fit_all(keyed: DataFrame, recipe: Recipe, learners: Mapping[str, Learner]) -> dict[str, Predictor]:
-    """Fit several models side by side, sharing one encoding and one cached training set."""
-    with _training_set(keyed, recipe) as data:
-        fitted = run_together(keyed.sparkSession, [partial(_learn, data, learner) for learner in learners.values()])
+    """Fit several models side by side, sharing one encoding and one training set."""
+    data = _training_set(keyed, recipe)
+    fitted = run_together(keyed.sparkSession, [partial(_learn, data, learner) for learner in learners.values()])
     return dict(zip(learners, fitted))
 
 
@@ -130,15 +116,15 @@ def cross_validate(
             return []
 
     def run_fold(fold: int) -> list[DataFrame]:
-        with _training_set(keyed.where(f"NOT ({folds[fold]})"), recipe) as data:
-            held_out = data.encoding.transform(keyed.where(folds[fold]))
+        data = _training_set(keyed.where(f"NOT ({folds[fold]})"), recipe)
+        held_out = data.encoding.transform(keyed.where(folds[fold]))
 
-            def run_model(name: str) -> list[DataFrame]:
-                scored = _predictions(name, _learn(data, learners[name]), held_out, [recipe.target])
-                return [materialize(derive(scored, fold=str(fold)))]
+        def run_model(name: str) -> list[DataFrame]:
+            scored = _predictions(name, _learn(data, learners[name]), held_out, [recipe.target])
+            return [materialize(derive(scored, fold=str(fold)))]
 
-            attempts = [partial(attempt, partial(run_model, name), [name], fold) for name in learners]
-            return sum(run_together(spark, attempts), [])
+        attempts = [partial(attempt, partial(run_model, name), [name], fold) for name in learners]
+        return sum(run_together(spark, attempts), [])
 
     attempts = [partial(attempt, partial(run_fold, fold), list(learners), fold) for fold in folds]
     results = sum(run_together(spark, attempts), [])
@@ -160,8 +146,7 @@ def _predictions(name: str, predictor: Predictor, encoded: DataFrame, keep: Sequ
     return predictor.predict_encoded(encoded).select(*named(model=literal(name)), *keep, "score", "predicted")
 
 
-@contextmanager
-def _training_set(keyed: DataFrame, recipe: Recipe) -> Iterator[TrainingSet]:
+def _training_set(keyed: DataFrame, recipe: Recipe) -> TrainingSet:
     original = class_sizes(keyed, recipe.target) if recipe.is_class else {}
     sizes = oversampling.balanced_sizes(original) if recipe.oversampling_neighbours else original
     size = sum(sizes.values()) if recipe.is_class else keyed.count()
@@ -177,14 +162,10 @@ def _training_set(keyed: DataFrame, recipe: Recipe) -> Iterator[TrainingSet]:
     present = {label: count for label, count in sizes.items() if count}
     weights = {label: size / (len(present) * count) for label, count in present.items()}
     rows = derive(rows, weight=translated("label", weights) if weights else "1D")
-    rows = _sized(spread_for_learning(rows, size, ROW_KEY).drop(ROW_KEY), FEATURES, width)
+    rows = _sized(spread_for_learning(rows, size, ROW_KEY), FEATURES, width)
     if recipe.is_class:
         rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
-    rows.persist().count()
-    try:
-        yield TrainingSet(rows, size, encoding, original)
-    finally:
-        rows.unpersist()
+    return TrainingSet(checkpointed(rows), size, encoding, original)
 
 
 def _synthetic(encoded: DataFrame, sizes: Mapping[int, int], width: int, neighbours: int) -> DataFrame:

@@ -91,11 +91,11 @@ def divide_into_cells(points: DataFrame, count: int, width: int, cell_size: int)
 
 
 def _placed(points: DataFrame, tree: CellTree) -> DataFrame:
-    splits = points.sparkSession.sparkContext.broadcast(tree)
+    splits = points.sparkSession.sparkContext.broadcast(vars(tree).copy())
 
     @F.arrow_udf("int")
     def home_cell(vectors: pa.Array) -> pa.Array:
-        return pa.array(splits.value.home_cells(as_matrix(vectors)))
+        return pa.array(CellTree(**splits.value).home_cells(as_matrix(vectors)))
 
     return points.withColumn("cell", home_cell("vector"))
 

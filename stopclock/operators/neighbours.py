@@ -23,6 +23,8 @@ VISITORS_PER_TASK = 50_000
 DISTANCES_PER_BLOCK = 2_000_000
 
 _LINK = "id bigint, neighbour_id bigint, distance double"
+_RESIDENT = """id bigint, vector array<double>, neighbour_id array<bigint>, distance array<double>, cells array<int>,
+    cell int"""
 
 
 def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) -> DataFrame:
@@ -63,11 +65,10 @@ def _search_cells(placed: DataFrame, tree: CellTree, k: int) -> DataFrame:
     if not tree.is_divided:
         return placed.groupBy("cell").applyInArrow(lambda cell: _links(cell, cell, k), _LINK)
 
-    boxes = spark.sparkContext.broadcast(tree)
+    boxes = spark.sparkContext.broadcast(vars(tree))
     tasks = shuffle_partitions(spark)
-    schema = "id bigint, vector array<double>, neighbour_id array<bigint>, distance array<double>, cells array<int>"
     by_cell = placed.repartition(tasks, "cell").groupBy("cell")
-    at_home = materialize(by_cell.applyInArrow(lambda cell: _search_home(cell, boxes.value, k), f"{schema}, cell int"))
+    at_home = materialize(by_cell.applyInArrow(lambda cell: _search_home(cell, CellTree(**boxes.value), k), _RESIDENT))
 
     # A cell that attracts many visitors shares them out over several tasks, each with a copy of its residents.
     visitors = at_home.select("id", "vector", *named(cell="explode(cells)"))

@@ -10,21 +10,36 @@ from stopclock.sources import files
 
 def scratch_folder(spark: SparkSession) -> str:
     """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
-    context = spark.sparkContext
-    parent = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not parent:
-        if context.master.split("[")[0] != "local":
-            raise MissingInputError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        parent = tempfile.gettempdir()
-    return files.make_temporary_folder(spark, parent)
+    return files.make_temporary_folder(spark, _shared_folder(spark))
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition: str | None = None) -> DataFrame:
     """Compute the rows once and cut their lineage.
 
-    They are kept as Parquet, so later steps still prune columns and Spark plans joins by the table's true size.
+    They are kept as Parquet, so later steps still prune columns and Spark plans joins by the table's true size. A
+    filter on the column `partition` reads only the rows that it selects.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=partition)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """Compute the rows once and cut their lineage, keeping their partitions and order as they are.
+
+    This suits algorithms that pass over the rows hundreds of times: their tasks no longer carry the plan behind them.
+    """
+    context = rows.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(scratch_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if configured := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return configured
+    if context.master.split("[")[0] != "local":
+        raise MissingInputError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return tempfile.gettempdir()
