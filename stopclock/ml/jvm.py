@@ -25,18 +25,21 @@ def without_summary(model: Transformer) -> Transformer:
 
 def joined_forest(forests: Sequence[Forest]) -> Forest:
     """One forest with the trees of all, which share their settings and inputs."""
-    jvm, first = SparkContext.getOrCreate()._jvm, forests[0]
+    context, first = SparkContext.getOrCreate(), forests[0]
+    ml = context._jvm.org.apache.spark.ml
+    if isinstance(first, RandomForestClassificationModel):
+        tree_class, shape = ml.classification.DecisionTreeClassificationModel, (first.numFeatures, first.numClasses)
+        forest_class = ml.classification.RandomForestClassificationModel
+    else:
+        tree_class, shape = ml.regression.DecisionTreeRegressionModel, (first.numFeatures,)
+        forest_class = ml.regression.RandomForestRegressionModel
+
     parts = [forest._java_obj.trees() for forest in forests]
-    trees, filled = jvm.java.util.Arrays.copyOf(parts[0], sum(map(len, parts))), 0
+    trees, filled = context._gateway.new_array(tree_class, sum(map(len, parts))), 0
     for part in parts:
-        jvm.java.lang.System.arraycopy(part, 0, trees, filled, len(part))
+        context._jvm.java.lang.System.arraycopy(part, 0, trees, filled, len(part))
         filled += len(part)
-
-    ml = jvm.org.apache.spark.ml
-    if isinstance(first, RandomForestClassificationModel):
-        joined = ml.classification.RandomForestClassificationModel(first.uid, trees, first.numFeatures, first.numClasses)
-    else:
-        joined = ml.regression.RandomForestRegressionModel(first.uid, trees, first.numFeatures)
+    joined = forest_class(first.uid, trees, *shape)
     model = first._copyValues(type(first)(joined), {first.numTrees: filled})
     model._transfer_params_to_java()
     return model
