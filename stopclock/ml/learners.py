@@ -49,7 +49,9 @@ def logistic_regression(data: TrainingSet) -> list[Transformer]:
     """Minimises the weighted logistic loss plus half the squared coefficients (C = 1)."""
     # Spark divides the loss by the sum of the weights, so the penalty is divided by it as well.
     penalty = {"regParam": 1 / data.size, "standardization": False}
-    return [LogisticRegression(maxIter=1000, tol=1e-4, weightCol="weight", **penalty).fit(data.rows)]
+    # Told that there are two classes, Spark would take a table of only class 0 for one of only class 1.
+    rows = data.rows.withMetadata("label", {})
+    return [LogisticRegression(maxIter=1000, tol=1e-4, weightCol="weight", **penalty).fit(rows)]
 
 
 def kernel_svm(data: TrainingSet) -> list[Transformer]:

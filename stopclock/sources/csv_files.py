@@ -40,11 +40,18 @@ def read_csv(spark: SparkSession, path: str, table: Table, line_breaks: bool = T
     parts = []
     for header, paths in _files_by_header(spark, path, table).items():
         names = next(csv.reader([header]))
-        as_text = ", ".join(f"{quoted(name)} string" for name in names)
-        parts.append(spark.read.options(**options).csv(paths, schema=as_text).selectExpr(*_typed(names, table, path)))
+        text = spark.read.options(**options).csv(paths, schema=_as_text(names))
+        parts.append(text.selectExpr(*_typed(names, table, path)))
     return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], table.ddl)
 
 
+def stream_csv(spark: SparkSession, path: str, table: Table, files_per_batch: int) -> DataFrame:
+    """The CSV files that appear under a folder, as a stream. A header that isn't the table's own stops the stream."""
+    names = list(table.columns)
+    options = READ_OPTIONS | {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
+    return spark.readStream.load(path, "csv", _as_text(names), **options).selectExpr(*_typed(names, table, path))
+
+
 def match_columns(found: Sequence[str], table: Table, path: str) -> dict[str, str]:
     """For each column of `table`, the expression that reads it from a file with the columns `found`."""
     lowered = {name.strip().lower(): quoted(name) for name in found}
@@ -55,6 +62,10 @@ def match_columns(found: Sequence[str], table: Table, path: str) -> dict[str, st
     return {name: sources.get(name, "string(NULL)") for name in table.columns}
 
 
+def _as_text(names: Sequence[str]) -> str:
+    return ", ".join(f"{quoted(name)} string" for name in names)
+
+
 def _typed(found: Sequence[str], table: Table, path: str) -> list[str]:
     columns = []
     for name, text in match_columns(found, table, path).items():

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from stopclock.functions.sql import derive
 from stopclock.sources import schemas
-from stopclock.sources.csv_files import READ_OPTIONS
+from stopclock.sources.csv_files import stream_csv
 from stopclock.sources.partitions import MergedTable
 
 FILES_PER_BATCH = 1000
@@ -18,9 +18,8 @@ BatchHandler = Callable[[DataFrame, int], None]
 
 
 def position_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The CSV position snapshots that land in a folder. A file whose header isn't the archive's stops the stream."""
-    options = READ_OPTIONS | {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    return spark.readStream.load(landing_dir, "csv", schemas.VEHICLE_POSITIONS.ddl, **options)
+    """The CSV position snapshots that land in a folder."""
+    return stream_csv(spark, landing_dir, schemas.VEHICLE_POSITIONS, files_per_batch)
 
 
 def vehicle_message_stream(
