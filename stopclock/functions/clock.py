@@ -65,11 +65,6 @@ def instant(epoch: str) -> str:
     return f"timestamp_seconds({_representable(epoch)})"
 
 
-def wall_clock(epoch: str, zone: str = LOCAL_ZONE) -> str:
-    """What clocks in `zone` show at an epoch second."""
-    return _from_utc(f"timestampadd(SECOND, {_representable(epoch)}, {_EPOCH})", zone)
-
-
 def summer_clock_text(epoch: str) -> str:
     """An epoch second as yyyy-MM-dd HH:mm:ss at the fixed summer offset."""
     return f"string(timestampadd(SECOND, {_representable(epoch)} + {SUMMER_OFFSET_SECONDS}, {_EPOCH}))"
@@ -82,16 +77,18 @@ def summer_second_of_day(epoch: str) -> str:
 
 def local_date(epoch: str, zone: str = LOCAL_ZONE) -> str:
     """The date in `zone` at an epoch second."""
-    return f"date({wall_clock(epoch, zone)})"
+    return _date_in_zone(instant(epoch), zone)
 
 
 def iso_date(text: str, zone: str = LOCAL_ZONE) -> str:
     """The date in `zone` of an ISO-8601 time, taken as UTC if it has no offset; null if unreadable."""
-    with_offset = wall_clock(f"unix_seconds(try_cast({text} AS timestamp_ltz))", zone)
-    without_offset = _from_utc(f"try_cast({text} AS timestamp_ntz)", zone)
-    return rf"""date(CASE
-        WHEN {text} RLIKE r'^\d{{4}}-\d\d-\d\d[T ][\d:.]+(Z|[+-][\d:]+)\z' THEN {with_offset}
-        WHEN {text} RLIKE r'^\d{{4}}-\d\d-\d\d([T ][\d:.]+)?\z' THEN {without_offset} END)"""
+    day = r"^\d{4}-\d\d-\d\d"
+    with_offset = rf"""CASE
+        WHEN {text} RLIKE r'{day}[T ][\d:.]+(Z|[+-][\d:]+)\z' THEN {text}
+        WHEN {text} RLIKE r'{day}[T ][\d:.]+\z' THEN concat({text}, 'Z')
+        WHEN {text} RLIKE r'{day}\z' THEN concat({text}, 'T00:00:00Z') END"""
+    with_seconds = rf"regexp_replace({with_offset}, r'(?<=[T ]\d\d:\d\d)(?=[Z+-])', ':00')"
+    return _date_in_zone(f"try_cast({with_seconds} AS timestamp_ltz)", zone)
 
 
 def service_day_start(date: str, zone: str = LOCAL_ZONE) -> str:
@@ -99,13 +96,15 @@ def service_day_start(date: str, zone: str = LOCAL_ZONE) -> str:
 
     That is midnight, except on the two days a year on which the clocks change.
     """
-    noon = f"timestampadd(HOUR, 12, cast({date} AS timestamp_ntz))"
-    return f"(timestampdiff(SECOND, {_EPOCH}, convert_timezone({literal(zone)}, 'UTC', {noon})) - {HALF_DAY_SECONDS})"
+    noon_in_utc = f"timestamp_seconds({DAY_SECONDS}L * unix_date({date}) + {HALF_DAY_SECONDS})"
+    return f"(unix_seconds(to_utc_timestamp({noon_in_utc}, {literal(zone)})) - {HALF_DAY_SECONDS})"
 
 
-def _from_utc(utc_clock: str, zone: str) -> str:
-    return f"convert_timezone('UTC', {literal(zone)}, {utc_clock})"
+def _date_in_zone(timestamp: str, zone: str) -> str:
+    """Counts whole days instead of casting, since a cast would use the session's zone."""
+    shifted = f"unix_seconds(from_utc_timestamp({timestamp}, {literal(zone)}))"
+    return f"date_from_unix_date(int(floor({shifted} / {DAY_SECONDS})))"
 
 
 def _representable(epoch: str) -> str:
-    return f"if({epoch} >= -{_LARGEST_EPOCH_SECOND} AND {epoch} <= {_LARGEST_EPOCH_SECOND}, {epoch}, NULL)"
+    return f"if(abs(double({epoch})) <= {_LARGEST_EPOCH_SECOND}, {epoch}, NULL)"

@@ -1,6 +1,7 @@
 """The timetable's and the delays' overviews: the table behind every chart, and the headlines."""
 
 from collections.abc import Callable, Mapping
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -18,7 +19,8 @@ from stopclock.sources.scratch import materialize
 def report_schedule(raw: DataFolder, output: DataFolder) -> DataFrame:
     """Write the charts' tables about the clean timetable under `schedule_report/`, and return its headlines."""
     clean, stops = output.read(schemas.CLEAN_TIMETABLE), raw.read(schemas.STOPS)
-    timetable = Timetable.from_rows(clean).with_trips(materialize)
+    timetable = Timetable.from_rows(clean)
+    timetable = replace(timetable, trips=materialize(timetable.trips))
     folder = output.subfolder("schedule_report")
     charts = {
         "totals": lambda: schedule.totals(clean),

@@ -52,8 +52,9 @@ def refresh(positions: DataFrame, load_id: str, tables: DataFolder) -> DataFrame
 
 
 def _worst_of_load(positions: DataFrame, timetable: Timetable) -> DataFrame:
-    trips = timetable.trips.select("trip_id", "route_id", "route_short_name", *named(**{PARTITION: _SERVICE_GROUP}))
-    return delays.worst_clock_delays(positions, timetable.visits()).join(trips, "trip_id")
+    worst = delays.worst_clock_delays(positions, timetable)
+    described = timetable.join_trips(worst, "route_id", "route_short_name", "service_id")
+    return derive(described, **{PARTITION: _SERVICE_GROUP})
 
 
 def _keep_worst(rows: DataFrame) -> DataFrame:

@@ -39,7 +39,8 @@ def load_timetable(raw: DataFolder, output: DataFolder) -> DataFrame:
             *(rows.count for rows in opened),
         ],
     )
-    flat = output.store(schemas.FLAT_TIMETABLE, timetable.flatten(routes, trips, tables["stop_times"]))
+    calls = timetable.flatten(routes, trips, tables["stop_times"], has_few_trips=raw.is_small(schemas.TRIPS))
+    flat = output.store(schemas.FLAT_TIMETABLE, calls)
     shapes = {name: {"rows": size, "columns": len(tables[name].columns)} for name, size in zip(tables, sizes)}
     output.reports.report("timetable_load", files=shapes, routes=route_counts.asDict())
     return flat

@@ -41,12 +41,12 @@ class Network:
     @cached_property
     def flat_timetable(self) -> DataFrame:
         """One row of raw text per call of a bus trip."""
-        return timetable.flatten(*self._timetable_files)
+        return timetable.flatten(*self._timetable_files, has_few_trips=self.folder.is_small(schemas.TRIPS))
 
     @cached_property
     def timetable(self) -> Timetable:
         """The typed timetable of the regular bus routes."""
-        return Timetable.from_files(*self._timetable_files)
+        return Timetable.from_files(*self._timetable_files, has_few_trips=self.folder.is_small(schemas.TRIPS))
 
     @cached_property
     def dated_timetable(self) -> Timetable:
@@ -84,8 +84,8 @@ class Network:
     def labelled(self, layer: Timetable | None = None, details: Sequence[str] = ()) -> DataFrame:
         """The rows of a layer of the timetable with their delay, their label, and the named details of the report."""
         layer = layer or self.timetable
-        worst = delays.worst_clock_delays(self.positions, layer.visits(), details)
-        return Timetable(labels.with_labels(layer.calls, worst), layer.trips).rows()
+        worst = delays.worst_clock_delays(self.positions, layer, details)
+        return layer.join_trips(labels.with_labels(layer.calls, worst))
 
     def observed(self, layer: Timetable | None = None, details: Sequence[str] = ()) -> DataFrame:
         """The labelled rows that have a delay."""

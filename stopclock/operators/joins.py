@@ -8,16 +8,26 @@ from pyspark.sql import DataFrame
 from stopclock.errors import MissingInputError, ValidationError
 from stopclock.functions.sql import column_list, derive, named, quoted
 
+KEY_HASH = "_key_hash"
+
+
+def with_key_hash(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add a hash of the keys, to be used as the first key of a join or an aggregate.
+
+    Spark sorts by the first eight bytes of the first key and compares whole rows only on ties. Ids tend to begin
+    alike; their hashes don't.
+    """
+    return derive(rows, **{KEY_HASH: f"xxhash64({column_list(keys)})"})
+
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
     """Give each row the columns of its one `lookup` row, where a single key may hold much of `rows`.
 
     Spark broadcasts the lookup if it measures small, and otherwise splits hot partitions between tasks. It splits
-    them only when both sides are shuffled for this very join and no later step leans on that shuffle; the extra
-    hashed key makes sure of both.
+    them only when both sides are shuffled for this very join and no later step leans on that shuffle; a hashed key
+    that exists only for the join makes sure of both.
     """
-    spread = f"xxhash64({column_list(keys)})"
-    return derive(rows, _spread=spread).join(derive(lookup, _spread=spread), ["_spread", *keys], how).drop("_spread")
+    return with_key_hash(rows, keys).join(with_key_hash(lookup, keys), [KEY_HASH, *keys], how).drop(KEY_HASH)
 
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.sql import column_list, derive, literal, named, one_row_each, quoted, record
+from stopclock.operators.joins import KEY_HASH, with_key_hash
 
 # Running totals cut the number line into bands, this many to each doubling of the value.
 BANDS_PER_DOUBLING = 2048
@@ -20,7 +21,8 @@ def best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     """
     others = [name for name in rows.columns if name not in keys]
     ranked = ", ".join([*order, f"struct({column_list(others)}) AS _row"])
-    return rows.groupBy(*keys).agg(*named(_best=f"min(struct({ranked}))")).select(*keys, "_best._row.*")
+    groups = rows.groupBy(*keys) if KEY_HASH in keys else with_key_hash(rows, keys).groupBy(KEY_HASH, *keys)
+    return groups.agg(*named(_best=f"min(struct({ranked}))")).select(*keys, "_best._row.*")
 
 
 def top(rows: DataFrame, count: int, by: Sequence[str], ties: Sequence[str]) -> DataFrame:

@@ -14,11 +14,12 @@ from stopclock.functions.lateness import hundredths, is_late, to_minutes
 from stopclock.functions.numbers import nan_to_null
 from stopclock.functions.sql import derive, named, nulls_last
 from stopclock.functions.text import plain_trip_id
-from stopclock.operators.joins import attach
+from stopclock.operators.joins import KEY_HASH, attach, with_key_hash
 from stopclock.operators.ranking import best_per_key
 from stopclock.plans.timetable import VISIT_KEY, Timetable
 
 SERVICE_DAY_KEY = ("service_date", *VISIT_KEY)
+_HASHED_VISIT = [KEY_HASH, *VISIT_KEY]
 
 # What the labelled timetable takes from a visit's worst report, and everything that the stored delays keep of it.
 LABEL_DETAILS = ("snapshot_ts", "current_status_name", "occupancy_label", "speed_mph")
@@ -40,7 +41,7 @@ def reports(positions: DataFrame) -> DataFrame:
 
 def scheduled_visits(timetable: Timetable) -> DataFrame:
     """What a report can match: one row per bus trip and stop sequence, with the trip's columns."""
-    return timetable.visits().join(timetable.trips, "trip_id")
+    return timetable.join_trips(timetable.visits())
 
 
 def matched_reports(positions: DataFrame, visits: DataFrame) -> DataFrame:
@@ -55,7 +56,7 @@ def with_clock_delay(matched: DataFrame) -> DataFrame:
 
 
 def with_service_day_delay(matched: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
-    """Add the service day and its delay, leaving out reports for which either time is unknown.
+    """Add the service day and its delay. The delay is null if either time is unknown.
 
     The service day is the one that the report states, or else the one that puts the visit nearest to the report.
     """
@@ -63,7 +64,7 @@ def with_service_day_delay(matched: DataFrame, zone: str = clock.LOCAL_ZONE) ->
     dated = derive(matched, service_date=f"coalesce(stated_date, {nearest_day})")
     due = derive(dated, scheduled_timestamp=f"{clock.service_day_start('service_date', zone)} + arrival_sec")
     delayed = derive(due, delay_seconds="try_subtract(vehicle_timestamp, scheduled_timestamp)")
-    return _with_lateness(delayed.where("delay_seconds IS NOT NULL"), "delay_seconds")
+    return _with_lateness(delayed, "delay_seconds")
 
 
 def keep_worst(delays: DataFrame, keys: Sequence[str], seconds: str) -> DataFrame:
@@ -71,36 +72,36 @@ def keep_worst(delays: DataFrame, keys: Sequence[str], seconds: str) -> DataFram
     return best_per_key(delays, keys, [nulls_last(_largest_first(seconds)), *_TIE_ORDER])
 
 
-def worst_clock_delays(positions: DataFrame, visits: DataFrame, details: Sequence[str] = ALL_DETAILS) -> DataFrame:
-    """Each of `Timetable.visits` that was reported, with its worst report and that report's `details`.
+def worst_clock_delays(positions: DataFrame, timetable: Timetable, details: Sequence[str] = ALL_DETAILS) -> DataFrame:
+    """Each visit that was reported, of a bus trip or not, with its worst report and that report's `details`.
 
     Whatever the scheduled time, the worst report is the earliest or the latest of the day. The reports are cut down
     to those before they are shuffled, so the join is one to one however often a visit was reported.
     """
     report = f"struct({', '.join([*_TIE_ORDER, *details])})"
     timed = derive(reports(positions), sod=clock.summer_second_of_day("vehicle_timestamp"), report=report)
-    candidates = timed.groupBy(*VISIT_KEY).agg(
-        *named(
-            earliest="min(struct(sod, report)) FILTER (WHERE sod IS NOT NULL)",
-            latest="min(struct(-sod AS minus_sod, report)) FILTER (WHERE sod IS NOT NULL)",
-            without_delay="min(report)",
-        )
+    ends = named(
+        earliest="min(struct(sod, report)) FILTER (WHERE sod IS NOT NULL)",
+        latest="min(struct(-sod AS minus_sod, report)) FILTER (WHERE sod IS NOT NULL)",
+        without_delay="min(report)",
     )
+    candidates = with_key_hash(timed, VISIT_KEY).groupBy(*_HASHED_VISIT).agg(*ends)
     worse = f"""least(
         struct({_largest_first("earliest.sod - arrival_sec")} AS rank, earliest.report AS report),
         struct({_largest_first("latest.minus_sod + arrival_sec")} AS rank, latest.report AS report))"""
+    visits = timetable.visits()
+    # Both sides leave their aggregates partitioned alike, so merging them moves no data.
     chosen = derive(
-        visits.join(candidates, list(VISIT_KEY)),
+        visits.join(candidates.hint("merge"), _HASHED_VISIT),
         report=f"if(arrival_sec IS NULL OR earliest IS NULL, without_delay, {worse}.report)",
     )
     taken = [f"report.{name}" for name in ("snapshot_id", "vehicle_id", "vehicle_timestamp", *details)]
-    return with_clock_delay(chosen.select(*visits.columns, *taken))
+    return with_clock_delay(chosen.select(*visits.columns, *taken).drop(KEY_HASH))
 
 
 def stop_delays(positions: DataFrame, timetable: Timetable, details: Sequence[str] = ALL_DETAILS) -> DataFrame:
     """The worst clock delay of each bus trip and stop sequence over all days, with its route."""
-    routes = timetable.trips.select("trip_id", "route_id", "route_short_name")
-    return worst_clock_delays(positions, timetable.visits(), details).join(routes, "trip_id")
+    return timetable.join_trips(worst_clock_delays(positions, timetable, details), "route_id", "route_short_name")
 
 
 def service_day_delays(positions: DataFrame, visits: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
@@ -109,20 +110,24 @@ def service_day_delays(positions: DataFrame, visits: DataFrame, zone: str = cloc
     Of the reports that state the same day, only the earliest and the latest can be the worst; of those that state
     none, one per second. Only these are shuffled and joined.
     """
-    timed = reports(positions).where("vehicle_timestamp IS NOT NULL")
-    timed = derive(timed, report=f"struct({', '.join(_TIE_ORDER)})")
-    extremes = timed.groupBy(
-        *VISIT_KEY, "stated_date", *named(undated_at="if(stated_date IS NULL, vehicle_timestamp, NULL)")
-    ).agg(*named(earliest="min(struct(vehicle_timestamp, report))", latest="min(struct(~vehicle_timestamp, report))"))
-    candidates = attach(extremes, visits, VISIT_KEY, "inner").selectExpr(
-        *visits.columns, "stated_date", "inline(array(earliest.report, latest.report))"
+    timed = derive(
+        reports(positions).where("vehicle_timestamp IS NOT NULL"),
+        report=f"struct({', '.join(_TIE_ORDER)})",
+        undated_at="if(stated_date IS NULL, vehicle_timestamp, NULL)",
     )
-    delays = with_service_day_delay(candidates, zone).select(
+    ends = named(earliest="min(struct(vehicle_timestamp, report))", latest="min(struct(~vehicle_timestamp, report))")
+    alike = [*_HASHED_VISIT, "stated_date", "undated_at"]
+    extremes = with_key_hash(timed, VISIT_KEY).groupBy(*alike).agg(*ends)
+    both = "if(earliest.report = latest.report, array(earliest.report), array(earliest.report, latest.report))"
+    candidates = extremes.selectExpr(*_HASHED_VISIT, "stated_date", f"inline({both})")
+    delays = with_service_day_delay(candidates.join(with_key_hash(visits, VISIT_KEY), _HASHED_VISIT), zone).select(
+        KEY_HASH,
         *SERVICE_DAY_KEY,
         *("route_id", "route_short_name", "stop_id", "vehicle_id", "vehicle_timestamp", "scheduled_timestamp"),
         *("delay_seconds", "delay_minutes", "is_delayed", "snapshot_id"),
     )
-    return keep_worst(delays, SERVICE_DAY_KEY, "delay_seconds")
+    worst = keep_worst(delays, [KEY_HASH, *SERVICE_DAY_KEY], "delay_seconds")
+    return worst.where("delay_seconds IS NOT NULL").drop(KEY_HASH)
 
 
 def snapshot_tallies(positions: DataFrame, visits: DataFrame) -> DataFrame:

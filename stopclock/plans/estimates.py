@@ -3,32 +3,13 @@
 from pyspark.sql import DataFrame
 
 from stopclock.functions.clock import local_date
-from stopclock.functions.sql import named
+from stopclock.functions.sql import derive, named
 from stopclock.functions.text import plain_trip_id
-from stopclock.operators.grouping import with_overall
-from stopclock.plans.labels import IS_OBSERVED
-
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-
-# A quantile's rank is off by at most one part in this many.
-QUANTILE_ACCURACY = 2000
 
 # A distinct-count sketch keeps the 2^14 smallest hashes: it is exact up to that many values, and about 0.8% off beyond.
 SKETCH_BITS = 14
 
 
-def delay_quantiles(report_delays: DataFrame) -> DataFrame:
-    """Estimated median and tail clock delays of all matched reports, overall and per route, with exact extremes."""
-    measured = with_overall(report_delays.where(IS_OBSERVED).select("route_id", "delay_minutes"), "route_id", "route")
-    levels = ", ".join(map(str, QUANTILES.values()))
-    groups = measured.groupBy("scope", "route_id").agg(
-        *named(reports="count(*)", min_delay="min(delay_minutes)", max_delay="max(delay_minutes)"),
-        *named(quantiles=f"percentile_approx(delay_minutes, array({levels}), {QUANTILE_ACCURACY})"),
-    )
-    quantiles = named(**{name: f"quantiles[{index}]" for index, name in enumerate(QUANTILES)})
-    return groups.select("scope", "route_id", "reports", "min_delay", *quantiles, "max_delay")
-
-
 def fleet_counts(positions: DataFrame) -> DataFrame:
     """Estimated numbers of distinct vehicles, trips, routes and stops, per local day and over 'ALL' days."""
     ids = {"vehicles": "vehicle_id", "trips": plain_trip_id("trip_id"), "routes": "route_id", "stops": "stop_id"}
@@ -37,8 +18,8 @@ def fleet_counts(positions: DataFrame) -> DataFrame:
         name: f"theta_sketch_agg(if({value} IS NULL, NULL, xxhash64({value})), {SKETCH_BITS})"
         for name, value in ids.items()
     }
-    period = named(period=f"string({local_date('feed_ts')})")
-    days = positions.groupBy(*period).agg(*named(reports="count(*)", **sketches))
+    days = positions.groupBy(*named(period=local_date("feed_ts"))).agg(*named(reports="count(*)", **sketches))
+    days = derive(days, period="string(period)")
     merged = {name: f"theta_union_agg({name}, {SKETCH_BITS})" for name in ids}
     overall = days.agg(*named(period="'ALL'", reports="coalesce(sum(reports), 0)", **merged))
     estimates = named(**{name: f"theta_sketch_estimate({name})" for name in ids})

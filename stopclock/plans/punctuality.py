@@ -35,6 +35,7 @@ from stopclock.sources.scratch import materialize
 MIN_ROUTE_OBSERVATIONS = 3
 MIN_STOP_OBSERVATIONS = 2
 
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 COMPARED_LOADS = ("EMPTY", "FEW_SEATS_AVAILABLE", "FULL")
 
 # Histogram bins, in hundredths of a minute.
@@ -76,6 +77,20 @@ def on_time_performance(delays: DataFrame) -> DataFrame:
     return grouping.with_overall(tally, "status", "status").groupBy("scope", "status").agg(*figures)
 
 
+def quantiles(report_delays: DataFrame) -> DataFrame:
+    """The median and tail clock delays of all matched reports, overall and per route."""
+    tally = _tally(report_delays.where(IS_OBSERVED), ["route_id"])
+    figures = named(
+        reports="sum(n)",
+        min_delay="min(delay_minutes)",
+        levels=f"percentile(delay_minutes, array({literal_list(QUANTILES.values())}), n)",
+        max_delay="max(delay_minutes)",
+    )
+    levels = named(**{name: f"levels[{index}]" for index, name in enumerate(QUANTILES)})
+    groups = grouping.with_overall(tally, "route_id", "route").groupBy("scope", "route_id").agg(*figures)
+    return groups.select("scope", "route_id", "reports", "min_delay", *levels, "max_delay")
+
+
 def route_extremes(delays: DataFrame, length: int = 5) -> DataFrame:
     """The routes that run latest and those that run earliest on average."""
     tally = _tally(delays.where("route_short_name IS NOT NULL"), ["route_short_name"], vehicles="count(vehicle_id)")

@@ -137,12 +137,8 @@ def headways(timetable: Timetable) -> DataFrame:
     first bus of each second gets that gap; the others follow at 0.
     """
     line = ["route_id", "stop_id", "service_id"]
-    visits = (
-        timetable.visits()
-        .join(timetable.trips.select("trip_id", "route_id", "service_id"), "trip_id")
-        .select(*VISIT_KEY, *line, "arrival_sec")
-        .dropna()
-    )
+    complete = timetable.with_calls(timetable.calls.dropna(subset=["stop_sequence", "stop_id", "arrival_sec"]))
+    visits = complete.join_trips(complete.visits()).select(*VISIT_KEY, *line, "arrival_sec").dropna(subset=["service_id"])
     visit = f"struct({', '.join(VISIT_KEY)})"
     seconds = derive(
         visits.groupBy(*line, "arrival_sec").agg(*named(leader=f"min({visit})", buses="count(*)")),
@@ -191,7 +187,7 @@ def daily_coverage(timetable: Timetable, calendar: DataFrame, calendar_dates: Da
     trips = timetable.per_trip().select("trip_id", "service_id", "route_id")
     offered = trips.groupBy("service_id", "route_id").agg(*named(scheduled="count(*)"))
     key = ["service_id", "route_id", "service_date"]
-    seen = observed.join(timetable.trips, "trip_id").groupBy(*key).agg(*named(seen="count(*)"))
+    seen = timetable.join_trips(observed).groupBy(*key).agg(*named(seen="count(*)"))
     routes = (
         offered.join(running_services(calendar, calendar_dates, first, last), "service_id")
         .join(seen, key, "left")

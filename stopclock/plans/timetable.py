@@ -6,10 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from stopclock.functions.clock import WEEKDAYS, compact_date, duration, service_seconds
-from stopclock.functions.sql import derive, literal, named
+from stopclock.functions.sql import derive, literal, named, nulls_last
 from stopclock.functions.text import timetable_code
-from stopclock.operators.joins import attach
-from stopclock.operators.ranking import best_per_key
+from stopclock.operators.joins import KEY_HASH, attach, with_key_hash
 
 # Regular bus routes have GTFS route type 3 and are neither school runs nor the rail replacement.
 BUS_ROUTE_TYPE = 3
@@ -49,36 +48,59 @@ class Timetable:
     """A row for each time a trip calls at a stop, repeats kept. Calls of trips that aren't in `trips` don't count."""
     trips: DataFrame
     """One row per bus trip, with what is known about its route and service."""
+    has_few_trips: bool = False
+    """Whether `trips` has been found small enough to broadcast."""
+    joined: DataFrame | None = None
+    """The calls with their trips, if they are stored that way already."""
 
     @classmethod
-    def from_files(cls, routes: DataFrame, trips: DataFrame, stop_times: DataFrame) -> "Timetable":
+    def from_files(
+        cls, routes: DataFrame, trips: DataFrame, stop_times: DataFrame, has_few_trips: bool = False
+    ) -> "Timetable":
         """The typed timetable of the regular bus routes in the raw tables."""
-        return cls(typed(stop_times), typed(bus_trips(routes, trips)))
+        return cls(typed(stop_times), typed(bus_trips(routes, trips)), has_few_trips)
 
     @classmethod
     def from_rows(cls, clean: DataFrame) -> "Timetable":
         """The timetable held in a clean table with one row per call."""
         about_trip = ["trip_id", "route_id", "route_short_name", "service_id", "direction_id", *WEEKDAYS]
         calls = clean.select(*VISIT_KEY, "stop_id", *_TIMES.values())
-        return cls(calls, clean.select(*about_trip, "start_date", "end_date").distinct())
+        return cls(calls, clean.select(*about_trip).distinct(), joined=clean)
 
     def with_trips(self, enrich: Callable[..., DataFrame], *tables: DataFrame) -> "Timetable":
         """The timetable with `enrich(trips, *tables)` as its trips."""
-        return Timetable(self.calls, enrich(self.trips, *tables))
+        return Timetable(self.calls, enrich(self.trips, *tables), self.has_few_trips)
+
+    def with_calls(self, calls: DataFrame) -> "Timetable":
+        """The timetable with other calls of the same trips."""
+        return Timetable(calls, self.trips, self.has_few_trips)
+
+    def join_trips(self, rows: DataFrame, *columns: str) -> DataFrame:
+        """The rows that belong to a bus trip, with the named columns of their trip, or else all."""
+        trips = self.trips.select("trip_id", *columns) if columns else self.trips
+        return attach(rows, trips.hint("broadcast") if self.has_few_trips else trips, ["trip_id"], "inner")
 
     def rows(self) -> DataFrame:
         """One row per call, repeats kept, with all columns of its trip."""
-        return attach(self.calls, self.trips, ["trip_id"], "inner")
+        return self.join_trips(self.calls) if self.joined is None else self.joined
 
     def visits(self) -> DataFrame:
-        """One row per trip and stop sequence, with its stop and times. Join `trips` to keep only the bus trips."""
-        numbered = self.calls.select(*VISIT_KEY, "stop_id", *_TIMES.values()).dropna(subset=list(VISIT_KEY))
-        return best_per_key(numbered, VISIT_KEY, ["arrival_sec IS NULL", "stop_id IS NULL"])
+        """One row per trip and stop sequence, whether of a bus trip or not, with the hash of that key.
+
+        Of calls that share the key, the earliest stands for the visit. Each column is an aggregate of its own, so
+        that a plan which needs only the arrival reads and shuffles nothing else.
+        """
+        earliest = f"{nulls_last('arrival_sec')}, {nulls_last('stop_id')}"
+        chosen = named(
+            stop_id=f"min(struct({earliest})).stop_id",
+            arrival_sec="min(arrival_sec)",
+            departure_sec=f"min(struct({earliest}, departure_sec)).departure_sec",
+        )
+        return with_key_hash(self.calls, VISIT_KEY).groupBy(KEY_HASH, *VISIT_KEY).agg(*chosen)
 
     def per_trip(self, **aggregates: str) -> DataFrame:
         """One row per trip that has calls, with its own columns and the given aggregates of its calls."""
-        summary = self.calls.groupBy("trip_id").agg(*named(call_count="count(*)", **aggregates))
-        return summary.join(self.trips, "trip_id")
+        return self.join_trips(self.calls.groupBy("trip_id").agg(*named(call_count="count(*)", **aggregates)))
 
 
 def is_bus_route() -> str:
@@ -92,10 +114,10 @@ def bus_trips(routes: DataFrame, trips: DataFrame) -> DataFrame:
     return trips.join(routes.where(is_bus_route()), "route_id")
 
 
-def flatten(routes: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+def flatten(routes: DataFrame, trips: DataFrame, stop_times: DataFrame, has_few_trips: bool = False) -> DataFrame:
     """One row of raw text per call of a bus trip, with all columns of the three tables."""
     columns = dict.fromkeys(stop_times.columns + trips.columns + routes.columns)
-    return Timetable(stop_times, bus_trips(routes, trips)).rows().select(*columns)
+    return Timetable(stop_times, bus_trips(routes, trips), has_few_trips).rows().select(*columns)
 
 
 def typed(raw: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.jobs import overviews
 from stopclock.network import Network
-from stopclock.plans import delays, estimates, feeds, punctuality
+from stopclock.plans import delays, feeds, punctuality
 from stopclock.plans.timetable import with_durations
 from stopclock.sources import schemas
 from stopclock.sources.folder import DataFolder
@@ -93,6 +93,6 @@ def stop_delay_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated median and tail delays over all matched reports, overall and per route."""
+    """Median and tail delays over all matched reports, overall and per route."""
     network = Network(spark, data_dir)
-    return estimates.delay_quantiles(delays.with_clock_delay(delays.matched_reports(network.positions, network.visits)))
+    return punctuality.quantiles(delays.with_clock_delay(delays.matched_reports(network.positions, network.visits)))

@@ -19,6 +19,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
 def fingerprint(spark: SparkSession, path: str) -> list[int]:
     """File count, bytes and time of writing: enough to notice that a table has been replaced or added to."""
     system, location = _locate(spark, path)

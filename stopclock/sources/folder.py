@@ -25,6 +25,8 @@ log = logging.getLogger(__name__)
 # The copies that a table may have, in order of preference. Each is one file or a folder of files.
 SUFFIXES = ("parquet", "csv", "txt", "json")
 
+SMALL_TABLE_BYTES = 2 * 2**20
+
 
 @dataclass(frozen=True)
 class DataFolder:
@@ -58,6 +60,10 @@ class DataFolder:
         paths = [self.path(f"{table.name}.{suffix}") for suffix in suffixes]
         return [path for path in paths if files.exists(self.spark, path)]
 
+    def is_small(self, table: Table) -> bool:
+        """Whether the table's files are so small that its rows, even with some columns added, can be broadcast."""
+        return all(files.size(self.spark, path) <= SMALL_TABLE_BYTES for path in self.copies(table))
+
     def read(self, table: Table, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
         """Read the first usable copy of a table, with the table's own columns and types."""
         copies = self.copies(table, suffixes)

@@ -100,7 +100,8 @@ def route_punctuality(positions: DataFrame, timetable: Timetable, destination: D
         return tallies.groupBy("route_id", "hour_start").agg(*named(**sums, max_delay_sec="max(max_delay_sec)"))
 
     def tally(batch: DataFrame) -> DataFrame:
-        single_reports = delays.with_service_day_delay(delays.matched_reports(batch, visits)).select(
+        measured = delays.with_service_day_delay(delays.matched_reports(batch, visits))
+        single_reports = measured.where("delay_seconds IS NOT NULL").select(
             "route_id",
             *named(hour_start="try_subtract(vehicle_timestamp, pmod(vehicle_timestamp, 3600))"),
             *named(**{name: f"bigint({test})" for name, test in counts.items()}),

@@ -1,4 +1,4 @@
-"""The sketches stay within their stated errors."""
+"""Quantiles and sketched counts stay within their stated errors."""
 
 from collections import defaultdict
 
@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from stopclock.plans import estimates
+from stopclock.plans.punctuality import QUANTILES
 from stopclock.queries import punctuality, quality, sql
 from tests.support import assert_matches_sql, rows_of, run_sql
 
@@ -21,7 +22,7 @@ def test_quantiles_are_close_in_rank(spark, medium_dir):
     for row in rows:
         values = np.array(groups[row.scope, row.route_id])
         assert (row.reports, row.min_delay, row.max_delay) == (len(values), values.min(), values.max())
-        for name, level in estimates.QUANTILES.items():
+        for name, level in QUANTILES.items():
             assert np.sum(values < row[name]) <= (level + 0.001) * len(values) + 1
             assert np.sum(values <= row[name]) >= (level - 0.001) * len(values) - 1
 

@@ -71,6 +71,8 @@ def test_local_date_of_a_poll(check):
         "2025-03-10T07:00:00.5Z": date(2025, 3, 10),
         "2025-03-10T06:59:59": date(2025, 3, 9),
         "2025-03-10T04:00:00-03:00": date(2025, 3, 10),
+        "2025-03-10T07:00": date(2025, 3, 10),
+        "2025-03-10T07:00+01:00": date(2025, 3, 9),
         "2025-03-10": date(2025, 3, 9),
     }
     check(clock.iso_date("x"), "string", cases | dict.fromkeys(["12:30", "2025", "2025-13-01T00:00:00", None]))

@@ -8,13 +8,19 @@ import pytest
 from stopclock.errors import MissingInputError, ValidationError
 from stopclock.functions.clock import LOCAL_ZONE
 from stopclock.plans import delays, feeds, labels, leakage
+from stopclock.plans.timetable import Timetable
 from stopclock.sources import schemas
 from tests.support import assert_rows, frame
 
 
 def visit_due_at(spark, seconds):
-    ddl = "trip_id string, stop_sequence int, route_id string, route_short_name string, stop_id string, arrival_sec int"
-    return frame(spark, ddl, [("1", 1, "r", "R", "s", seconds)])
+    ddl = "trip_id string, stop_sequence int, stop_id string, arrival_sec int, departure_sec int"
+    trips = frame(spark, "trip_id string, route_id string, route_short_name string", [("1", "r", "R")])
+    return Timetable(frame(spark, ddl, [("1", 1, "s", seconds, seconds)]), trips)
+
+
+def service_day_delays(reports, timetable):
+    return delays.service_day_delays(reports, delays.scheduled_visits(timetable))
 
 
 def report(local_time, **columns):
@@ -47,14 +53,14 @@ def test_equally_bad_reports_go_by_snapshot_and_then_vehicle(spark, due):
 def test_only_the_service_day_delay_is_right_after_midnight(spark, start_date):
     reports, visit = positions(spark, report("2025-04-02 00:15", start_date=start_date)), visit_due_at(spark, 87000)
     assert delays.worst_clock_delays(reports, visit).first().delay_minutes == -1435
-    daily = delays.service_day_delays(reports, visit).select("service_date", "delay_minutes", "is_delayed")
+    daily = service_day_delays(reports, visit).select("service_date", "delay_minutes", "is_delayed")
     assert_rows(daily, [(date(2025, 4, 1), 5.0, 0)])
 
 
 def test_service_days_stay_apart_across_the_clock_change(spark):
     days = [date(2025, 3, day) for day in (8, 9, 10)]
     reports = positions(spark, *(report(f"{day} 10:01") for day in days))
-    daily = delays.service_day_delays(reports, visit_due_at(spark, 36000))
+    daily = service_day_delays(reports, visit_due_at(spark, 36000))
     assert_rows(daily.select("service_date", "delay_seconds"), [(day, 60) for day in days])
 
 
@@ -62,7 +68,7 @@ def test_absurd_timestamps_stop_nothing(spark):
     extremes = [{"vehicle_timestamp": t, "start_date": d} for t in (2**63 - 1, -(2**63)) for d in ("20250401", None)]
     reports, visit = positions(spark, *(report(None) | each for each in extremes)), visit_due_at(spark, 36000)
     assert delays.worst_clock_delays(reports, visit).count() == 1
-    assert [row.is_delayed for row in delays.service_day_delays(reports, visit).collect()] == [1]
+    assert [row.is_delayed for row in service_day_delays(reports, visit).collect()] == [1]
 
 
 def test_absent_feed_fields_can_stay_null_and_statuses_can_follow_the_specification(spark):
