@@ -84,7 +84,9 @@ def score_requests(raw: DataFolder, output: DataFolder) -> DataFrame:
     return output.write_parquet("scored_requests", answers)
 
 
-def keep_live_table(live_table: str, landing: str, output: DataFolder, every: str | None, batch_files: int) -> DataFrame:
+def keep_live_table(
+    live_table: str, landing: str, output: DataFolder, every: str | None, batch_files: int
+) -> DataFrame:
     """Keep a live table under streams/ current from the files that land in a folder."""
     destination = runner.Destination(output.path(f"streams/{live_table}"), every)
     if live_table == "archive_positions":

@@ -10,7 +10,7 @@ from stopclock.functions.lateness import mean_minutes
 from stopclock.functions.numbers import nan_to_null
 from stopclock.functions.sql import derive, named
 from stopclock.ml.encoding import FEATURES, fit_scaling
-from stopclock.ml.training import spread_for_learning
+from stopclock.ml.layout import spread
 from stopclock.operators.ranking import top, with_places
 from stopclock.operators.sampling import SEED
 from stopclock.session import run_together
@@ -36,7 +36,7 @@ def with_clusters(rows: DataFrame, key: str, columns: Sequence[str], clusters: i
     size = rows.count()
     if not size:
         return derive(rows, cluster_id="0")
-    points = checkpointed(spread_for_learning(fit_scaling(rows, columns).transform(rows), size, key))
+    points = checkpointed(spread(fit_scaling(rows, columns).transform(rows), size, key))
     starts = [KMeans(k=clusters, maxIter=300, seed=seed + n, predictionCol="cluster_id") for n in range(STARTS)]
     models = run_together(rows.sparkSession, [partial(start.fit, points) for start in starts])
     best = min(models, key=lambda model: model.summary.trainingCost)

@@ -29,7 +29,10 @@ class Predictor:
         return cls(PipelineModel.load(path))
 
     def save(self, path: str) -> None:
-        """Save everything that scoring needs, replacing an earlier model."""
+        """Save everything that scoring needs, replacing an earlier model but never anything else."""
+        spark = SparkSession.active()
+        if files.exists(spark, path) and not files.exists(spark, f"{path}/metadata"):
+            raise ValidationError(f"{path} exists and is no saved model; choose another folder.")
         self.pipeline.write().overwrite().save(path)
 
     @property

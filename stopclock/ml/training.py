@@ -1,8 +1,8 @@
 """Fitting and cross-validating models. Everything that is learnt, the encoding included, sees training rows only."""
 
 import logging
-import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,6 +20,7 @@ from stopclock.functions.text import translated
 from stopclock.ml import oversampling
 from stopclock.ml.encoding import FEATURES, FeatureEncoding, fit_encoding, fit_scaling
 from stopclock.ml.jvm import without_summary
+from stopclock.ml.layout import spread
 from stopclock.ml.learners import Learner, TrainingSet
 from stopclock.ml.predictor import Predictor
 from stopclock.operators.joins import stack
@@ -29,9 +30,8 @@ from stopclock.sources.scratch import checkpointed, materialize
 
 log = logging.getLogger(__name__)
 
-# Learners pass over their rows hundreds of times, so a task should be worth starting and still fit in memory.
-MIN_ROWS_PER_TASK = 15_000
-MAX_ROWS_PER_TASK = 250_000
+# Each fold in progress keeps its own copies of the training rows in the executors' memory.
+CONCURRENT_FOLDS = 3
 
 
 @dataclass(frozen=True)
@@ -65,13 +65,6 @@ class Failure:
     reason: str
 
 
-def spread_for_learning(rows: DataFrame, size: int, key: str) -> DataFrame:
-    """Lay out `size` rows by a unique key, so that a seed decides alike in every run and after a lost executor."""
-    parallelism = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(parallelism, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK))
-    return rows.repartition(tasks, key).sortWithinPartitions(key)
-
-
 def fit(keyed: DataFrame, recipe: Recipe, learner: Learner) -> Predictor:
     """Fit one model to rows that have a `row_key`."""
     return _learn(_training_set(keyed, recipe), learner)
@@ -102,35 +95,23 @@ def cross_validate(
     `folds` maps a fold's number to the condition for its rows. The result has `model`, the target, `score`,
     `predicted` and `fold`. A fit that fails is an error, unless there is `on_failure` to report it to.
     """
-    spark = keyed.sparkSession
-
-    def attempt(work: Callable[[], list[DataFrame]], models: Sequence[str], fold: int) -> list[DataFrame]:
-        try:
-            return work()
-        except (ValidationError, PySparkException, Py4JJavaError) as error:
-            if on_failure is None:
-                raise
-            for model in models:
-                log.warning("%s failed on fold %d: %s", model, fold, error)
-                on_failure(Failure(model, fold, " ".join(str(error).splitlines()[:2])))
-            return []
-
-    def run_fold(fold: int) -> list[DataFrame]:
-        data = _training_set(keyed.where(f"NOT ({folds[fold]})"), recipe)
-        held_out = data.encoding.transform(keyed.where(folds[fold]))
-
-        def run_model(name: str) -> list[DataFrame]:
+    results: dict[tuple[int, str], DataFrame] = {}
+
+    def run_model(name: str, fold: int, data: TrainingSet, held_out: DataFrame) -> None:
+        with _reporting(on_failure, [name], fold):
             scored = _predictions(name, _learn(data, learners[name]), held_out, [recipe.target])
-            return [materialize(derive(scored, fold=str(fold)))]
+            results[fold, name] = materialize(derive(scored, fold=str(fold)))
 
-        attempts = [partial(attempt, partial(run_model, name), [name], fold) for name in learners]
-        return sum(run_together(spark, attempts), [])
+    def run_fold(fold: int) -> None:
+        with _reporting(on_failure, list(learners), fold):
+            data = _training_set(keyed.where(f"NOT ({folds[fold]})"), recipe)
+            held_out = data.encoding.transform(keyed.where(folds[fold]))
+            run_together(keyed.sparkSession, [partial(run_model, name, fold, data, held_out) for name in learners])
 
-    attempts = [partial(attempt, partial(run_fold, fold), list(learners), fold) for fold in folds]
-    results = sum(run_together(spark, attempts), [])
+    run_together(keyed.sparkSession, [partial(run_fold, fold) for fold in folds], CONCURRENT_FOLDS)
     if not results:
         raise ValidationError("Every model failed on every fold.")
-    return stack(results)
+    return stack(results[key] for key in sorted(results))
 
 
 def numbered_folds(count: int, column: str = "fold") -> dict[int, str]:
@@ -138,6 +119,19 @@ def numbered_folds(count: int, column: str = "fold") -> dict[int, str]:
     return {fold: f"{column} = {fold}" for fold in range(1, count + 1)}
 
 
+@contextmanager
+def _reporting(on_failure: Callable[[Failure], None] | None, models: Sequence[str], fold: int) -> Iterator[None]:
+    """Turn an error of the data or of Spark into a failure of the models, if there is anyone to tell."""
+    try:
+        yield
+    except (ValidationError, PySparkException, Py4JJavaError) as error:
+        if on_failure is None:
+            raise
+        for model in models:
+            log.warning("%s failed on fold %d: %s", model, fold, error)
+            on_failure(Failure(model, fold, " ".join(str(error).splitlines()[:2])))
+
+
 def _learn(data: TrainingSet, learner: Learner) -> Predictor:
     return Predictor(PipelineModel([data.encoding, *map(without_summary, learner(data))]))
 
@@ -162,7 +156,7 @@ def _training_set(keyed: DataFrame, recipe: Recipe) -> TrainingSet:
     present = {label: count for label, count in sizes.items() if count}
     weights = {label: size / (len(present) * count) for label, count in present.items()}
     rows = derive(rows, weight=translated("label", weights) if weights else "1D")
-    rows = _sized(spread_for_learning(rows, size, ROW_KEY), FEATURES, width)
+    rows = _sized(spread(rows, size, ROW_KEY), FEATURES, width)
     if recipe.is_class:
         rows = rows.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": 2}})
     return TrainingSet(checkpointed(rows), size, encoding, original)

@@ -58,14 +58,15 @@ class Network:
         """The dated timetable with the weather of each service's first day."""
         return self.dated_timetable.with_trips(weather.with_start_date_weather, self.weather_days)
 
-    def with_exceptions(self, layer: Timetable) -> Timetable:
-        """A layer of the timetable with each service's exception counts."""
-        return layer.with_trips(timetable.with_exceptions, self.read(schemas.CALENDAR_DATES))
-
     @cached_property
     def clean_timetable(self) -> DataFrame:
         """One typed row per call, with its calendar, its exception counts and its times also as durations."""
-        return timetable.with_durations(self.with_exceptions(self.dated_timetable).rows())
+        return timetable.with_durations(self._with_exceptions(self.dated_timetable).rows())
+
+    @cached_property
+    def clean_timetable_with_weather(self) -> DataFrame:
+        """The clean timetable with the weather of each service's first day."""
+        return timetable.with_durations(self._with_exceptions(self.weather_timetable).rows())
 
     @cached_property
     def visits(self) -> DataFrame:
@@ -94,9 +95,14 @@ class Network:
     @cached_property
     def labelled_timetable(self) -> DataFrame:
         """The final table in full: every call with its calendar, weather, delay and label."""
-        rows = self.labelled(self.with_exceptions(self.weather_timetable), delays.LABEL_DETAILS)
+        rows = self.labelled(self._with_exceptions(self.weather_timetable), delays.LABEL_DETAILS)
         return rows.selectExpr(*schemas.LABELLED_COLUMNS)
 
+    @cached_property
+    def labelled_with_durations(self) -> DataFrame:
+        """The final table as it is stored, with its times also as durations."""
+        return timetable.with_durations(self.labelled_timetable)
+
     def training_rows(self, layer: Timetable) -> DataFrame:
         """The observed rows of a layer that has day flags, with their features."""
         return features.training_rows(self.labelled(layer, delays.LABEL_DETAILS), self.timetable)
@@ -111,6 +117,9 @@ class Network:
         """The numeric feature table with weather, before oversampling."""
         return features.weather_model_rows(self.training_rows(self.weather_timetable))
 
+    def _with_exceptions(self, layer: Timetable) -> Timetable:
+        return layer.with_trips(timetable.with_exceptions, self.read(schemas.CALENDAR_DATES))
+
     @cached_property
     def _timetable_files(self) -> list[DataFrame]:
         return self.folder.read_all([schemas.ROUTES, schemas.TRIPS, schemas.STOP_TIMES])

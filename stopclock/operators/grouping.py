@@ -25,6 +25,14 @@ def value_counts(rows: DataFrame, columns: Sequence[str], include_null: bool = F
     return values.groupBy("column_name", "value").agg(*named(row_count="count(*)"))
 
 
+def value_shares(rows: DataFrame, columns: Sequence[str], include_null: bool = False) -> DataFrame:
+    """`value_counts`, with each value's `share` of the rows counted in its column."""
+    counts = value_counts(rows, columns, include_null)
+    totals = counts.groupBy("column_name").agg(*named(total="sum(row_count)"))
+    # The totals have one row per column.
+    return derive(counts.join(totals.hint("broadcast"), "column_name"), share="row_count / total").drop("total")
+
+
 def frequent_values(rows: DataFrame, columns: Sequence[str], slots: int) -> DataFrame:
     """Share out each text column's values over at most `slots` slots, most frequent first, ties in code point order.
 

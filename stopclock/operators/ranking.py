@@ -73,7 +73,7 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], columns: Sequence[str])
     cells = one_row_each({"_column": literal(name), "_value": f"double({quoted(name)})"} for name in columns)
     tally = rows.selectExpr(*keys, cells).groupBy(*keys, "_column", "_value").agg(*named(_rows="count(_value)"))
     holds_a_middle_row = "_rows > 0 AND 2 * _rows_running >= _rows_total AND 2 * (_rows_running - _rows) <= _rows_total"
-    medians = {name: f"avg(_value) FILTER (WHERE _column = {literal(name)} AND {holds_a_middle_row})" for name in columns}
+    medians = {name: f"avg(if(_column = {literal(name)} AND {holds_a_middle_row}, _value, NULL))" for name in columns}
     return running_totals(tally, [*keys, "_column"], "_value", ["_rows"]).groupBy(*keys).agg(*named(**medians))
 
 

@@ -78,8 +78,7 @@ def worst_clock_delays(positions: DataFrame, timetable: Timetable, details: Sequ
     Whatever the scheduled time, the worst report is the earliest or the latest of the day. The reports are cut down
     to those before they are shuffled, so the join is one to one however often a visit was reported.
     """
-    report = f"struct({', '.join([*_TIE_ORDER, *details])})"
-    timed = derive(reports(positions), sod=clock.summer_second_of_day("vehicle_timestamp"), report=report)
+    timed = derive(reports(positions), sod=clock.summer_second_of_day("vehicle_timestamp"), report=_report(details))
     ends = named(
         earliest="min(struct(sod, report)) FILTER (WHERE sod IS NOT NULL)",
         latest="min(struct(-sod AS minus_sod, report)) FILTER (WHERE sod IS NOT NULL)",
@@ -104,15 +103,17 @@ def stop_delays(positions: DataFrame, timetable: Timetable, details: Sequence[st
     return timetable.join_trips(worst_clock_delays(positions, timetable, details), "route_id", "route_short_name")
 
 
-def service_day_delays(positions: DataFrame, visits: DataFrame, zone: str = clock.LOCAL_ZONE) -> DataFrame:
-    """The worst service-day delay of each day and each of the `scheduled_visits`.
+def service_day_delays(
+    positions: DataFrame, visits: DataFrame, details: Sequence[str] = (), zone: str = clock.LOCAL_ZONE
+) -> DataFrame:
+    """The worst service-day delay of each day and each of the `scheduled_visits`, with its report's `details`.
 
     Of the reports that state the same day, only the earliest and the latest can be the worst; of those that state
     none, one per second. Only these are shuffled and joined.
     """
     timed = derive(
         reports(positions).where("vehicle_timestamp IS NOT NULL"),
-        report=f"struct({', '.join(_TIE_ORDER)})",
+        report=_report(details),
         undated_at="if(stated_date IS NULL, vehicle_timestamp, NULL)",
     )
     ends = named(earliest="min(struct(vehicle_timestamp, report))", latest="min(struct(~vehicle_timestamp, report))")
@@ -124,7 +125,7 @@ def service_day_delays(positions: DataFrame, visits: DataFrame, zone: str = cloc
         KEY_HASH,
         *SERVICE_DAY_KEY,
         *("route_id", "route_short_name", "stop_id", "vehicle_id", "vehicle_timestamp", "scheduled_timestamp"),
-        *("delay_seconds", "delay_minutes", "is_delayed", "snapshot_id"),
+        *("delay_seconds", "delay_minutes", "is_delayed", "snapshot_id", *details),
     )
     worst = keep_worst(delays, [KEY_HASH, *SERVICE_DAY_KEY], "delay_seconds")
     return worst.where("delay_seconds IS NOT NULL").drop(KEY_HASH)
@@ -187,6 +188,25 @@ def match_audit(positions: DataFrame, timetable: Timetable) -> DataFrame:
     return derive(outcomes, share="reports / sum(reports) OVER (PARTITION BY route_id)")
 
 
+def clock_errors(matched: DataFrame) -> DataFrame:
+    """Per service day, how often the clock delay of the `matched_reports` is wrong, and how often its label is."""
+    by_clock = derive(with_clock_delay(matched), clock_says_late="is_delayed = 1")
+    both = with_service_day_delay(by_clock).where("delay_seconds IS NOT NULL")
+    return both.groupBy("service_date").agg(
+        *named(
+            reports="count(*)",
+            wrong_delays="count_if(actual_delay_seconds != delay_seconds)",
+            wrongly_late="count_if(clock_says_late AND is_delayed = 0)",
+            wrongly_not_late="count_if(NOT clock_says_late AND is_delayed = 1)",
+        )
+    )
+
+
+def _report(details: Sequence[str]) -> str:
+    """A report as one value that sorts in the order in which ties are settled."""
+    return f"struct({', '.join([*_TIE_ORDER, *details])})"
+
+
 def _with_lateness(rows: DataFrame, seconds: str) -> DataFrame:
     return derive(derive(rows, delay_minutes=to_minutes(seconds)), is_delayed=f"int({is_late()})")
 

@@ -2,11 +2,12 @@
 
 from pyspark.sql import DataFrame
 
-from stopclock.functions.clock import RUSH_HOURS, iso_date, service_hour, within_hours
+from stopclock.functions.clock import RUSH_HOURS, WEEKDAYS, iso_date, service_day_start, service_hour, within_hours
 from stopclock.functions.numbers import bounded, nan_to_null
 from stopclock.functions.sql import derive, named
 from stopclock.operators.joins import attach
 from stopclock.operators.ranking import exact_medians
+from stopclock.plans import delays
 from stopclock.plans.labels import IS_OBSERVED, LABEL
 from stopclock.plans.timetable import Timetable
 from stopclock.sources.schemas import WEATHER_MODEL_FEATURES
@@ -73,6 +74,21 @@ def training_rows(labelled: DataFrame, timetable: Timetable) -> DataFrame:
     return with_observation_date(with_features(with_trip_position(labelled.where(IS_OBSERVED), timetable)))
 
 
+def service_day_training_rows(positions: DataFrame, timetable: Timetable) -> DataFrame:
+    """Training rows with corrected labels: one per service day and observed visit, from the service-day delays.
+
+    The day of observation is the service day, and it decides whether the row is of a weekend.
+    """
+    daily = delays.service_day_delays(positions, delays.scheduled_visits(timetable), delays.LABEL_DETAILS)
+    dated = derive(
+        timetable.join_trips(daily, "direction_id"),
+        arrival_sec=f"scheduled_timestamp - {service_day_start('service_date')}",
+        observation_date_local="service_date",
+        **{day: f"int(weekday(service_date) = {WEEKDAYS.index(day)})" for day in ("saturday", "sunday")},
+    )
+    return with_features(with_trip_position(dated, timetable))
+
+
 def with_observation_date(labelled: DataFrame) -> DataFrame:
     """Add the local date of the poll that saw each row's delay."""
     return derive(labelled, observation_date_local=iso_date("delay_snapshot_ts"))

@@ -4,7 +4,6 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from stopclock.errors import ValidationError
 from stopclock.functions.clock import iso_date
@@ -12,6 +11,7 @@ from stopclock.functions.numbers import ratio_or_zero
 from stopclock.functions.sql import derive, named, one_row_each, quoted
 from stopclock.functions.text import stripped_lower, translated
 from stopclock.operators import sampling
+from stopclock.operators.grouping import value_shares
 from stopclock.operators.joins import attach, require_columns
 from stopclock.operators.profiling import numeric_columns
 from stopclock.plans.timetable import VISIT_KEY
@@ -85,17 +85,15 @@ def clean_label(rows: DataFrame, source: str = LABEL) -> DataFrame:
     kept = rows.dropna(subset=[source])
     unknown = [row[0] for row in kept.select(raw).distinct().where(f"{cleaned} IS NULL").take(3)]
     if unknown:
-        raise ValidationError(f"The column {source} holds labels that mean neither late nor on time, such as {unknown}.")
+        raise ValidationError(f"Some labels mean neither late nor on time, such as {unknown}.")
     return derive(kept, **{LABEL: cleaned})
 
 
 def spelling_report(rows: DataFrame, source: str) -> DataFrame:
     """Each spelling of the label in the column `source`, with its class, its rows and their share of all kept rows."""
     require_columns(rows, [source], "The labelled table")
-    spellings = materialize(rows.groupBy(source).agg(*named(row_count="count(*)")))
-    cleaned = clean_label(spellings.withColumnRenamed(source, "raw_label"), "raw_label")
-    total = cleaned.agg(F.sum("row_count")).scalar()
-    return cleaned.select("raw_label", LABEL, "row_count", (F.col("row_count") / total).alias("share"))
+    spellings = materialize(value_shares(rows, [source]).withColumnRenamed("value", "raw_label"))
+    return clean_label(spellings, "raw_label").select("raw_label", LABEL, "row_count", "share")
 
 
 def class_balance(labelled: DataFrame) -> DataFrame:

@@ -180,11 +180,12 @@ def by_occupancy(observed: DataFrame) -> DataFrame:
         *named(place="int(id + 1)", occupancy_label=f"array({loads})[id]")
     )
     per_load = tally.groupBy("occupancy_label").agg(*figures)
-    return places.join(per_load, "occupancy_label", "left").select("place", *per_load.columns).fillna(0, ["observations"])
+    all_loads = places.join(per_load, "occupancy_label", "left").fillna(0, ["observations"])
+    return all_loads.select("place", *per_load.columns)
 
 
 def by_weather(observed: DataFrame) -> DataFrame:
-    """Late, early and on-time visits at each value of rain and top temperature, flagging a measure that never varies."""
+    """Late, early and on-time visits at each value of rain and top temperature; flags a measure that never varies."""
     measures = one_row_each({"measure": literal(name), "weather_value": f"double({name})"} for name in ("prcp", "tmax"))
     points = (
         observed.selectExpr("delay_minutes", measures)
@@ -244,7 +245,8 @@ def by_route_and_day(daily: DataFrame) -> DataFrame:
     """Each route's on-time performance on each service day."""
     keys = ["service_date", "route_id"]
     # A trip has at most one row per stop sequence and day, so this window is small.
-    marked = derive(daily, opens_trip="row_number() OVER (PARTITION BY trip_id, service_date ORDER BY stop_sequence) = 1")
+    along_trip = "PARTITION BY trip_id, service_date ORDER BY stop_sequence"
+    marked = derive(daily, opens_trip=f"row_number() OVER ({along_trip}) = 1")
     figures = named(
         observations="sum(n)",
         trips="sum(trips)",
@@ -288,7 +290,9 @@ def published_against_measured(stop_updates: DataFrame, daily: DataFrame) -> Dat
         )
     )
     measured = daily.groupBy("route_id").agg(
-        *named(measured_visits="count(*)", measured_late_share="avg(is_delayed)", measured_mean_sec="avg(delay_seconds)")
+        *named(
+            measured_visits="count(*)", measured_late_share="avg(is_delayed)", measured_mean_sec="avg(delay_seconds)"
+        )
     )
     routes = published.join(measured, "route_id", "full").fillna(0, ["published_updates", "measured_visits"])
     return derive(routes, late_share_gap="measured_late_share - published_late_share")

@@ -138,7 +138,8 @@ def headways(timetable: Timetable) -> DataFrame:
     """
     line = ["route_id", "stop_id", "service_id"]
     complete = timetable.with_calls(timetable.calls.dropna(subset=["stop_sequence", "stop_id", "arrival_sec"]))
-    visits = complete.join_trips(complete.visits()).select(*VISIT_KEY, *line, "arrival_sec").dropna(subset=["service_id"])
+    visits = complete.join_trips(complete.visits()).where("service_id IS NOT NULL")
+    visits = visits.select(*VISIT_KEY, *line, "arrival_sec")
     visit = f"struct({', '.join(VISIT_KEY)})"
     seconds = derive(
         visits.groupBy(*line, "arrival_sec").agg(*named(leader=f"min({visit})", buses="count(*)")),
@@ -176,7 +177,9 @@ def running_services(calendar: DataFrame, calendar_dates: DataFrame, first: str,
     return removals.where("removals = 0").drop("removals")
 
 
-def daily_coverage(timetable: Timetable, calendar: DataFrame, calendar_dates: DataFrame, delays: DataFrame) -> DataFrame:
+def daily_coverage(
+    timetable: Timetable, calendar: DataFrame, calendar_dates: DataFrame, delays: DataFrame
+) -> DataFrame:
     """Per route and date in the period of the service-day `delays`, the trips scheduled and those of them observed.
 
     Trips are counted per service before they meet the dates, so no row is made per trip and date.

@@ -92,5 +92,7 @@ def join_report(days: DataFrame, before: DataFrame, after: DataFrame) -> DataFra
         max_temp_range="max(temp_range)",
     )
     return side_by_side(
-        summary(days).select("weather_days", "rainy_days"), before.agg(*named(rows_before="count(*)")), after.agg(*joined)
+        summary(days).select("weather_days", "rainy_days"),
+        before.agg(*named(rows_before="count(*)")),
+        after.agg(*joined),
     )

@@ -6,7 +6,6 @@ from stopclock.jobs import bottlenecks, modelling, preparation, scoring
 from stopclock.ml import clustering, lateness
 from stopclock.network import Network
 from stopclock.plans import features, punctuality, schedule, weather
-from stopclock.plans.timetable import with_durations
 from stopclock.session import run_together
 from stopclock.sources import schemas
 from stopclock.sources.folder import DataFolder
@@ -26,7 +25,7 @@ def delay_regressor_training(spark: SparkSession, data_dir: str) -> DataFrame:
 def strict_model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four classifiers' metrics on each fold of the down-sampled table without leaking columns."""
     output = DataFolder.scratch(spark)
-    output.write_parquet(schemas.LABELLED_TIMETABLE.name, with_durations(Network(spark, data_dir).labelled_timetable))
+    output.write_parquet(schemas.LABELLED_TIMETABLE.name, Network(spark, data_dir).labelled_with_durations)
     return modelling.compare_strict_models(output)
 
 

@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stopclock.jobs import overviews
 from stopclock.network import Network
 from stopclock.plans import delays, feeds, punctuality
-from stopclock.plans.timetable import with_durations
 from stopclock.sources import schemas
 from stopclock.sources.folder import DataFolder
 
@@ -13,7 +12,7 @@ from stopclock.sources.folder import DataFolder
 def delay_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headlines about observed delays: coverage, punctuality, spread, worst route and worst hour."""
     output = DataFolder.scratch(spark)
-    output.write_csv(schemas.LABELLED_TIMETABLE.name, with_durations(Network(spark, data_dir).labelled_timetable))
+    output.write_csv(schemas.LABELLED_TIMETABLE.name, Network(spark, data_dir).labelled_with_durations)
     return overviews.report_delays(output)
 
 

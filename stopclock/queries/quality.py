@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.functions.sql import literal, named
 from stopclock.network import Network
-from stopclock.operators import profiling
+from stopclock.operators import grouping, profiling
 from stopclock.operators.joins import stack
 from stopclock.plans import delays, estimates, feeds, labels, weather
 from stopclock.sources import schemas
@@ -60,6 +60,20 @@ def label_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.coverage(Network(spark, data_dir).labelled(details=["snapshot_ts"]))
 
 
+def observed_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the observed calls divide by label, occupancy, vehicle status and rain, unknown values included."""
+    network = Network(spark, data_dir)
+    details = ["current_status_name", "occupancy_label"]
+    observed = network.observed(network.weather_timetable, details)
+    return grouping.value_shares(observed, [labels.LABEL, *details, "is_rainy"], include_null=True)
+
+
+def clock_delay_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per service day, how many reports get a wrong delay or label from ignoring midnight and clock changes."""
+    network = Network(spark, data_dir)
+    return delays.clock_errors(delays.matched_reports(network.positions, network.visits))
+
+
 def trip_update_snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip-update poll's size, trips, routes and published arrival delays."""
     return feeds.trip_update_summary(Network(spark, data_dir).read(schemas.TRIP_UPDATE_FEED))

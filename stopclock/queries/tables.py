@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from stopclock.jobs import ingest, preparation, stages
 from stopclock.network import Network
 from stopclock.plans import delays, features
-from stopclock.plans.timetable import with_durations
 from stopclock.session import run_together
 from stopclock.sources import schemas
 from stopclock.sources.folder import DataFolder
@@ -21,7 +20,7 @@ def timetable_clean(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every scheduled call with its weather, its observed delay and the late label."""
     network, output = Network(spark, data_dir), DataFolder.scratch(spark)
-    calls = with_durations(network.with_exceptions(network.weather_timetable).rows())
+    calls = network.clean_timetable_with_weather
     measured = network.stop_delays(delays.ALL_DETAILS)
     run_together(
         spark,
@@ -33,17 +32,24 @@ def labelled_timetable(spark: SparkSession, data_dir: str) -> DataFrame:
 def labelled_csv_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled timetable as loaded from a folder that holds only its CSV export, durations as seconds."""
     output = DataFolder.scratch(spark)
-    output.write_csv(schemas.LABELLED_TIMETABLE.name, with_durations(Network(spark, data_dir).labelled_timetable))
+    output.write_csv(schemas.LABELLED_TIMETABLE.name, Network(spark, data_dir).labelled_with_durations)
     return output.read(schemas.LABELLED_TIMETABLE)
 
 
 def modeling_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every observed call with its time, route and trip features."""
     network, output = Network(spark, data_dir), DataFolder.scratch(spark)
-    output.write_parquet(schemas.LABELLED_TIMETABLE.name, with_durations(network.labelled_timetable))
+    output.write_parquet(schemas.LABELLED_TIMETABLE.name, network.labelled_with_durations)
     return stages.prepare_modeling_dataset(network.folder, output)
 
 
+def service_day_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The modelling dataset's columns for each service day's observed calls, with labels that are always right."""
+    network = Network(spark, data_dir)
+    rows = features.service_day_training_rows(network.positions, network.timetable)
+    return rows.selectExpr(*schemas.MODELING_DATASET.columns)
+
+
 def balanced_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numeric feature table with weather, with synthetic rows that make both classes equally large."""
     return preparation.balance_features(Network(spark, data_dir).weather_model_rows, DataFolder.scratch(spark))

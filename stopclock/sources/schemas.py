@@ -60,7 +60,9 @@ CALENDAR = _timetable_file("calendar", f"service_id {' '.join(WEEKDAYS)} start_d
 CALENDAR_DATES = _timetable_file(
     "calendar_dates", "service_id exception_date exception_type", aliases={"date": "exception_date"}
 )
-STOPS = Table("stops", _all("string", "stop_id", "stop_name") | _all("double", "stop_lat", "stop_lon"), null_markers=True)
+STOPS = Table(
+    "stops", _all("string", "stop_id", "stop_name") | _all("double", "stop_lat", "stop_lon"), null_markers=True
+)
 TIMETABLE_FILES = (ROUTES, TRIPS, STOP_TIMES, STOPS, CALENDAR, CALENDAR_DATES)
 
 VEHICLE_POSITIONS = Table(

@@ -75,7 +75,8 @@ def _routes(chance):
 
 
 def _trips(chance):
-    routes = ["1", "01", "2", "3", "4", "school bus", "CTBUS2", "UNKNOWN"] * 3 + ["School 5", "CTBUS", "tram", "NA", "?"]
+    bus_routes = ["1", "01", "2", "3", "4", "school bus", "CTBUS2", "UNKNOWN"]
+    routes = bus_routes * 3 + ["School 5", "CTBUS", "tram", "NA", "?"]
     ids = [str(number) for number in range(100, 140)] + ["007", "7", "A.0", "null", "é,\n"]
     details = {"trip_headsign": TEXTS, "direction_id": CODES, "bikes_allowed": CODES, "wheelchair_accessible": CODES}
     return [{"trip_id": trip} | _any_of(chance, route_id=routes, service_id="abcdefg?", **details) for trip in ids]
@@ -99,7 +100,8 @@ def _calls(chance, trips):
 
 def _stops(chance):
     degrees = [40.1, 40.2, 40.3, 40.4, 40.5, 40.6, 40.7, 40.8, NAN, float("inf"), None]
-    return [{"stop_id": f"s{n}"} | _any_of(chance, stop_name=TEXTS, stop_lat=degrees, stop_lon=degrees) for n in range(55)]
+    choices = {"stop_name": TEXTS, "stop_lat": degrees, "stop_lon": degrees}
+    return [{"stop_id": f"s{number}"} | _any_of(chance, **choices) for number in range(55)]
 
 
 def _calendar(chance):
@@ -177,7 +179,9 @@ def _vehicle_entity(chance):
     numbers, codes = [0.0, 0.4, 0.45, 7.3, -1.5, NAN, None], [0, 1, 2, 3, 6, 9, -1, None]
     position = _maybe(chance, latitude=numbers, longitude=numbers, bearing=numbers, speed=numbers)
     fields = _any_of(
-        chance, stop_id=TEXTS, current_stop_sequence=codes, current_status=codes, occupancy_status=codes, timestamp=codes
+        chance,
+        stop_id=TEXTS,
+        **dict.fromkeys(["current_stop_sequence", "current_status", "occupancy_status", "timestamp"], codes),
     )
     return {"id": "e", "vehicle": _descriptors(chance) | {"position": position} | fields}
 
@@ -193,13 +197,15 @@ def _update_entity(chance):
 
 
 def _weather_days():
-    days = {1: (0.1, 60, 40), 2: (0.11, 55, None), 3: (NAN, None, 30), 8: (0.5, 50, 45), 9: (None, 62, 41), 10: (0, 70, 40)}
+    days = {1: (0.1, 60, 40), 2: (0.11, 55, None), 3: (NAN, None, 30)}
+    days |= {8: (0.5, 50, 45), 9: (None, 62, 41), 10: (0, 70, 40)}
     return [(datetime.date(2025, 3, day), *measures) for day, measures in days.items()]
 
 
 def _weather_responses(chance):
     dates = [f"{day}T00:00:00" for day in DAYS[:-1]] + ["2025-03-12", "2025-02-30", "2025-06-01T00:00:00", 5, None]
-    choices = {"date": dates, "datatype": ["PRCP", "TMAX", "TMIN", "SNOW", "prcp"], "value": [0.1, 0.11, 61, "7", True, None]}
+    datatypes, values = ["PRCP", "TMAX", "TMIN", "SNOW", "prcp"], [0.1, 0.11, 61, "7", True, None]
+    choices = {"date": dates, "datatype": datatypes, "value": values}
     good = [json.dumps({"results": [_maybe(chance, **choices) for _ in range(12)] + [3]}) for _ in range(8)]
     whole = json.dumps({"results": [{"date": "2025-03-13", "datatype": "PRCP", "value": 9}]})
     return list(enumerate([whole[:-1], whole + " and more", f"[{whole}]", "{}", '{"results": 4}', "", None, *good]))

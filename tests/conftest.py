@@ -15,6 +15,8 @@ def spark():
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",
+        # On tiny tables, the optimising compiler costs more time than it wins back.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         # Neither UTC nor the network's zone, and with clock changes of its own: no result may depend on it.
         "spark.sql.session.timeZone": "Australia/Adelaide",
     }

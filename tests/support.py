@@ -13,11 +13,14 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from stopclock.queries import sql
+
 
 def arrow_table(ddl, rows):
     """Rows given as tuples, or as dicts in which absent columns are null."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark, ddl, rows):
@@ -29,6 +32,11 @@ def rows_of(result):
     return _in_order(tuple(row.values()) for row in result.toArrow().to_pylist())
 
 
+def part_of(name, columns=("*",), where="true"):
+    """SQL for some columns and rows of a named statement."""
+    return f"SELECT {', '.join(columns)} FROM ({sql.statement(name)}) WHERE {where}"
+
+
 def run_sql(data_dir, statement):
     """The column names and rows that DuckDB gives for a statement over a folder's tables."""
     with duckdb.connect() as connection:

@@ -8,11 +8,11 @@ import pytest
 from stopclock.plans import estimates
 from stopclock.plans.punctuality import QUANTILES
 from stopclock.queries import punctuality, quality, sql
-from tests.support import assert_matches_sql, rows_of, run_sql
+from tests.support import assert_matches_sql, part_of, rows_of, run_sql
 
 
 def test_quantiles_are_close_in_rank(spark, medium_dir):
-    statement = f"SELECT route_id, delay_minutes FROM ({sql.statement('report_clock_delays')}) WHERE delay_minutes NOTNULL"
+    statement = part_of("report_clock_delays", ["route_id", "delay_minutes"], where="delay_minutes IS NOT NULL")
     groups = defaultdict(list)
     for route, delay in run_sql(medium_dir, statement)[1]:
         groups["route", route].append(delay)
@@ -28,7 +28,8 @@ def test_quantiles_are_close_in_rank(spark, medium_dir):
 
 
 def test_small_fleet_counts_are_exact(spark, awkward_dir):
-    assert_matches_sql(quality.approx_daily_fleet_counts(spark, awkward_dir), awkward_dir, sql.statement("fleet_counts"))
+    counts = quality.approx_daily_fleet_counts(spark, awkward_dir)
+    assert_matches_sql(counts, awkward_dir, sql.statement("fleet_counts"))
 
 
 def test_large_fleet_counts_are_close_and_unmoved_by_repeats(spark):

@@ -15,7 +15,7 @@ from stopclock.plans import labels
 from stopclock.queries import sql
 from stopclock.sources import partitions, schemas
 from stopclock.sources.folder import DataFolder
-from tests.support import assert_matches_sql, frame, read_report, read_table, rows_of, run_sql, write_csv_file
+from tests.support import assert_matches_sql, frame, part_of, read_report, read_table, rows_of, run_sql, write_csv_file
 
 STATEMENTS = {
     "flat_timetable": schemas.FLAT_TIMETABLE,
@@ -62,12 +62,13 @@ def interrupt(*arguments):
 
 @pytest.mark.parametrize("statement", STATEMENTS)
 def test_rebuilt_tables(built, awkward_dir, statement):
-    assert_matches_sql(built.read(STATEMENTS[statement]).drop(*schemas.DURATIONS), awkward_dir, sql.statement(statement))
+    stored = built.read(STATEMENTS[statement]).drop(*schemas.DURATIONS)
+    assert_matches_sql(stored, awkward_dir, sql.statement(statement))
 
 
 def test_rebuild_reports(built, awkward_dir):
     def count(statement, condition="true"):
-        return run_sql(awkward_dir, f"SELECT count(*) FROM ({sql.statement(statement)}) WHERE {condition}")[1][0][0]
+        return len(run_sql(awkward_dir, part_of(statement, where=condition))[1])
 
     loaded, cleaned, merged, measured, labelled, prepared = (read_report(built.reports, s.name) for s in rebuild.STAGES)
     assert loaded["routes"] == {"total": 13, "excluded": 5, "kept": 8}
@@ -136,7 +137,9 @@ def test_strict_cleaning_refuses_unreadable_times(raw, built, capsys):
     assert "missing or unreadable time" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize(("rows", "message"), [([], "no position snapshot"), ([{"snapshot_id": 1}], "No position report")])
+@pytest.mark.parametrize(
+    ("rows", "message"), [([], "no position snapshot"), ([{"snapshot_id": 1}], "No position report")]
+)
 def test_delays_need_a_matching_report(spark, built, output, rows, message):
     output.write_csv("vehicle_positions", frame(spark, schemas.VEHICLE_POSITIONS.ddl, rows))
     before = file_times(built)
@@ -154,7 +157,7 @@ def test_of_repeated_delays_the_first_is_kept(built, awkward_dir, tmp_path, capl
     assert_matches_sql(labelled, awkward_dir, sql.statement("labelled_timetable"))
 
 
-def test_refreshing_in_loads_equals_a_rebuild_despite_a_stop_and_a_repeat(raw, built, awkward_dir, tmp_path, monkeypatch):
+def test_refreshing_equals_a_rebuild_despite_a_stop_and_a_repeat(raw, built, awkward_dir, tmp_path, monkeypatch):
     tables, positions = copy_of(built, tmp_path / "copy"), raw.read(schemas.VEHICLE_POSITIONS)
     first, second = positions.where("snapshot_id >= 9"), positions.where("snapshot_id < 9")
     earlier = {row[:2]: row[2] for row in rows_of(refresh.refresh(first, "first", tables))}

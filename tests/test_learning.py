@@ -57,7 +57,8 @@ def test_a_capped_encoding_pools_the_rest(spark):
     rows = frame(spark, "kind string, other string", [(kind, "o") for kind in "zzzaabc"])
     encoding = fit_encoding(rows, [], ["kind", "other"], slots=3)
     new = frame(spark, "kind string, other string", [("a", "o"), ("c", "p")])
-    assert [row.features.toArray().tolist() for row in encoding.transform(new).collect()] == [[1, 0, 0, 1], [0, 0, 1, 0]]
+    vectors = [row.features.toArray().tolist() for row in encoding.transform(new).collect()]
+    assert vectors == [[1, 0, 0, 1], [0, 0, 1, 0]]
 
 
 def test_logistic_regression_reaches_the_weighted_optimum(table):
@@ -96,14 +97,15 @@ def test_waves_approximate_the_radial_kernel():
 def test_a_curved_boundary_is_learnt_and_survives_saving(spark, table, tmp_path, monkeypatch, learner):
     monkeypatch.setattr(forests, "SHARD_UNIT_ROWS", 60)
     predictor, held_out = training.fit(table.where("fold > 1"), RING, learner), table.where("fold = 1")
-    scored = rows_of(predictor.predict(held_out).select("ring", "predicted", "score"))
-    labels, predicted, scores = np.array(scored).T
+    columns = ("row_key", "ring", "predicted", "score")
+    scored = rows_of(predictor.predict(held_out).select(*columns))
+    _, labels, predicted, scores = np.array(scored).T
     assert pairwise_auc(labels, scores) > 0.95
     assert np.mean(labels == predicted) > 0.88
 
     predictor.save(str(tmp_path / "model"))
     loaded = Predictor.load(spark, str(tmp_path / "model"))
-    assert rows_of(loaded.predict(held_out.repartition(3)).select("ring", "predicted", "score")) == scored
+    assert rows_of(loaded.predict(held_out.repartition(3)).select(*columns)) == scored
     with pytest.raises(MissingInputError, match="noise"):
         loaded.predict(held_out.drop("noise"))
 
@@ -163,7 +165,8 @@ def test_shuffling_costs_most_where_the_signal_is(table):
 def test_shapley_values_equal_those_from_all_coalitions(spark, table, tmp_path):
     forest = training.fit(table, RING, learners.random_forest(trees=3, depth=5))
     forest.model.save(str(tmp_path / "forest"))
-    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in spark.read.parquet(f"{tmp_path}/forest/data").collect()}
+    saved = spark.read.parquet(f"{tmp_path}/forest/data").collect()
+    nodes = {(row.treeID, row.nodeData.id): row.nodeData for row in saved}
 
     def expected(point, known, tree, node_id=0):
         node = nodes[tree, node_id]
@@ -193,7 +196,8 @@ def test_shapley_values_equal_those_from_all_coalitions(spark, table, tmp_path):
 def test_clusters_follow_standardised_distances(spark):
     random = np.random.default_rng(4)
     rows = [(n, n % 3 + random.normal(0, 0.05), 1000 * (n % 3 == 1) + random.normal(0, 50), 1) for n in range(90)]
-    clustered = clustering.with_clusters(frame(spark, "n int, x double, y double, c int", rows), "n", ["x", "y", "c"], 3)
+    points = frame(spark, "n int, x double, y double, c int", rows)
+    clustered = clustering.with_clusters(points, "n", ["x", "y", "c"], 3)
     pairs = rows_of(clustered.selectExpr("n % 3", "cluster_id").distinct())
     assert sorted(cluster for _, cluster in pairs) == [0, 1, 2]
 

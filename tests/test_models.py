@@ -10,9 +10,9 @@ import pytest
 
 from stopclock import cli
 from stopclock.jobs import modelling
+from stopclock.ml.clustering import SEVERITY_FEATURES
 from stopclock.ml.predictor import Predictor
 from stopclock.network import Network
-from stopclock.plans.timetable import with_durations
 from stopclock.queries import models, sql
 from stopclock.sources import schemas
 from stopclock.sources.folder import DataFolder
@@ -25,7 +25,7 @@ pytestmark = pytest.mark.slow
 def tables(spark, medium_dir, tmp_path_factory):
     """An output folder as a rebuild leaves it."""
     network, output = Network(spark, medium_dir), DataFolder(spark, str(tmp_path_factory.mktemp("tables")))
-    output.write_parquet(schemas.LABELLED_TIMETABLE.name, with_durations(network.labelled_timetable))
+    output.write_parquet(schemas.LABELLED_TIMETABLE.name, network.labelled_with_durations)
     output.store(schemas.MODELING_DATASET, network.modeling_dataset)
     return output
 
@@ -48,6 +48,10 @@ def written(folder, name):
     return pd.concat(map(pd.read_csv, sorted(Path(folder.path(f"{name}.csv")).glob("part-*"))), ignore_index=True)
 
 
+def visits_of(rows):
+    return Counter(zip(rows.trip_id, rows.stop_sequence))
+
+
 def assert_good_clustering(points, clusters, slack):
     """Nearly every point is nearest to its own cluster's mean, and the spread rivals that of plain k-means."""
     points = ((points - points.mean()) / points.std(ddof=0)).to_numpy()
@@ -151,7 +155,7 @@ def test_four_classifiers_score_the_same_held_out_rows(spark, medium_dir, datase
     scored = [rows for _, rows in models.holdout_risk_scores(spark, medium_dir).toPandas().groupby("model")]
     assert [len(rows) for rows in scored] == [math.ceil(len(dataset) / 4)] * 4
     for rows in scored:
-        assert Counter(zip(rows.trip_id, rows.stop_sequence)) == Counter(zip(scored[0].trip_id, scored[0].stop_sequence))
+        assert visits_of(rows) == visits_of(scored[0])
         assert (rows.predicted == (rows.score > np.where(rows.model == "svm_rbf", 0, 0.5))).all()
         assert pairwise_auc(rows.is_delayed, rows.score) > 0.7
 
@@ -198,7 +202,7 @@ def test_weather_gain(spark, medium_dir, dataset):
 def test_severity_clusters_and_bottlenecks(spark, medium_dir):
     stops = models.stop_clusters(spark, medium_dir).toPandas()
     assert sorted(stops.stop_id) == sorted(stated(medium_dir, "stop_delay_features").stop_id)
-    assert_good_clustering(stops[["mean_late_minutes", "max_late_minutes", "late_rate", "observations"]], stops.cluster_id, 0.1)
+    assert_good_clustering(stops[list(SEVERITY_FEATURES)], stops.cluster_id, 0.1)
     assert stops.groupby("severity_rank").mean_late_minutes.mean().is_monotonic_decreasing
 
     worst, severe = models.bottleneck_stops(spark, medium_dir).toPandas(), stops.query("severity_rank == 1")

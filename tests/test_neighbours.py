@@ -8,7 +8,7 @@ import pytest
 from stopclock.ml import oversampling
 from stopclock.operators import cells, neighbours
 from stopclock.queries import preparation, sql, tables
-from tests.support import assert_rows, distances_between, frame, rows_of, run_sql
+from tests.support import assert_rows, distances_between, frame, part_of, rows_of, run_sql
 
 
 def assert_exact(spark, vectors, k, **options):
@@ -48,7 +48,7 @@ def test_few_points(spark, count):
 
 
 def test_late_visits_get_their_true_neighbours(spark, medium_dir):
-    _, rows = run_sql(medium_dir, f"SELECT DISTINCT * FROM ({sql.statement('weather_model_rows')}) WHERE is_delayed = 1")
+    rows = sorted(set(run_sql(medium_dir, part_of("weather_model_rows", where="is_delayed = 1"))[1]))
     index = {row[:2]: number for number, row in enumerate(rows)}
     truth = distances_between([row[2:-1] for row in rows])
     links = rows_of(preparation.late_visit_neighbours(spark, medium_dir))
@@ -62,7 +62,8 @@ def test_late_visits_get_their_true_neighbours(spark, medium_dir):
 def lies_towards_a_near_neighbour(point, source, members):
     distances = np.linalg.norm(members - source, axis=1)
     ends = members[distances <= np.sort(distances)[:6].max() + 1e-9]
-    detours = np.linalg.norm(point - source) + np.linalg.norm(ends - point, axis=1) - np.linalg.norm(ends - source, axis=1)
+    by_way_of_point = np.linalg.norm(point - source) + np.linalg.norm(ends - point, axis=1)
+    detours = by_way_of_point - np.linalg.norm(ends - source, axis=1)
     return detours.min() < 1e-9
 
 
@@ -82,7 +83,8 @@ def test_balanced_features_adds_rows_between_near_neighbours(spark, medium_dir):
 def test_oversampling_is_reproducible_and_grows_whichever_class_is_smaller(spark):
     rows = [(float(number % 9), int(number > 3)) for number in range(30)]
     first, second = (
-        rows_of(oversampling.balance(frame(spark, "x double, y int", stored), ["x"], "y")) for stored in (rows, rows[::-1])
+        rows_of(oversampling.balance(frame(spark, "x double, y int", stored), ["x"], "y"))
+        for stored in (rows, rows[::-1])
     )
     assert first == second
     assert Counter(row[1:] for row in first) == {(1, False): 26, (0, False): 4, (0, True): 22}
@@ -90,4 +92,5 @@ def test_oversampling_is_reproducible_and_grows_whichever_class_is_smaller(spark
 
 def test_a_single_row_is_not_oversampled(spark):
     rows = [(1.0, 0), (2.0, 0), (3.0, 1)]
-    assert_rows(oversampling.balance(frame(spark, "x double, y int", rows), ["x"], "y"), [(*row, False) for row in rows])
+    balanced = oversampling.balance(frame(spark, "x double, y int", rows), ["x"], "y")
+    assert_rows(balanced, [(*row, False) for row in rows])

@@ -23,7 +23,8 @@ def test_repeated_keys_are_named_but_null_keys_pass(spark):
 def test_best_row_is_whole_and_independent_of_order(spark):
     rows = [("a", 2, "x", 1), ("a", 1, "z", 2), ("a", 1, "y", 3), (None, 5, None, 4)]
     for ordering in (rows, rows[::-1]):
-        best = ranking.best_per_key(frame(spark, "key string, cost int, tag string, n int", ordering), ["key"], ["cost"])
+        stored = frame(spark, "key string, cost int, tag string, n int", ordering)
+        best = ranking.best_per_key(stored, ["key"], ["cost"])
         assert_rows(best, [("a", 1, "y", 3), (None, 5, None, 4)])
 
 
@@ -44,7 +45,8 @@ def test_exact_medians_equal_numpy(spark):
     random = np.random.default_rng(1)
     groups = {size: np.column_stack([random.normal(size=size), random.integers(0, 3, size)]) for size in range(1, 40)}
     rows = [(size, *row, None) for size, values in groups.items() for row in [*values.tolist(), (None, None)]]
-    medians = ranking.exact_medians(frame(spark, "size int, a double, b double, c int", rows), ["size"], ["a", "b", "c"])
+    table = frame(spark, "size int, a double, b double, c int", rows)
+    medians = ranking.exact_medians(table, ["size"], ["a", "b", "c"])
     assert_rows(medians, [(size, *np.median(values, axis=0).tolist(), None) for size, values in groups.items()])
 
 
@@ -56,7 +58,8 @@ def test_value_counts_with_and_without_nulls(spark):
 
 def test_infrequent_values_are_pooled_and_nulls_join_the_most_frequent(spark):
     rows = frame(spark, "a string, b string, c string", [(a, b, None) for a, b in zip([*"yyxxwvu", None], "pq" * 4)])
-    expected = [("a", 1, "x", 3, 1), ("a", 2, "y", 2, 1), ("a", 3, None, 3, 3), ("b", 1, "p", 4, 1), ("b", 2, "q", 4, 1)]
+    expected = [("a", 1, "x", 3, 1), ("a", 2, "y", 2, 1), ("a", 3, None, 3, 3)]
+    expected += [("b", 1, "p", 4, 1), ("b", 2, "q", 4, 1)]
     assert_rows(grouping.frequent_values(rows, ["a", "b", "c"], slots=3), expected)
 
 

@@ -72,7 +72,8 @@ def test_absurd_timestamps_stop_nothing(spark):
 
 
 def test_absent_feed_fields_can_stay_null_and_statuses_can_follow_the_specification(spark):
-    message = frame(spark, schemas.VEHICLE_FEED.ddl, [{"snapshot_id": 1, "entity": [{"vehicle": {"current_status": 1}}]}])
+    entities = [{"vehicle": {"current_status": 1}}]
+    message = frame(spark, schemas.VEHICLE_FEED.ddl, [{"snapshot_id": 1, "entity": entities}])
     columns = ("current_status_name", "occupancy_label", "speed_mph")
     assert feeds.vehicle_positions(message).select(*columns).first() == ("INCOMING_AT", "EMPTY", 0)
     faithful = feeds.vehicle_positions(message, feeds.SPECIFICATION_STATUS_LABELS, absent_as_null=True)

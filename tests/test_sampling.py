@@ -9,8 +9,8 @@ from stopclock.errors import ValidationError
 from stopclock.operators import sampling
 from stopclock.operators.sampling import Folds, Holdout
 from stopclock.plans import labels
-from stopclock.queries import preparation, sql
-from tests.support import frame, rows_of, run_sql
+from stopclock.queries import preparation
+from tests.support import frame, part_of, rows_of, run_sql
 
 DDL = "id int, label int"
 
@@ -69,7 +69,7 @@ def test_downsampling_needs_a_late_row(spark):
 
 def test_the_downsampled_timetable_is_a_fair_part_of_it(spark, medium_dir):
     sample = preparation.majority_downsample(spark, medium_dir)
-    _, everything = run_sql(medium_dir, f"SELECT {', '.join(sample.columns)} FROM ({sql.statement('labelled_timetable')})")
+    _, everything = run_sql(medium_dir, part_of("labelled_timetable", sample.columns))
     drawn = rows_of(sample)
     late = sum(row[-1] for row in everything)
     assert Counter(drawn) <= Counter(everything)
@@ -82,9 +82,10 @@ def test_the_downsampled_timetable_is_a_fair_part_of_it(spark, medium_dir):
 
 
 def test_the_split_queries_cover_the_modelling_dataset(spark, awkward_dir):
-    statement = f"SELECT trip_id, stop_sequence, is_delayed FROM ({sql.statement('modeling_dataset')})"
+    statement = part_of("modeling_dataset", ["trip_id", "stop_sequence", "is_delayed"])
     expected = Counter(run_sql(awkward_dir, statement)[1])
-    held_out, folds = (rows_of(query(spark, awkward_dir)) for query in (preparation.stratified_holdout, preparation.stratified_folds))
+    held_out = rows_of(preparation.stratified_holdout(spark, awkward_dir))
+    folds = rows_of(preparation.stratified_folds(spark, awkward_dir))
     assert Counter(row[:3] for row in held_out) == Counter(row[:3] for row in folds) == expected
     for column, count in ((3, 4), (4, 5)):
         assert sum(row[column] == "test" for row in held_out) == math.ceil(expected.total() / 4)

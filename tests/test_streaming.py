@@ -13,7 +13,7 @@ from stopclock.sources.folder import DataFolder
 from stopclock.sources.partitions import MergedTable
 from stopclock.streaming import live, sql
 from stopclock.streaming.runner import Destination, position_stream, vehicle_message_stream
-from tests.support import assert_matches_sql, read_report, read_table, rows_of, run_sql, write_csv_file
+from tests.support import assert_matches_sql, part_of, read_report, read_table, rows_of, run_sql, write_csv_file
 
 
 @pytest.fixture(scope="module")
@@ -88,10 +88,11 @@ def test_messages_are_archived_once_under_their_own_day(spark, awkward_dir, tmp_
 def test_live_risks_equal_those_of_the_same_rows_in_a_batch(network, awkward_dir, output, replay):
     rows = lateness.keyed(network.modeling_dataset)
     classifier, model = modelling.save_classifier(rows, output), output.path(modelling.CLASSIFIER_MODEL)
-    risks = replay(lambda positions, destination: live.delay_risk(positions, network.dated_timetable, model, destination))
+    timetable = network.dated_timetable
+    risks = replay(lambda positions, destination: live.delay_risk(positions, timetable, model, destination))
 
     reports = risks.drop("delay_risk", "predicted_is_delayed")
-    assert_matches_sql(reports, awkward_dir, f"SELECT {', '.join(reports.columns)} FROM ({sql.statement('report_delays')})")
+    assert_matches_sql(reports, awkward_dir, part_of("report_clock_delays", reports.columns))
     in_batch = classifier.predict(rows).selectExpr("trip_id", "stop_sequence", "round(score, 4)", "predicted")
     streamed = set(rows_of(risks.select("trip_id", "stop_sequence", "delay_risk", "predicted_is_delayed")))
     # Stop 3 is listed twice in some trips, as '3' and as '03', and a report matches only one of the two.
