@@ -41,9 +41,7 @@ class Stage:
         return output.path(f"finished_stages/{self.name}.json")
 
     def _file_states(self, raw: DataFolder, output: DataFolder) -> dict[str, list[int]]:
-        paths = [path for table in self.raw_tables for path in raw.copies(table)]
-        paths += [path for table in (*self.earlier_tables, self.table) for path in output.copies(table)]
-        return {path: files.fingerprint(raw.spark, path) for path in paths}
+        return raw.fingerprints(*self.raw_tables) | output.fingerprints(*self.earlier_tables, self.table)
 
 
 STAGES = (

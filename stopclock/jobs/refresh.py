@@ -33,8 +33,9 @@ def refresh(positions: DataFrame, load_id: str, tables: DataFolder) -> DataFrame
     stored = MergedTable(live.spark, live.path("stop_delays"), load.schema, PARTITION)
     is_touched = in_partitions_of(load, PARTITION)
 
-    # After a run that didn't get to the end, it is unknown which labels are stale, so all are written anew.
-    labels_were_current = files.read_json(live.spark, live.path("labels.json")) == {"state": "current"}
+    # After a run that didn't get to the end, or with a new timetable, any label may be stale, so all are written anew.
+    current = {"state": "current", "timetable": tables.fingerprints(schemas.WEATHER_TIMETABLE)}
+    labels_were_current = files.read_json(live.spark, live.path("labels.json")) == current
     files.write_json(live.spark, live.path("labels.json"), {"state": "updating"})
     stored.finish_last_load()
     changes = _record_changes(load, stored.read().where(is_touched), live.subfolder("changes"), load_id)
@@ -42,7 +43,7 @@ def refresh(positions: DataFrame, load_id: str, tables: DataFolder) -> DataFrame
     merged = stored.read()
     is_stale = is_touched if labels_were_current else "true"
     _relabel(timetable.where(is_stale), merged.where(is_stale), live)
-    files.write_json(live.spark, live.path("labels.json"), {"state": "current"})
+    files.write_json(live.spark, live.path("labels.json"), current)
 
     history = named(
         previous_delay_minutes="if(change_kind IS NULL, delay_minutes, previous_delay_minutes)",

@@ -39,7 +39,7 @@ class Category(NamedTuple):
     """How one text feature is encoded: an indicator per value and, if `pooled`, one more for all other values."""
 
     name: str
-    fill: str
+    fill: str | None
     values: list[str]
     pooled: bool
 
@@ -89,7 +89,7 @@ class FeatureEncoding(Transformer, DefaultParamsReadable, DefaultParamsWritable)
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         parts = self.with_parts(dataset)
-        widths = {f"{each.name}_slot": each.width for each in self.categories}
+        widths = {f"{each.name}_slot": each.width for each in self.categories if each.width}
         indicators = [f"{slot}_indicators" for slot in widths]
         if widths:
             # With the sizes declared, the encoder reads no data. It drops the last slot, which unseen values take.
@@ -97,7 +97,8 @@ class FeatureEncoding(Transformer, DefaultParamsReadable, DefaultParamsWritable)
                 parts = parts.withMetadata(slot, {"ml_attr": {"type": "nominal", "num_vals": width + 1}})
             parts = OneHotEncoder(inputCols=list(widths), outputCols=indicators).fit(parts).transform(parts)
         inputs = [f"z_{number.name}" for number in self.numbers] + indicators
-        return VectorAssembler(inputCols=inputs, outputCol=FEATURES).transform(parts).drop(*inputs, *widths)
+        assembled = VectorAssembler(inputCols=inputs, outputCol=FEATURES).transform(parts)
+        return assembled.selectExpr(*map(quoted, dataset.columns), FEATURES)
 
 
 def fit_encoding(
@@ -174,6 +175,5 @@ def _fit_categories(rows: DataFrame, categorical: Sequence[str], slots: int | No
         pooled = None in values
         if pooled and not slots:
             raise ValidationError(f"The feature {name} has over {MAX_CATEGORIES} values; give it a limit of slots.")
-        if values:
-            categories.append(Category(name, values[0], sorted(values[:-1] if pooled else values), pooled))
+        categories.append(Category(name, next(iter(values), None), sorted(values[:-1] if pooled else values), pooled))
     return categories

@@ -99,5 +99,6 @@ def regression_forest(trees: int, depth: int = REGRESSION_FOREST_DEPTH) -> Learn
 
 def _kernel_gamma(encoding: FeatureEncoding) -> float:
     """One over the width times the variance of all encoded values, which the encoding fixes without a pass."""
-    varying, ones = sum(number.deviation > 0 for number in encoding.numbers), len(encoding.categories)
+    varying = sum(number.deviation > 0 for number in encoding.numbers)
+    ones = sum(category.width > 0 for category in encoding.categories)
     return 1 / (varying + ones - ones**2 / len(encoding.input_names) or 1)

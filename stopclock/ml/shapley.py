@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from stopclock.ml.encoding import FEATURES
 from stopclock.ml.predictor import Predictor
 from stopclock.operators.cells import as_matrix
-from stopclock.session import shuffle_partitions
 from stopclock.sources.scratch import scratch_folder
 
+# Explaining a row takes milliseconds, so tasks get far fewer rows than their size in bytes would suggest.
+ROWS_PER_TASK = 20_000
+
 # Rows times leaves that a task evaluates at once: few enough to stay in the processor's cache.
 _BLOCK = 8192
 
@@ -49,7 +51,8 @@ def with_shapley_values(forest: Predictor, rows: DataFrame) -> DataFrame:
         values = _shapley_values(as_matrix(vectors), Leaves(*shared.value), points)
         return pa.ListArray.from_arrays(np.arange(0, values.size + 1, values.shape[1], np.int32), values.ravel())
 
-    scored = forest.predict_encoded(forest.encoding.transform(rows.repartition(shuffle_partitions(spark))))
+    tasks = max(spark.sparkContext.defaultParallelism, rows.count() // ROWS_PER_TASK)
+    scored = forest.predict_encoded(forest.encoding.transform(rows.repartition(tasks)))
     base_value = float(leaves.value @ leaves.share.prod(axis=1))
     added = {"shapley_values": attribute(vector_to_array(F.col(FEATURES))), "base_value": F.lit(base_value)}
     return scored.withColumns(added).drop(FEATURES)

@@ -66,7 +66,8 @@ def _search_cells(placed: DataFrame, tree: CellTree, k: int) -> DataFrame:
         return placed.groupBy("cell").applyInArrow(lambda cell: _links(cell, cell, k), _LINK)
 
     boxes = spark.sparkContext.broadcast(vars(tree))
-    tasks = shuffle_partitions(spark)
+    # Searching is dear for its size in bytes, so the number of tasks is fixed rather than left to be coalesced.
+    tasks = min(shuffle_partitions(spark), len(tree.axis))
     by_cell = placed.repartition(tasks, "cell").groupBy("cell")
     at_home = materialize(by_cell.applyInArrow(lambda cell: _search_home(cell, CellTree(**boxes.value), k), _RESIDENT))
 

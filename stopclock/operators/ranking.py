@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.sql import column_list, derive, literal, named, one_row_each, quoted, record
 from stopclock.operators.joins import KEY_HASH, with_key_hash
+from stopclock.session import shuffle_partitions
 
-# Running totals cut the number line into bands, this many to each doubling of the value.
-BANDS_PER_DOUBLING = 2048
-_BELOW_SMALLEST_EXPONENT = -1075
+# Adding this to the binary logarithm of any double makes it positive.
+_EXPONENT_BIAS = 1075
 
 
 def best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -49,7 +49,8 @@ def running_totals(tally: DataFrame, keys: Sequence[str], value: str, amounts: S
     For each amount X this adds `X_running` (this and all higher values) and `X_total` (the key's). A key's values are
     spread over tasks in narrow bands; only one subtotal per band meets in a common window.
     """
-    magnitude = f"rint({BANDS_PER_DOUBLING} * (log2(abs({value})) - ({_BELOW_SMALLEST_EXPONENT})))"
+    bands_per_doubling = 2 * shuffle_partitions(tally.sparkSession)
+    magnitude = f"rint({bands_per_doubling} * (log2(abs({value})) + {_EXPONENT_BIAS}))"
     level = f"coalesce(signum({value}) * {magnitude}, 0)"
     banded = derive(tally, _band=record({key: key for key in keys} | {"_level": level}))
     whole_key = _partition_by([f"_band.{key}" for key in keys])

@@ -77,7 +77,8 @@ def _typed(found: Sequence[str], table: Table, path: str) -> list[str]:
 
 def _files_by_header(spark: SparkSession, path: str, table: Table) -> dict[str, list[str]]:
     """The header lines in use under `path`, each with the paths to read under it."""
-    lines = spark.read.text(path, recursiveFileLookup=True).where("trim(value) != ''")
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    lines = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
     first = lines.first()
     if first is None:
         return {}
@@ -88,7 +89,6 @@ def _files_by_header(spark: SparkSession, path: str, table: Table) -> dict[str,
     spellings = [next(iter(table.columns)), *table.aliases]
     deviating = (
         lines.where(" OR ".join(f"contains(lower(value), {literal(name)})" for name in spellings))
-        .where("_metadata.file_block_start = 0")
         .select("value", *named(file="_metadata.file_path", line="monotonically_increasing_id()"))
         .groupBy("file")
         .agg(*named(header="min_by(value, line)"))

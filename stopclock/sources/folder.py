@@ -60,6 +60,10 @@ class DataFolder:
         paths = [self.path(f"{table.name}.{suffix}") for suffix in suffixes]
         return [path for path in paths if files.exists(self.spark, path)]
 
+    def fingerprints(self, *tables: Table) -> dict[str, list[int]]:
+        """A mark of every copy of the tables that changes when the copy does."""
+        return {path: files.fingerprint(self.spark, path) for table in tables for path in self.copies(table)}
+
     def is_small(self, table: Table) -> bool:
         """Whether the table's files are so small that its rows, even with some columns added, can be broadcast."""
         return all(files.size(self.spark, path) <= SMALL_TABLE_BYTES for path in self.copies(table))

@@ -211,3 +211,11 @@ def test_a_named_query_from_the_command_line(spark, awkward_dir, output):
     assert cli.main(["query", "top_routes", "--raw", awkward_dir, "--output", output.root]) == 0
     written = spark.read.parquet(output.path("queries/top_routes.parquet"))
     assert_matches_sql(written, awkward_dir, sql.statement("top_routes"))
+
+
+def test_a_stream_follows_the_archive_that_ingest_keeps(spark, awkward_dir, built):
+    assert cli.main(["ingest-vehicles", "--raw", awkward_dir, "--output", built.root]) == 0
+    landing = built.path("vehicle_positions.csv")
+    assert cli.main(["stream", "snapshot_reports", "--landing", landing, "--output", built.root]) == 0
+    tallies = spark.read.parquet(built.path("streams/snapshot_reports/table"))
+    assert tallies.groupBy().sum("total_rows").first()[0] == built.read(schemas.VEHICLE_POSITIONS).count() > 0

@@ -61,6 +61,19 @@ def test_a_capped_encoding_pools_the_rest(spark):
     assert vectors == [[1, 0, 0, 1], [0, 0, 1, 0]]
 
 
+def test_a_wholly_null_category_gets_no_indicator(spark):
+    rows = frame(spark, "x int, kind string", [(1, None), (3, None)])
+    encoded_rows = fit_encoding(rows, ["x"], ["kind"]).transform(rows)
+    assert [row.features.toArray().tolist() for row in encoded_rows.collect()] == [[-1], [1]]
+
+
+def test_saving_never_replaces_a_folder_that_is_no_model(table, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValidationError, match="no saved model"):
+        training.fit(table, RING, learners.majority_class).save(str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()
+
+
 def test_logistic_regression_reaches_the_weighted_optimum(table):
     predictor = training.fit(table, SLOPE, learners.logistic_regression)
     inputs, labels = encoded(predictor, table, "slope")
