@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -85,9 +85,10 @@ STAGES = (
 def rebuild(raw: DataFolder, output: DataFolder) -> DataFrame:
     """Bring all six tables up to date, skipping the stages that are finished, and describe each table as stored.
 
-    Every raw file and column is checked before anything is written, and a failing stage stops the later ones.
+    Every raw table's first header is checked before anything is written, and a failing stage stops the later ones.
     """
-    raw.read_all({table.name: table for stage in STAGES for table in stage.raw_tables}.values())
+    needed = {table.name: table for stage in STAGES for table in stage.raw_tables}
+    replace(raw, mixed_headers=False).read_all(needed.values())
     for stage in STAGES:
         if stage.is_finished(raw, output):
             log.info("Stage %s is up to date.", stage.name)

@@ -80,7 +80,7 @@ class Network:
     @cached_property
     def service_day_delays(self) -> DataFrame:
         """The worst service-day delay of each visit and day."""
-        return delays.service_day_delays(self.positions, self.visits)
+        return delays.service_day_delays(self.positions, self.timetable)
 
     def labelled(self, layer: Timetable | None = None, details: Sequence[str] = ()) -> DataFrame:
         """The rows of a layer of the timetable with their delay, their label, and the named details of the report."""

@@ -26,6 +26,7 @@ LABEL_DETAILS = ("snapshot_ts", "current_status_name", "occupancy_label", "speed
 ALL_DETAILS = (*LABEL_DETAILS, "latitude", "longitude")
 
 # Among equally bad reports, the one that comes first in this order is kept.
+_REPORT_IDENTITY = ("snapshot_id", "vehicle_id", "vehicle_timestamp")
 _TIE_ORDER = ("snapshot_id", nulls_last("vehicle_id"), nulls_last("vehicle_timestamp"))
 
 
@@ -94,7 +95,7 @@ def worst_clock_delays(positions: DataFrame, timetable: Timetable, details: Sequ
         visits.join(candidates.hint("merge"), _HASHED_VISIT),
         report=f"if(arrival_sec IS NULL OR earliest IS NULL, without_delay, {worse}.report)",
     )
-    taken = [f"report.{name}" for name in ("snapshot_id", "vehicle_id", "vehicle_timestamp", *details)]
+    taken = [f"report.{name}" for name in (*_REPORT_IDENTITY, *details)]
     return with_clock_delay(chosen.select(*visits.columns, *taken).drop(KEY_HASH))
 
 
@@ -103,10 +104,10 @@ def stop_delays(positions: DataFrame, timetable: Timetable, details: Sequence[st
     return timetable.join_trips(worst_clock_delays(positions, timetable, details), "route_id", "route_short_name")
 
 
-def service_day_delays(
+def worst_service_day_delays(
     positions: DataFrame, visits: DataFrame, details: Sequence[str] = (), zone: str = clock.LOCAL_ZONE
 ) -> DataFrame:
-    """The worst service-day delay of each day and each of the `scheduled_visits`, with its report's `details`.
+    """Each of `Timetable.visits` on each service day that it was reported, with its worst report and its `details`.
 
     Of the reports that state the same day, only the earliest and the latest can be the worst; of those that state
     none, one per second. Only these are shuffled and joined.
@@ -116,19 +117,33 @@ def service_day_delays(
         report=_report(details),
         undated_at="if(stated_date IS NULL, vehicle_timestamp, NULL)",
     )
+    # Flipping a number's bits reverses its order as negating does, but can't overflow.
     ends = named(earliest="min(struct(vehicle_timestamp, report))", latest="min(struct(~vehicle_timestamp, report))")
-    alike = [*_HASHED_VISIT, "stated_date", "undated_at"]
-    extremes = with_key_hash(timed, VISIT_KEY).groupBy(*alike).agg(*ends)
+    extremes = with_key_hash(timed, VISIT_KEY).groupBy(*_HASHED_VISIT, "stated_date", "undated_at").agg(*ends)
     both = "if(earliest.report = latest.report, array(earliest.report), array(earliest.report, latest.report))"
-    candidates = extremes.selectExpr(*_HASHED_VISIT, "stated_date", f"inline({both})")
-    delays = with_service_day_delay(candidates.join(with_key_hash(visits, VISIT_KEY), _HASHED_VISIT), zone).select(
-        KEY_HASH,
-        *SERVICE_DAY_KEY,
-        *("route_id", "route_short_name", "stop_id", "vehicle_id", "vehicle_timestamp", "scheduled_timestamp"),
-        *("delay_seconds", "delay_minutes", "is_delayed", "snapshot_id", *details),
+    candidates = extremes.select(*_HASHED_VISIT, "stated_date", *named(report=f"explode({both})"))
+    matched = derive(candidates, vehicle_timestamp="report.vehicle_timestamp").join(visits, _HASHED_VISIT)
+
+    same_all_day = [name for name in visits.columns if name not in _HASHED_VISIT] + ["scheduled_timestamp"]
+    chosen = named(
+        worst=f"min(struct({nulls_last(_largest_first('delay_seconds'))}, report, delay_seconds))",
+        **{name: f"first({name})" for name in same_all_day},
     )
-    worst = keep_worst(delays, [KEY_HASH, *SERVICE_DAY_KEY], "delay_seconds")
-    return worst.where("delay_seconds IS NOT NULL").drop(KEY_HASH)
+    taken = [f"worst.report.{name}" for name in (*_REPORT_IDENTITY, *details)]
+    worst = (
+        with_service_day_delay(matched, zone)
+        .groupBy(KEY_HASH, *SERVICE_DAY_KEY)
+        .agg(*chosen)
+        .select(*SERVICE_DAY_KEY, *same_all_day, *taken, "worst.delay_seconds")
+    )
+    return _with_lateness(worst.where("delay_seconds IS NOT NULL"), "delay_seconds")
+
+
+def service_day_delays(
+    positions: DataFrame, timetable: Timetable, details: Sequence[str] = (), zone: str = clock.LOCAL_ZONE
+) -> DataFrame:
+    """The worst service-day delay of each day, bus trip and stop sequence, with the trip's columns."""
+    return timetable.join_trips(worst_service_day_delays(positions, timetable.visits(), details, zone))
 
 
 def snapshot_tallies(positions: DataFrame, visits: DataFrame) -> DataFrame:

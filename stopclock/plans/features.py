@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from stopclock.functions.clock import RUSH_HOURS, WEEKDAYS, iso_date, service_day_start, service_hour, within_hours
+from stopclock.functions.clock import RUSH_HOURS, WEEKDAYS, iso_date, service_hour, within_hours
 from stopclock.functions.numbers import bounded, nan_to_null
 from stopclock.functions.sql import derive, named
 from stopclock.operators.joins import attach
@@ -79,10 +79,8 @@ def service_day_training_rows(positions: DataFrame, timetable: Timetable) -> Dat
 
     The day of observation is the service day, and it decides whether the row is of a weekend.
     """
-    daily = delays.service_day_delays(positions, delays.scheduled_visits(timetable), delays.LABEL_DETAILS)
     dated = derive(
-        timetable.join_trips(daily, "direction_id"),
-        arrival_sec=f"scheduled_timestamp - {service_day_start('service_date')}",
+        delays.service_day_delays(positions, timetable, delays.LABEL_DETAILS),
         observation_date_local="service_date",
         **{day: f"int(weekday(service_date) = {WEEKDAYS.index(day)})" for day in ("saturday", "sunday")},
     )

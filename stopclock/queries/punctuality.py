@@ -33,7 +33,11 @@ def worst_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def service_day_delays(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worst delay of each service day, trip and stop, right across midnight and clock changes."""
-    return Network(spark, data_dir).service_day_delays.drop("snapshot_id")
+    return Network(spark, data_dir).service_day_delays.select(
+        *delays.SERVICE_DAY_KEY,
+        *("route_id", "route_short_name", "stop_id", "vehicle_id", "vehicle_timestamp", "scheduled_timestamp"),
+        *("delay_seconds", "delay_minutes", "is_delayed"),
+    )
 
 
 def daily_route_punctuality(spark: SparkSession, data_dir: str) -> DataFrame:

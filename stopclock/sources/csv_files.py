@@ -30,15 +30,18 @@ def csv_writer(rows: DataFrame) -> DataFrameWriter:
     return exported.write.format("csv").options(**WRITE_OPTIONS)
 
 
-def read_csv(spark: SparkSession, path: str, table: Table, line_breaks: bool = True) -> DataFrame:
-    """Read a CSV file, or a folder of them, as `table`. Each file may order its columns as it likes.
-
-    Values that don't fit their column's type become null. A file whose fields may hold line breaks can't be split
-    between tasks; pass `line_breaks=False` for very large single files that are known to have none.
+def read_csv(
+    spark: SparkSession, path: str, table: Table, line_breaks: bool = True, mixed_headers: bool = True
+) -> DataFrame:
+    """Read a CSV file, or a folder of them, as `table`. Values that don't fit their column's type become null.
+
+    A file whose fields may hold line breaks can't be split between tasks; pass `line_breaks=False` for very large
+    files that are known to have none. With `mixed_headers` each file may order its columns as it likes, which costs a
+    look at all of them; without, a file whose header differs from the first one's is an error.
     """
     options = READ_OPTIONS | {"multiLine": line_breaks, "recursiveFileLookup": True}
     parts = []
-    for header, paths in _files_by_header(spark, path, table).items():
+    for header, paths in _files_by_header(spark, path, table, mixed_headers).items():
         names = next(csv.reader([header]))
         text = spark.read.options(**options).csv(paths, schema=_as_text(names))
         parts.append(text.selectExpr(*_typed(names, table, path)))
@@ -75,14 +78,14 @@ def _typed(found: Sequence[str], table: Table, path: str) -> list[str]:
     return columns
 
 
-def _files_by_header(spark: SparkSession, path: str, table: Table) -> dict[str, list[str]]:
+def _files_by_header(spark: SparkSession, path: str, table: Table, mixed_headers: bool) -> dict[str, list[str]]:
     """The header lines in use under `path`, each with the paths to read under it."""
     lines = spark.read.text(path, recursiveFileLookup=True)
     lines = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
     first = lines.first()
     if first is None:
         return {}
-    if table.written_as or files.is_file(spark, path):
+    if not mixed_headers or files.is_file(spark, path):
         return {first.value: [path]}
 
     # Executors find each file's header, the first line that names a column, and report only the files that differ.

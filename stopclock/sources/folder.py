@@ -3,7 +3,7 @@
 import json
 import logging
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
@@ -36,6 +36,8 @@ class DataFolder:
     root: str
     line_breaks: bool = True
     """Whether CSV fields may hold line breaks. Without them, one large file can be read by many tasks."""
+    mixed_headers: bool = True
+    """Whether a raw table's CSV files may differ in their order of columns, so that every header has to be found."""
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "DataFolder":
@@ -48,7 +50,7 @@ class DataFolder:
 
     def subfolder(self, name: str) -> "DataFolder":
         """A folder inside this one."""
-        return DataFolder(self.spark, self.path(name), self.line_breaks)
+        return replace(self, root=self.path(name))
 
     @property
     def reports(self) -> "DataFolder":
@@ -125,7 +127,7 @@ class DataFolder:
         elif path.endswith(".json"):
             rows = self.spark.read.json(path, schema=table.ddl, mode="FAILFAST")
         else:
-            rows = read_csv(self.spark, path, table, self.line_breaks)
+            rows = read_csv(self.spark, path, table, self.line_breaks, self.mixed_headers and not table.written_as)
         return _without_markers(rows, table) if table.null_markers else rows
 
     def _read_parquet(self, table: Table, path: str, check_every_file: bool) -> DataFrame:

@@ -8,6 +8,7 @@ from stopclock.functions.clock import instant, local_date
 from stopclock.functions.lateness import is_early, is_late, is_on_time
 from stopclock.functions.sql import named, nulls_last
 from stopclock.ml.predictor import Predictor
+from stopclock.operators.joins import with_key_hash
 from stopclock.operators.ranking import best_per_key
 from stopclock.plans import delays, features, feeds
 from stopclock.plans.timetable import VISIT_KEY, Timetable
@@ -46,14 +47,18 @@ def report_delays(positions: DataFrame, timetable: Timetable, destination: Desti
 
 def worst_delays(positions: DataFrame, timetable: Timetable, destination: Destination) -> LiveTable:
     """Keep the worst service-day delay seen so far of each day, trip and stop sequence."""
-    visits = _static_visits(timetable)
+    visits = with_key_hash(_static_visits(timetable), VISIT_KEY)
+    shown = (
+        *delays.SERVICE_DAY_KEY,
+        *("route_id", "stop_id", "vehicle_id", "vehicle_timestamp", "delay_seconds", "delay_minutes", "is_delayed"),
+    )
     table = destination.merge(
         positions,
-        reduce=lambda batch: delays.service_day_delays(batch, visits),
+        reduce=lambda batch: delays.worst_service_day_delays(batch, visits).select(*shown, "snapshot_id"),
         combine=lambda rows: delays.keep_worst(rows, delays.SERVICE_DAY_KEY, "delay_seconds"),
         partition="service_date",
     )
-    return table.shown_as(lambda rows: rows.drop("route_short_name", "scheduled_timestamp", "snapshot_id"))
+    return table.shown_as(lambda rows: rows.select(*shown))
 
 
 def distinct_reports(positions: DataFrame, destination: Destination) -> LiveTable:
@@ -133,5 +138,5 @@ def delay_risk(positions: DataFrame, timetable: Timetable, model_path: str, dest
 
 def _static_visits(timetable: Timetable) -> DataFrame:
     """The visits that reports can match, worked out once rather than anew for every batch."""
-    columns = (*VISIT_KEY, "stop_id", "arrival_sec", "route_id", "route_short_name")
+    columns = (*VISIT_KEY, "stop_id", "arrival_sec", "route_id")
     return materialize(delays.scheduled_visits(timetable).select(*columns))
