@@ -31,7 +31,9 @@ _NOT_A_DIGIT = re.compile(rb"[\r\n=]+")
 _READABLE = re.compile(r"[^\x00-\x08\x0e-\x1f\ufffd]{16}")
 
 # What each compressed format begins with.
-_COMPRESSED = re.compile(rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ)")
+_COMPRESSED = re.compile(
+    rb"(?P<gzip>\x1f\x8b\x08)|(?P<zlib>\x78[\x01\x5e\x9c\xda])|(?P<bzip2>BZh[1-9])|(?P<xz>\xfd7zXZ)"
+)
 
 
 class Layer(NamedTuple):
@@ -91,7 +93,9 @@ def _inner_layers(layer: Layer, most_bytes: int) -> Iterator[Layer]:
     return (inner for decoder in decoders for inner in decoder if inner.data)
 
 
-def _unescaped_lines(layer: Layer, name: str, escapes: re.Pattern, plain: Callable[[re.Match], bytes]) -> Iterator[Layer]:
+def _unescaped_lines(
+    layer: Layer, name: str, escapes: re.Pattern, plain: Callable[[re.Match], bytes]
+) -> Iterator[Layer]:
     data, end = layer.data, 0
     while escape := escapes.search(data, end):
         start = data.rfind(b"\n", 0, escape.start()) + 1

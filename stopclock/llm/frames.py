@@ -41,7 +41,7 @@ def look_up(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, name:
 
 
 def settle(rows: DataFrame) -> DataFrame:
-    """Write the rows to shared storage, and free the shuffle files behind them at once instead of at some later time."""
+    """Write the rows to shared storage, and free the shuffle files behind them at once, not at a later clean-up."""
     settings = rows.sparkSession.conf
     before = settings.get(_SHUFFLE_CLEANUP)
     settings.set(_SHUFFLE_CLEANUP, "true")

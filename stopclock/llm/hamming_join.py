@@ -24,7 +24,7 @@ _PAIRS_AT_ONCE = 2**16
 
 
 class Tries(NamedTuple):
-    """Path-compressed binary tries. Node i < n is the leaf of fingerprint i; node n + i parts leaf i from leaf i + 1."""
+    """Path-compressed binary tries. Node i < n is the leaf of fingerprint i; node n + i parts leaves i and i + 1."""
 
     bits: np.ndarray
     """Any fingerprint below the node."""

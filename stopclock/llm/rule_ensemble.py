@@ -113,7 +113,8 @@ def _candidate_rules(sample: DataFrame, features: Sequence[str], trees: int, dep
 
 def _as_sql(rule: Rule) -> str:
     bounds = [(name, sign, bound) for name, low, high in rule for sign, bound in ((">", low), ("<=", high))]
-    return " AND ".join(f"{quoted(name)} {sign} {literal(bound)}" for name, sign, bound in bounds if math.isfinite(bound))
+    tests = [f"{quoted(name)} {sign} {literal(bound)}" for name, sign, bound in bounds if math.isfinite(bound)]
+    return " AND ".join(tests)
 
 
 def _total(terms: Sequence[Column]) -> Column:

@@ -55,7 +55,7 @@ def with_secrets(docs: DataFrame, spare_bytes: int = SPARE_BYTES) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, marker: str = MARKER, spare_bytes: int = SPARE_BYTES) -> DataFrame:
-    """Replace what `with_secrets` finds by `marker`, once for spans that touch. Other texts, null too, stay as they are."""
+    """Replace what `with_secrets` finds by `marker`, once for spans that touch. Clean and null texts are unchanged."""
 
     def redacted(text: bytes) -> bytes | None:
         spans = merged((start, end) for start, _, end in _scan(text, spare_bytes))

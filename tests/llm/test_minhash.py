@@ -18,13 +18,14 @@ def jaccard(*texts):
 
 @pytest.mark.parametrize(("bits", "words"), [(4, 12), (4, 2000), (1, 30), (1, 2000), (16, 200)])
 def test_likeness_is_an_unbiased_estimate_for_sparse_and_full_bins(spark, bits, words):
-    pairs = [(prose(seed, words), f"{prose(seed, words * 3 // 4)} {prose(seed + 1000, words // 4)}") for seed in range(150)]
+    pairs = [(prose(n, words), f"{prose(n, words * 3 // 4)} {prose(n + 1000, words // 4)}") for n in range(150)]
     errors = np.subtract(likenesses(spark, OnePermutationMinHash(bits=bits), pairs), [jaccard(*pair) for pair in pairs])
     assert abs(errors.mean()) < 0.015 and errors.std() < (0.07 if bits == 1 else 0.045)
 
 
 def test_unrelated_texts_are_unlike_even_with_a_single_shingle(spark):
-    pairs = [(f"word{number}", f"other{number}") for number in range(200)] + [("", "text"), (prose(1, 900), prose(2, 900))]
+    pairs = [(f"word{number}", f"other{number}") for number in range(200)]
+    pairs += [("", "text"), (prose(1, 900), prose(2, 900))]
     assert all(0 <= likeness < 0.1 for likeness in likenesses(spark, OnePermutationMinHash(), pairs))
 
 

@@ -84,7 +84,8 @@ def test_groups_and_survivors_equal_brute_force_on_odd_documents(spark):
     assert Counter(found) == Counter((row[0], own, first[roots[own]]) for row, own in zip(rows, prints))
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert Counter((roots[plain_simhash(row["text"])], row["doc_id"]) for row in records(kept)) == Counter(first.items())
+    survivors = [(roots[plain_simhash(row["text"])], row["doc_id"]) for row in records(kept)]
+    assert Counter(survivors) == Counter(first.items())
 
 
 def test_empty_table(spark):

@@ -50,7 +50,8 @@ def test_many_small_shards_give_the_brute_force_result(spark, broadcast_words):
 def test_odd_documents(spark):
     shared, long_text = prose(1, 60), prose(2, 60_000)
     rows = [(1, None), (2, ""), (None, shared), (None, prose(3, 30)), (3, prose(3, 30)), (4, "echo " * 3000)]
-    rows += [(5, "echo " * 3000), (-(2**63), long_text), (2**63 - 1, f"{long_text[:150_000]} new {long_text[150_000:]}")]
+    rows += [(5, "echo " * 3000), (-(2**63), long_text)]
+    rows += [(2**63 - 1, f"{long_text[:150_000]} new {long_text[150_000:]}")]
     rows += [(6, prose(4, 40)), (6, prose(4, 40)), (7, prose(4, 40)), (7, prose(4, 40)), (7, prose(5, 40))]
     rows += [(100 + number, f"{prose(100 + number, 20)} {shared}") for number in range(120)]
     assert_equals_brute_force(spark, rows, 13)
