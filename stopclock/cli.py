@@ -8,7 +8,8 @@ from collections.abc import Sequence
 
 from stopclock.commands import COMMANDS, LIVE_TABLES, STAGES
 from stopclock.errors import StopclockError
-from stopclock.ml.lateness import CLASSIFIERS, REGRESSORS
+from stopclock.ml.lateness import classifiers, regressors
+from stopclock.ml.learners import MAX_FOREST_DEPTH
 from stopclock.queries.catalogue import QUERIES
 from stopclock.session import build_session
 from stopclock.sources.folder import DataFolder
@@ -21,8 +22,18 @@ OPTIONS = {
     "stage": ("stage", {"choices": STAGES}),
     "strict": ("--strict", {"action": "store_true", "help": "make timetable_clean fail on an unreadable time"}),
     "load_id": ("--load-id", {"required": True, "help": "a name for this load; use it again to repeat the load"}),
-    "classifier": ("--classifier", {"choices": CLASSIFIERS, "help": "fit and save this one without comparing"}),
-    "regressor": ("--regressor", {"choices": REGRESSORS, "help": "fit and save this one without comparing"}),
+    "classifier": ("--classifier", {"choices": classifiers(), "help": "fit and save this one without comparing"}),
+    "regressor": ("--regressor", {"choices": regressors(), "help": "fit and save this one without comparing"}),
+    "forest_depth": (
+        "--forest-depth",
+        {
+            "type": int,
+            "choices": range(1, MAX_FOREST_DEPTH + 1),
+            "metavar": "LEVELS",
+            "help": "how deep the forest's trees may grow (default: %(default)s)",
+        },
+    ),
+    "corrected": ("--corrected", {"action": "store_true", "help": "use the classifier that train-corrected saved"}),
     "live_table": ("live_table", {"choices": LIVE_TABLES}),
     "landing": ("--landing", {"required": True, "help": "the folder in which new files appear"}),
     "every": ("--every", {"help": "keep running and look for files this often, such as '30 seconds'"}),
@@ -38,14 +49,15 @@ def build_parser() -> argparse.ArgumentParser:
     for name, command in COMMANDS.items():
         description = inspect.getdoc(command)
         subparser = subcommands.add_parser(name, help=description.splitlines()[0], description=description)
-        for parameter in inspect.signature(command).parameters:
-            flag, settings = OPTIONS[parameter]
-            subparser.add_argument(flag, **settings)
+        for parameter in inspect.signature(command).parameters.values():
+            flag, settings = OPTIONS[parameter.name]
+            default = {} if parameter.default is parameter.empty else {"default": parameter.default}
+            subparser.add_argument(flag, **settings, **default)
         subparser.add_argument("--show", type=int, default=20, metavar="ROWS", help="how many result rows to print")
         subparser.add_argument(
             "--single-line-csv",
             action="store_true",
-            help="promise that no raw CSV field holds a line break, so that many tasks can share one large file",
+            help="promise that no raw CSV field holds a line break, so that large files aren't searched for one",
         )
     return parser
 
@@ -58,7 +70,8 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("stopclock").setLevel(logging.INFO)
 
     spark = build_session()
-    options["output"] = DataFolder(spark, options["output"])
+    if "output" in options:
+        options["output"] = DataFolder(spark, options["output"])
     if "raw" in options:
         options["raw"] = DataFolder(spark, options["raw"], line_breaks=not single_line)
     try:

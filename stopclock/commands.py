@@ -5,8 +5,21 @@ A command's parameters are its options: `raw` and `output` are folders, and `cli
 
 from pyspark.sql import DataFrame
 
-from stopclock.jobs import bottlenecks, ingest, modelling, overviews, preparation, rebuild, refresh, scoring
+from stopclock.jobs import (
+    bottlenecks,
+    current,
+    ingest,
+    modelling,
+    overviews,
+    preparation,
+    rebuild,
+    refresh,
+    scoring,
+    stages,
+    studies,
+)
 from stopclock.ml import lateness
+from stopclock.ml.learners import FOREST_DEPTH, REGRESSION_FOREST_DEPTH
 from stopclock.plans import features, punctuality
 from stopclock.plans.timetable import Timetable
 from stopclock.queries.catalogue import QUERIES
@@ -31,42 +44,60 @@ def run_stage(stage: str, raw: DataFolder, output: DataFolder, strict: bool) ->
 
 def ingest_weather(raw: DataFolder, output: DataFolder) -> DataFrame:
     """Turn the weather service's answers into one row per day of the modelling dataset's period."""
-    return ingest.ingest_weather(raw.read(schemas.WEATHER_RESPONSES), output.read(schemas.MODELING_DATASET), output)
+    return ingest.ingest_weather(raw.read(schemas.WEATHER_RESPONSES), current.modeling_dataset(output), output)
 
 
 def refresh_labels(raw: DataFolder, output: DataFolder, load_id: str) -> DataFrame:
-    """Merge the raw folder's position snapshots, as one load, into the live delays and labels."""
+    """Merge the raw folder's position snapshots, as one load, into the rebuilt delays and labels."""
     return refresh.refresh(raw.read(schemas.VEHICLE_POSITIONS), load_id, output)
 
 
 def balance_features(output: DataFolder) -> DataFrame:
     """Build the numeric feature table with weather from the labelled timetable, and oversample it."""
-    labelled = output.read(schemas.LABELLED_TIMETABLE)
+    labelled = current.labelled_timetable(output)
     training = features.training_rows(labelled, Timetable.from_rows(labelled))
     return preparation.balance_features(features.weather_model_rows(training), output)
 
 
-def train_classifier(output: DataFolder, classifier: str | None) -> DataFrame | None:
+def train_classifier(output: DataFolder, classifier: str | None, forest_depth: int = FOREST_DEPTH) -> DataFrame | None:
     """Compare the lateness classifiers on the modelling dataset and save the best."""
-    dataset = output.read(schemas.MODELING_DATASET)
+    dataset = current.modeling_dataset(output)
     if classifier is None:
-        return modelling.train_classifier(dataset, output)
-    modelling.save_classifier(lateness.keyed(dataset), output, classifier)
+        return modelling.train_classifier(dataset, output, forest_depth)
+    modelling.save_classifier(lateness.keyed(dataset), output, classifier, forest_depth)
     return None
 
 
-def train_regressor(output: DataFolder, regressor: str | None) -> DataFrame | None:
+def train_regressor(
+    output: DataFolder, regressor: str | None, forest_depth: int = REGRESSION_FOREST_DEPTH
+) -> DataFrame | None:
     """Compare the delay regressors on the modelling dataset and save the best."""
-    dataset = output.read(schemas.MODELING_DATASET)
+    dataset = current.modeling_dataset(output)
     if regressor is None:
-        return modelling.train_regressor(dataset, output)
-    modelling.save_regressor(lateness.keyed(dataset), output, regressor)
+        return modelling.train_regressor(dataset, output, forest_depth)
+    modelling.save_regressor(lateness.keyed(dataset), output, regressor, forest_depth)
     return None
 
 
+def train_corrected(raw: DataFolder, output: DataFolder) -> DataFrame:
+    """Save a classifier of the service-day labels, and compare it with one that learns from the clock labels."""
+    return studies.train_on_corrected_labels(current.modeling_dataset(output), _service_day_rows(raw, output), output)
+
+
+def train_routes(raw: DataFolder, output: DataFolder) -> DataFrame:
+    """Save one classifier per route, and show on the latest days where it beats the network's."""
+    return studies.train_route_models(_service_day_rows(raw, output), output)
+
+
+def compare_headways(output: DataFolder) -> DataFrame:
+    """Flag unusually long and short scheduled gaps in the modelling dataset, and test whether they help the model."""
+    timetable = Timetable.from_rows(output.read(schemas.CLEAN_TIMETABLE))
+    return studies.measure_headway_gain(current.modeling_dataset(output), timetable, output)
+
+
 def cluster_stops(raw: DataFolder, output: DataFolder) -> DataFrame:
     """Sort the modelling dataset's stops into severity classes and list the worst bottlenecks."""
-    stop_features = punctuality.by_stop(output.read(schemas.MODELING_DATASET))
+    stop_features = punctuality.by_stop(current.modeling_dataset(output))
     return bottlenecks.cluster_stops(stop_features, raw.read(schemas.STOPS), output)
 
 
@@ -76,16 +107,16 @@ def score_features(output: DataFolder) -> DataFrame:
     return output.write_parquet("scored_features", scoring.score_table(rows, output.path(modelling.BALANCED_MODEL)))
 
 
-def score_requests(raw: DataFolder, output: DataFolder) -> DataFrame:
+def score_requests(raw: DataFolder, output: DataFolder, corrected: bool) -> DataFrame:
     """Answer the what-if requests with the saved classifier and regressor."""
-    defaults = output.publish("route_defaults", features.route_defaults(output.read(schemas.MODELING_DATASET)))
-    models = output.path(modelling.CLASSIFIER_MODEL), output.path(modelling.REGRESSOR_MODEL)
+    defaults = output.publish("route_defaults", features.route_defaults(current.modeling_dataset(output)))
+    models = _classifier_path(output, corrected), output.path(modelling.REGRESSOR_MODEL)
     answers = scoring.score_requests(raw.read(schemas.SCORING_REQUESTS), defaults, *models)
     return output.write_parquet("scored_requests", answers)
 
 
 def keep_live_table(
-    live_table: str, landing: str, output: DataFolder, every: str | None, batch_files: int
+    live_table: str, landing: str, output: DataFolder, every: str | None, batch_files: int, corrected: bool
 ) -> DataFrame:
     """Keep a live table under streams/ current from the files that land in a folder."""
     destination = runner.Destination(output.path(f"streams/{live_table}"), every)
@@ -97,7 +128,7 @@ def keep_live_table(
         return live.distinct_reports(positions, destination).finish()
     timetable = Timetable.from_rows(output.read(schemas.CLEAN_TIMETABLE))
     if live_table == "delay_risk":
-        return live.delay_risk(positions, timetable, output.path(modelling.CLASSIFIER_MODEL), destination).finish()
+        return live.delay_risk(positions, timetable, _classifier_path(output, corrected), destination).finish()
     return _TIMETABLE_STREAMS[live_table](positions, timetable, destination).finish()
 
 
@@ -106,7 +137,18 @@ def run_query(query: str, raw: DataFolder, output: DataFolder) -> DataFrame:
     return output.subfolder("queries").write_parquet(query, QUERIES[query](raw.spark, raw.root))
 
 
+def _service_day_rows(raw: DataFolder, output: DataFolder) -> DataFrame:
+    positions = stages.positions_folder(raw, output).read(schemas.VEHICLE_POSITIONS)
+    return features.service_day_rows(positions, Timetable.from_rows(output.read(schemas.CLEAN_TIMETABLE)))
+
+
+def _classifier_path(output: DataFolder, corrected: bool) -> str:
+    return output.path(studies.CORRECTED_MODEL if corrected else modelling.CLASSIFIER_MODEL)
+
+
 COMMANDS = {
+    "check-feed": ingest.check_timetable_feed,
+    "import-snapshots": ingest.import_snapshot_files,
     "ingest-vehicles": ingest.ingest_vehicle_positions,
     "ingest-trip-updates": ingest.ingest_trip_updates,
     "ingest-weather": ingest_weather,
@@ -118,6 +160,9 @@ COMMANDS = {
     "balance": balance_features,
     "train-classifier": train_classifier,
     "train-regressor": train_regressor,
+    "train-corrected": train_corrected,
+    "train-routes": train_routes,
+    "compare-headways": compare_headways,
     "compare-balanced": modelling.compare_balanced_models,
     "compare-strict": modelling.compare_strict_models,
     "cluster-stops": cluster_stops,

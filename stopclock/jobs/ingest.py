@@ -1,15 +1,20 @@
 """Landing what pollers have fetched: feed messages become snapshot archives, weather answers a table of days."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.errors import ValidationError
-from stopclock.functions.sql import named
-from stopclock.plans import feeds, weather
+from stopclock.functions.numbers import nan_to_null
+from stopclock.functions.sql import derive, named
+from stopclock.functions.text import plain_trip_id
+from stopclock.plans import feed_check, feeds, weather
 from stopclock.session import run_together
 from stopclock.sources import schemas
 from stopclock.sources.archive import SnapshotArchive
-from stopclock.sources.folder import DataFolder
+from stopclock.sources.csv_files import read_numbered_files
+from stopclock.sources.folder import DataFolder, without_markers
 from stopclock.sources.schemas import Table
 from stopclock.sources.scratch import materialize
 
@@ -37,6 +42,29 @@ def ingest_vehicle_positions(raw: DataFolder, output: DataFolder) -> DataFrame:
     )
 
 
+def import_snapshot_files(raw: DataFolder, output: DataFolder) -> DataFrame:
+    """Turn a poller's files vehicle_positions_<number>.csv into one typed table; each file is one snapshot."""
+    table = schemas.VEHICLE_POSITIONS
+    rows = without_markers(read_numbered_files(raw.spark, raw.root, table), table)
+    typed = derive(
+        rows,
+        trip_id=plain_trip_id("trip_id"),
+        usable="trip_id IS NOT NULL AND current_stop_sequence IS NOT NULL",
+        **{name: nan_to_null(name) for name, sql_type in table.columns.items() if sql_type == "double"},
+    )
+    stored = output.write_parquet(table.name, typed)
+    per_file = stored.groupBy("snapshot_id").agg(*named(rows="count(*)", unusable_rows="count_if(NOT usable)"))
+    output.reports.write_csv("imported_snapshots", per_file)
+    return stored
+
+
+def check_timetable_feed(raw: DataFolder) -> DataFrame:
+    """Count each timetable column's missing, unreadable and dangling values. Absent optional columns stop nothing."""
+    as_text = [replace(table, columns=dict.fromkeys(table.columns, "string")) for table in schemas.TIMETABLE_FILES]
+    tables = {table.name: rows for table, rows in zip(as_text, raw.read_all(as_text))}
+    return feed_check.findings(tables, {table.name: raw.present_columns(table) for table in as_text})
+
+
 def ingest_weather(responses: DataFrame, observed: DataFrame, output: DataFolder) -> DataFrame:
     """Write the weather of each day between the first and last `observation_date_local` of the observed rows."""
     day = "observation_date_local"

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from stopclock.functions.clock import WEEKDAYS
+from stopclock.jobs import current
 from stopclock.plans import punctuality, schedule
 from stopclock.plans.labels import IS_OBSERVED, LABEL
 from stopclock.plans.timetable import Timetable
@@ -37,7 +38,7 @@ def report_schedule(raw: DataFolder, output: DataFolder) -> DataFrame:
 
 def report_delays(output: DataFolder) -> DataFrame:
     """Write the charts' tables about the labelled CSV export under `delay_report/`, and return its headlines."""
-    export = output.read(schemas.LABELLED_TIMETABLE, suffixes=("csv",))
+    export = current.labelled_timetable(output, suffixes=("csv",))
     used = ("trip_id", "route_short_name", "arrival_sec", *WEEKDAYS, "prcp", "tmax", "occupancy_label")
     labelled = materialize(export.selectExpr(*used, "delay_minutes", LABEL))
     observed = labelled.where(IS_OBSERVED)

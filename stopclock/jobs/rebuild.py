@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +12,7 @@ from stopclock.operators.joins import stack
 from stopclock.sources import files, schemas
 from stopclock.sources.folder import DataFolder
 from stopclock.sources.schemas import Table
+from stopclock.sources.scratch import short_lived
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,8 @@ class Stage:
 
     def run(self, raw: DataFolder, output: DataFolder, **options) -> DataFrame:
         """Run the stage, and only then record what its files looked like."""
-        rows = self.build(raw, output, **options)
+        with short_lived(raw.spark):
+            rows = self.build(raw, output, **options)
         files.write_json(raw.spark, self._record_path(output), self._file_states(raw, output))
         return rows
 
@@ -65,7 +67,7 @@ STAGES = (
         stages.measure_delays,
         schemas.STOP_DELAYS,
         raw_tables=(schemas.VEHICLE_POSITIONS,),
-        earlier_tables=(schemas.CLEAN_TIMETABLE,),
+        earlier_tables=(schemas.CLEAN_TIMETABLE, schemas.VEHICLE_POSITIONS),
     ),
     Stage(
         "labelled_timetable",
@@ -87,8 +89,8 @@ def rebuild(raw: DataFolder, output: DataFolder) -> DataFrame:
 
     Every raw table's first header is checked before anything is written, and a failing stage stops the later ones.
     """
-    needed = {table.name: table for stage in STAGES for table in stage.raw_tables}
-    replace(raw, mixed_headers=False).read_all(needed.values())
+    raw.read_all([*schemas.TIMETABLE_FILES, schemas.WEATHER_DAILY])
+    stages.positions_folder(raw, output).read(schemas.VEHICLE_POSITIONS)
     for stage in STAGES:
         if stage.is_finished(raw, output):
             log.info("Stage %s is up to date.", stage.name)

@@ -1,85 +1,63 @@
-"""Keeping delays and labels current as loads of position reports come in, without rereading earlier loads."""
+"""Going on from a rebuild as loads of position reports come in, without rereading or rewriting what is stored."""
 
 import re
 
 from pyspark.sql import DataFrame
 
-from stopclock.errors import ValidationError
+from stopclock.errors import MissingInputError, ValidationError
 from stopclock.functions.sql import derive, named
+from stopclock.jobs import current
+from stopclock.operators.joins import attach
 from stopclock.plans import delays, labels
 from stopclock.plans.timetable import VISIT_KEY, Timetable
 from stopclock.sources import files, schemas
 from stopclock.sources.folder import DataFolder
-from stopclock.sources.partitions import MergedTable, in_partitions_of, replace_partitions
-from stopclock.sources.scratch import materialize
+from stopclock.sources.scratch import materialize, short_lived
 
-# Both stored tables are divided by service, because a load touches only the services that ran while it was polled.
-PARTITION = "service_group"
-_SERVICE_GROUP = "int(pmod(xxhash64(service_id), 16))"
 
+def refresh(positions: DataFrame, load_id: str, output: DataFolder) -> DataFrame:
+    """Merge one load into the delays and labels of a rebuilt output folder, and show what it changed.
 
-def refresh(positions: DataFrame, load_id: str, tables: DataFolder) -> DataFrame:
-    """Merge one load into the delays and the labelled table under `live/`, and show what it changed.
-
-    `tables` holds the timetable with weather. The result has a row for every stored delay, with its value before this
-    load and whether it was 'inserted', 'updated' or left 'unchanged'. Running a load again, whether or not it had
-    finished, ends with the same tables.
+    Only the reports that beat a stored one are written. The result has a row for every stored delay, with its value
+    before this load and whether it was 'inserted', 'updated' or left 'unchanged'. Running a load again, whether or not
+    it had finished, ends with the same tables.
     """
     if not re.fullmatch(r"[A-Za-z0-9][\w.-]*", load_id):
         raise ValidationError(f"The load id {load_id!r} names a folder; use letters, digits, '.', '_' and '-' only.")
-    live = tables.subfolder("live")
-    timetable = derive(tables.read(schemas.WEATHER_TIMETABLE), **{PARTITION: _SERVICE_GROUP})
-    load = materialize(_worst_of_load(positions, Timetable.from_rows(timetable)))
-    stored = MergedTable(live.spark, live.path("stop_delays"), load.schema, PARTITION)
-    is_touched = in_partitions_of(load, PARTITION)
-
-    # After a run that didn't get to the end, or with a new timetable, any label may be stale, so all are written anew.
-    current = {"state": "current", "timetable": tables.fingerprints(schemas.WEATHER_TIMETABLE)}
-    labels_were_current = files.read_json(live.spark, live.path("labels.json")) == current
-    files.write_json(live.spark, live.path("labels.json"), {"state": "updating"})
-    stored.finish_last_load()
-    changes = _record_changes(load, stored.read().where(is_touched), live.subfolder("changes"), load_id)
-    stored.merge(load, load_id, _keep_worst)
-    merged = stored.read()
-    is_stale = is_touched if labels_were_current else "true"
-    _relabel(timetable.where(is_stale), merged.where(is_stale), live)
-    files.write_json(live.spark, live.path("labels.json"), current)
-
+    spark, refreshed = output.spark, current.refreshed_delays(output)
+    if refreshed is None:
+        raise MissingInputError(f"{output.root} holds no delays to refresh; run the rebuild first.")
+
+    load = f"{refreshed.root}/loads/{load_id}"
+    if not files.exists(spark, f"{load}/compared"):
+        with short_lived(spark):
+            _winners(materialize(positions), output).write.parquet(f"{load}/winners", mode="overwrite")
+        files.create_marker(spark, f"{load}/compared")
+    winners = spark.read.parquet(f"{load}/winners")
+    if not files.exists(spark, f"{load}/merged"):
+        # After a stop between these two steps the same reports are merged once more, which changes nothing.
+        refreshed.merge(winners.drop("previous_delay_minutes", "change_kind"), refreshed.load_count())
+        files.create_marker(spark, f"{load}/merged")
+
+    changes = winners.select(*VISIT_KEY, "previous_delay_minutes", "change_kind")
     history = named(
         previous_delay_minutes="if(change_kind IS NULL, delay_minutes, previous_delay_minutes)",
         change_kind="coalesce(change_kind, 'unchanged')",
     )
-    return merged.join(changes, list(VISIT_KEY), "left").select(*VISIT_KEY, "delay_minutes", labels.LABEL, *history)
-
-
-def _worst_of_load(positions: DataFrame, timetable: Timetable) -> DataFrame:
-    worst = delays.worst_clock_delays(positions, timetable)
-    described = timetable.join_trips(worst, "route_id", "route_short_name", "service_id")
-    return derive(described, **{PARTITION: _SERVICE_GROUP})
-
-
-def _keep_worst(rows: DataFrame) -> DataFrame:
-    return delays.keep_worst(rows, VISIT_KEY, "actual_delay_seconds")
-
-
-def _record_changes(load: DataFrame, before: DataFrame, folder: DataFolder, load_id: str) -> DataFrame:
-    """The delays that a load inserts or updates. They are written once, while the earlier values are still stored."""
-    path = folder.path(f"{load_id}.parquet")
-    if files.exists(folder.spark, f"{path}/_SUCCESS"):
-        return folder.spark.read.parquet(path)
-    previous = before.select(*VISIT_KEY, *named(previous_delay_minutes="delay_minutes", was_stored="true"))
-    changes = (
-        _keep_worst(before.unionByName(load))
-        .join(previous, list(VISIT_KEY), "left")
-        .where("was_stored IS NULL OR NOT delay_minutes <=> previous_delay_minutes")
-        .select(*VISIT_KEY, "previous_delay_minutes", *named(change_kind="if(was_stored, 'updated', 'inserted')"))
-    )
-    return folder.write_parquet(load_id, changes)
-
-
-def _relabel(timetable: DataFrame, merged: DataFrame, live: DataFolder) -> None:
-    """Write the labelled partitions that `timetable` covers, and mark the table as one that other jobs may read."""
-    path = live.path(f"{schemas.LABELLED_TIMETABLE.name}.parquet")
-    labelled = labels.with_labels(timetable, merged).selectExpr(*schemas.LABELLED_TIMETABLE.columns, PARTITION)
-    replace_partitions(labelled, path, PARTITION)
-    files.write_json(live.spark, f"{path}/_SUCCESS", {})
+    stored = attach(current.stop_delays(output), changes, VISIT_KEY)
+    return stored.select(*VISIT_KEY, "delay_minutes", labels.LABEL, *history)
+
+
+def _winners(positions: DataFrame, output: DataFolder) -> DataFrame:
+    """The load's reports that are now the worst of their visit, with the delay that each replaces."""
+    timetable = Timetable.from_rows(delays.of_reported_trips(output.read(schemas.WEATHER_TIMETABLE), positions))
+    load = materialize(delays.stop_delays(positions, timetable))
+    rivals = materialize(attach(current.stop_delays(output), load.select(*VISIT_KEY), VISIT_KEY, "left_semi"))
+    worst = delays.worst_of_each_visit(derive(load, is_new="true").unionByName(derive(rivals, is_new="false")))
+    previous = rivals.select(*VISIT_KEY, *named(previous_delay_minutes="delay_minutes", was_stored="true"))
+    change_kind = """CASE
+        WHEN was_stored IS NULL THEN 'inserted'
+        WHEN delay_minutes <=> previous_delay_minutes THEN 'unchanged'
+        ELSE 'updated' END"""
+    compared = attach(worst.where("is_new"), previous, VISIT_KEY)
+    return compared.select(*load.columns, "previous_delay_minutes", *named(change_kind=change_kind))

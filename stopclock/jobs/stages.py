@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from stopclock.errors import ValidationError
 from stopclock.functions.clock import DAY_SECONDS
 from stopclock.functions.sql import derive, named
+from stopclock.jobs import current
 from stopclock.operators import profiling
 from stopclock.operators.joins import require_unique
 from stopclock.operators.ranking import best_per_key
@@ -26,7 +27,7 @@ log = logging.getLogger(__name__)
 
 def load_timetable(raw: DataFolder, output: DataFolder) -> DataFrame:
     """Read the timetable's files, keep the regular bus routes, and write one flat row of text per call."""
-    opened = raw.read_all(schemas.TIMETABLE_FILES)
+    opened = raw.parse_all(schemas.TIMETABLE_FILES)
     tables = {table.name: rows for table, rows in zip(schemas.TIMETABLE_FILES, opened)}
     routes, trips, is_bus = tables["routes"], tables["trips"], timetable.is_bus_route()
     selection = routes.agg(*named(total="count(*)", excluded=f"count_if(NOT {is_bus})", kept=f"count_if({is_bus})"))
@@ -39,7 +40,7 @@ def load_timetable(raw: DataFolder, output: DataFolder) -> DataFrame:
             *(rows.count for rows in opened),
         ],
     )
-    calls = timetable.flatten(routes, trips, tables["stop_times"], has_few_trips=raw.is_small(schemas.TRIPS))
+    calls = timetable.flatten(routes, trips, tables["stop_times"])
     flat = output.store(schemas.FLAT_TIMETABLE, calls)
     shapes = {name: {"rows": size, "columns": len(tables[name].columns)} for name, size in zip(tables, sizes)}
     output.reports.report("timetable_load", files=shapes, routes=route_counts.asDict())
@@ -49,7 +50,7 @@ def load_timetable(raw: DataFolder, output: DataFolder) -> DataFrame:
 def clean_timetable(raw: DataFolder, output: DataFolder, strict: bool = False) -> DataFrame:
     """Type the flat timetable and add each service's calendar. With `strict`, every time has to be readable."""
     flat = output.read(schemas.FLAT_TIMETABLE)
-    calendar, exceptions = raw.read_all([schemas.CALENDAR, schemas.CALENDAR_DATES])
+    calendar, exceptions = raw.parse_all([schemas.CALENDAR, schemas.CALENDAR_DATES])
     typed = timetable.typed(flat)
     require_unique(calendar, ["service_id"], "calendar")
     if strict and (untimed := typed.where("arrival_sec IS NULL OR departure_sec IS NULL").first()):
@@ -86,7 +87,7 @@ def clean_timetable(raw: DataFolder, output: DataFolder, strict: bool = False) -
 def merge_weather(raw: DataFolder, output: DataFolder) -> DataFrame:
     """Give every row of the clean timetable the weather of the day on which its service period starts."""
     clean = output.read(schemas.CLEAN_TIMETABLE)
-    days = weather.station_days(raw.read(schemas.WEATHER_DAILY))
+    days = weather.station_days(raw.parsed(schemas.WEATHER_DAILY))
     _, summary = run_together(
         raw.spark, [lambda: require_unique(days, ["wx_date"], "The daily weather"), weather.summary(days).first]
     )
@@ -96,9 +97,14 @@ def merge_weather(raw: DataFolder, output: DataFolder) -> DataFrame:
     return merged
 
 
+def positions_folder(raw: DataFolder, output: DataFolder) -> DataFolder:
+    """Where the position snapshots are: in the raw folder, or else where an import or ingest has put them."""
+    return next((folder for folder in (raw, output) if folder.copies(schemas.VEHICLE_POSITIONS)), raw)
+
+
 def measure_delays(raw: DataFolder, output: DataFolder) -> DataFrame:
     """Compare all position snapshots with the clean timetable, and write the worst delay of each trip and stop."""
-    positions = raw.read(schemas.VEHICLE_POSITIONS)
+    positions = positions_folder(raw, output).parsed(schemas.VEHICLE_POSITIONS)
     schedule = Timetable.from_rows(output.read(schemas.CLEAN_TIMETABLE))
     snapshots = materialize(delays.snapshot_tallies(positions, schedule.visits()))
     totals = snapshots.agg(
@@ -113,7 +119,7 @@ def measure_delays(raw: DataFolder, output: DataFolder) -> DataFrame:
     stored, _ = run_together(
         raw.spark,
         [
-            lambda: output.store(schemas.STOP_DELAYS, delays.stop_delays(positions, schedule)),
+            lambda: current.replace_delays(output, delays.stop_delays(positions, schedule)),
             lambda: output.reports.write_csv("snapshot_delays", delays.snapshot_report(snapshots)),
         ],
     )
@@ -123,8 +129,8 @@ def measure_delays(raw: DataFolder, output: DataFolder) -> DataFrame:
 
 def label_timetable(raw: DataFolder, output: DataFolder) -> DataFrame:
     """Join the written delays to the timetable with weather, and write the final table as Parquet and as CSV."""
-    calls, written_delays = output.read_all([schemas.WEATHER_TIMETABLE, schemas.STOP_DELAYS])
-    measured, surplus = _first_of_each_visit(written_delays)
+    calls = output.read(schemas.WEATHER_TIMETABLE)
+    measured, surplus = _first_of_each_visit(output.read(schemas.STOP_DELAYS, suffixes=("csv",)))
     labelled = output.store(schemas.LABELLED_TIMETABLE, labels.with_labels(calls, measured))
     coverage, missing = run_together(
         raw.spark, [labels.coverage(labelled).first, profiling.missing_values(labelled).collect]

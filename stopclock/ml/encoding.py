@@ -15,14 +15,15 @@ from pyspark.sql import functions as F
 from stopclock.errors import ValidationError
 from stopclock.functions.numbers import measured
 from stopclock.functions.sql import derive, literal, named, quoted, record
-from stopclock.operators.grouping import frequent_values
-from stopclock.operators.joins import require_columns
+from stopclock.operators.grouping import frequent_values, value_counts
+from stopclock.operators.joins import attach, require_columns, stack
 from stopclock.operators.ranking import exact_medians
 from stopclock.session import run_together
+from stopclock.sources.scratch import materialize
 
 FEATURES = "features"
 
-# A model keeps a weight for every category, so a feature with more than this many has to be given a slot limit.
+# A model keeps a weight for every category, so features with more than this many have to be given a slot limit.
 MAX_CATEGORIES = 50_000
 
 
@@ -36,7 +37,7 @@ class Number(NamedTuple):
 
 
 class Category(NamedTuple):
-    """How one text feature is encoded: an indicator per value and, if `pooled`, one more for all other values."""
+    """How one text feature is encoded: an indicator per value and, if `pooled`, one more for its rarer known values."""
 
     name: str
     fill: str | None
@@ -50,12 +51,21 @@ class Category(NamedTuple):
 
 
 class FeatureEncoding(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Fitted medians, means, deviations and categories. As a pipeline stage it adds the vector column `features`."""
+    """Fitted medians, means, deviations and categories. As a pipeline stage it adds the vector column `features`.
+
+    There can be any number of pooled values, so they are a table (`column_name`, `value`) that rows are joined to.
+    """
 
     statistics = Param(Params._dummy(), "statistics", "the fitted numbers and categories")
 
-    def __init__(self, numbers: Sequence[Number] = (), categories: Sequence[Category] = ()):
+    def __init__(
+        self,
+        numbers: Sequence[Number] = (),
+        categories: Sequence[Category] = (),
+        pooled_values: DataFrame | None = None,
+    ):
         super().__init__()
+        self.pooled_values = pooled_values
         self._set(statistics={"numbers": list(numbers), "categories": list(categories)})
 
     @property
@@ -85,7 +95,12 @@ class FeatureEncoding(Transformer, DefaultParamsReadable, DefaultParamsWritable)
         """Add `z_X` for each number X and `X_slot` for each category. Unseen values take the slot after the known."""
         require_columns(rows, self.columns, "The table to encode")
         scaled = derive(rows, **{f"z_{number.name}": _standardised(number) for number in self.numbers})
-        return scaled.withColumns({f"{category.name}_slot": _slot(category) for category in self.categories})
+        parts = scaled.withColumns({f"{category.name}_slot": _slot(category) for category in self.categories})
+        for name, _, values, _ in (category for category in self.categories if category.pooled):
+            own = self.pooled_values.where(F.col("column_name") == name)
+            parts = attach(parts, own.select(*named(**{name: "value"}, _pooled_slot=str(len(values)))), [name])
+            parts = parts.withColumn(f"{name}_slot", F.coalesce("_pooled_slot", f"{name}_slot")).drop("_pooled_slot")
+        return parts
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         parts = self.with_parts(dataset)
@@ -108,12 +123,12 @@ def fit_encoding(
 
     Unknown numbers take the exact median, and numbers are standardised by the filled column's mean and population
     deviation. Unknown categories take the most frequent value. With `slots`, a text feature gets at most that many
-    indicators, the last of which stands for all less frequent and unseen values.
+    indicators, the last of which stands for all less frequent values. An unseen value never sets an indicator.
     """
     numbers, categories = run_together(
         rows.sparkSession, [lambda: _fit_numbers(rows, numeric), lambda: _fit_categories(rows, categorical, slots)]
     )
-    return FeatureEncoding(numbers, categories)
+    return FeatureEncoding(numbers, categories, _pooled_values(rows, categories))
 
 
 def fit_scaling(rows: DataFrame, numeric: Sequence[str]) -> FeatureEncoding:
@@ -130,10 +145,23 @@ def _standardised(number: Number) -> str:
 
 
 def _slot(category: Category) -> Column:
-    """A value's place among the known ones. Not being found counts as -1, which wraps to the place after them."""
-    values = F.from_json(F.lit(json.dumps(category.values)), "array<string>")
-    place = F.array_position(values, F.coalesce(quoted(category.name), F.lit(category.fill))) - 1
-    return F.pmod(place, len(category.values) + 1)
+    """A value's place among the known ones. Not being found counts as -1, which wraps to the slot after all others."""
+    place = F.array_position(_values(category), F.coalesce(quoted(category.name), F.lit(category.fill))) - 1
+    return F.pmod(F.coalesce(place, F.lit(-1)), category.width + 1)
+
+
+def _values(category: Category) -> Column:
+    return F.from_json(F.lit(json.dumps(category.values)), "array<string>")
+
+
+def _pooled_values(rows: DataFrame, categories: Sequence[Category]) -> DataFrame | None:
+    rare = [
+        rows.select(*named(column_name=literal(category.name), value=quoted(category.name)))
+        .where(~F.array_contains(_values(category), F.col("value")))
+        for category in categories
+        if category.pooled
+    ]
+    return materialize(stack(rare).distinct()) if rare else None
 
 
 def _measurements(rows: DataFrame, numeric: Sequence[str]) -> DataFrame:
@@ -168,12 +196,16 @@ def _number(name: str, moments: Row, fill: float | None) -> Number:
 def _fit_categories(rows: DataFrame, categorical: Sequence[str], slots: int | None) -> list[Category]:
     if not categorical:
         return []
-    placed = sorted(frequent_values(rows, categorical, slots or MAX_CATEGORIES + 1).collect(), key=lambda row: row.slot)
+    if slots:
+        placed = sorted(frequent_values(rows, categorical, slots).collect(), key=lambda row: row.slot)
+    else:
+        counts = value_counts(rows, categorical).withColumnRenamed("value", "category").take(MAX_CATEGORIES + 1)
+        if len(counts) > MAX_CATEGORIES:
+            raise ValidationError(f"The text features have over {MAX_CATEGORIES} values; give them a limit of slots.")
+        placed = sorted(counts, key=lambda row: (-row.row_count, row.category))
     categories = []
     for name in categorical:
         values = [row.category for row in placed if row.column_name == name]
         pooled = None in values
-        if pooled and not slots:
-            raise ValidationError(f"The feature {name} has over {MAX_CATEGORIES} values; give it a limit of slots.")
         categories.append(Category(name, next(iter(values), None), sorted(values[:-1] if pooled else values), pooled))
     return categories

@@ -1,16 +1,9 @@
-"""The two things that fitted Spark ML models allow only through their JVM objects."""
-
-from collections.abc import Sequence
-from typing import TypeVar
+"""The one thing that fitted Spark ML models allow only through their JVM objects."""
 
 from pyspark import SparkContext
 from pyspark.ml import Transformer
-from pyspark.ml.classification import RandomForestClassificationModel
-from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.ml.util import HasTrainingSummary
 
-Forest = TypeVar("Forest", RandomForestClassificationModel, RandomForestRegressionModel)
-
 
 def without_summary(model: Transformer) -> Transformer:
     """The model without its training summary.
@@ -21,25 +14,3 @@ def without_summary(model: Transformer) -> Transformer:
     if isinstance(model, HasTrainingSummary):
         model._java_obj.setSummary(SparkContext.getOrCreate()._jvm.scala.Option.empty())
     return model
-
-
-def joined_forest(forests: Sequence[Forest]) -> Forest:
-    """One forest with the trees of all, which share their settings and inputs."""
-    context, first = SparkContext.getOrCreate(), forests[0]
-    ml = context._jvm.org.apache.spark.ml
-    if isinstance(first, RandomForestClassificationModel):
-        tree_class, shape = ml.classification.DecisionTreeClassificationModel, (first.numFeatures, first.numClasses)
-        forest_class = ml.classification.RandomForestClassificationModel
-    else:
-        tree_class, shape = ml.regression.DecisionTreeRegressionModel, (first.numFeatures,)
-        forest_class = ml.regression.RandomForestRegressionModel
-
-    parts = [forest._java_obj.trees() for forest in forests]
-    trees, filled = context._gateway.new_array(tree_class, sum(map(len, parts))), 0
-    for part in parts:
-        context._jvm.java.lang.System.arraycopy(part, 0, trees, filled, len(part))
-        filled += len(part)
-    joined = forest_class(first.uid, trees, *shape)
-    model = first._copyValues(type(first)(joined), {first.numTrees: filled})
-    model._transfer_params_to_java()
-    return model

@@ -6,6 +6,7 @@ hinge loss, Newton's method does that in a handful of passes (Keerthi and DeCost
 small matrix over the rows.
 """
 
+import logging
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -22,6 +23,8 @@ from stopclock.ml.encoding import FEATURES
 from stopclock.operators.cells import as_matrix
 from stopclock.operators.sampling import SEED
 
+log = logging.getLogger(__name__)
+
 MAX_PASSES = 40
 
 # Fitting stops once a further step promises less than this share of the objective.
@@ -67,12 +70,12 @@ class KernelMachine(Transformer, DefaultParamsReadable, DefaultParamsWritable):
         return dataset.withColumn("margin", margin(vector_to_array(F.col(FEATURES))))
 
 
-def fit_kernel_machine(rows: DataFrame, kernel: RadialKernel) -> KernelMachine:
+def fit_kernel_machine(rows: DataFrame, kernel: RadialKernel, max_passes: int = MAX_PASSES) -> KernelMachine:
     """Minimise the `weight`ed squared hinge loss of the 0/1 `label` plus half the squared coefficients (C = 1)."""
     arrays = rows.select(vector_to_array(F.col(FEATURES)).alias(FEATURES), "label", "weight")
     best, best_objective = np.zeros(2 * kernel.frequencies + 1), np.inf
     trial = best
-    for _ in range(MAX_PASSES):
+    for _ in range(max_passes):
         objective, gradient, curvature = _expansion(arrays, kernel, trial)
         if objective > best_objective:
             trial = (best + trial) / 2
@@ -81,6 +84,8 @@ def fit_kernel_machine(rows: DataFrame, kernel: RadialKernel) -> KernelMachine:
         best, best_objective, trial = trial, objective, trial - step
         if gradient @ step / 2 <= TOLERANCE * max(objective, 1):
             break
+    else:
+        log.warning("The support vector machine hasn't converged after %d passes; raise max_passes.", max_passes)
     return KernelMachine(kernel, tuple(best.tolist()))
 
 

@@ -10,6 +10,7 @@ from stopclock.functions.sql import derive, literal, named, one_row_each
 from stopclock.functions.text import translated
 from stopclock.ml import learners, metrics, training
 from stopclock.ml.importance import auc_after_shuffling
+from stopclock.ml.learners import FOREST_DEPTH, REGRESSION_FOREST_DEPTH, Learner
 from stopclock.ml.shapley import with_shapley_values
 from stopclock.ml.training import Recipe
 from stopclock.operators import sampling
@@ -28,15 +29,6 @@ LATENESS = Recipe(LABEL, NUMERIC_FEATURES, CATEGORICAL_FEATURES)
 DELAY_MINUTES = Recipe("delay_minutes", NUMERIC_FEATURES, CATEGORICAL_FEATURES, is_class=False)
 LATENESS_WITH_WEATHER = Recipe(LABEL, WEATHER_MODEL_FEATURES, is_complete=True)
 
-CLASSIFIERS = {
-    "logistic_regression": learners.logistic_regression,
-    "random_forest": learners.random_forest(trees=200),
-    "svm_rbf": learners.kernel_svm,
-}
-REGRESSORS = {
-    "linear_regression": learners.linear_regression,
-    "random_forest_regressor": learners.regression_forest(trees=300),
-}
 WEATHER_CLASSIFIERS = {
     "logistic_regression": learners.logistic_regression,
     "random_forest": learners.random_forest(trees=180, depth=8, min_leaf_rows=1),
@@ -51,6 +43,23 @@ WEATHER_HOLDOUT = Holdout(20, LABEL)
 _HOLDOUT_FOLD = 0
 
 
+def classifiers(forest_depth: int = FOREST_DEPTH) -> dict[str, Learner]:
+    """The candidates for predicting whether a bus is late."""
+    return {
+        "logistic_regression": learners.logistic_regression,
+        "random_forest": learners.random_forest(trees=200, depth=forest_depth),
+        "svm_rbf": learners.kernel_svm,
+    }
+
+
+def regressors(forest_depth: int = REGRESSION_FOREST_DEPTH) -> dict[str, Learner]:
+    """The candidates for predicting by how much."""
+    return {
+        "linear_regression": learners.linear_regression,
+        "random_forest_regressor": learners.regression_forest(trees=300, depth=forest_depth),
+    }
+
+
 def keyed(dataset: DataFrame) -> DataFrame:
     """The modelling dataset, materialized and with the row keys that all experiments here expect."""
     return sampling.with_row_keys(dataset, ROW_IDENTITY)
@@ -67,9 +76,9 @@ def split_name(is_test: str) -> str:
     return f"if({is_test}, 'test', 'train')"
 
 
-def compare_classifiers(rows: DataFrame) -> DataFrame:
+def compare_classifiers(rows: DataFrame, forest_depth: int = FOREST_DEPTH) -> DataFrame:
     """Per classifier, its mean metrics over stratified folds and its metrics on a separate hold-out."""
-    predictions = _on_folds_and_holdout(rows, LATENESS, CLASSIFIERS, CLASSIFIER_FOLDS, CLASSIFIER_HOLDOUT)
+    predictions = _on_folds_and_holdout(rows, LATENESS, classifiers(forest_depth), CLASSIFIER_FOLDS, CLASSIFIER_HOLDOUT)
     rates = ("precision", "recall", "f1", "roc_auc")
     figures = named(
         cv_accuracy_mean=metrics.mean_rate(_in_folds("accuracy")),
@@ -83,9 +92,10 @@ def compare_classifiers(rows: DataFrame) -> DataFrame:
     return metrics.with_best(per_fold.groupBy("model").agg(*figures), ["cv_f1_mean", "cv_recall_mean"])
 
 
-def compare_regressors(rows: DataFrame) -> DataFrame:
+def compare_regressors(rows: DataFrame, forest_depth: int = REGRESSION_FOREST_DEPTH) -> DataFrame:
     """Per regressor, its mean errors over random folds, its errors on a separate hold-out, and the delays' range."""
-    predictions = _on_folds_and_holdout(rows, DELAY_MINUTES, REGRESSORS, REGRESSOR_FOLDS, REGRESSOR_HOLDOUT)
+    candidates = regressors(forest_depth)
+    predictions = _on_folds_and_holdout(rows, DELAY_MINUTES, candidates, REGRESSOR_FOLDS, REGRESSOR_HOLDOUT)
     count, lowest, highest = rows.selectExpr("count(*)", "min(delay_minutes)", "max(delay_minutes)").first()
     errors = ("mae", "rmse", "r2")
     figures = named(
@@ -103,7 +113,7 @@ def compare_regressors(rows: DataFrame) -> DataFrame:
 def holdout_scores(rows: DataFrame) -> DataFrame:
     """Each held-out visit's score by each classifier and by boosted trees, for examining errors row by row."""
     split = materialize(sampling.with_splits(rows, is_test=CLASSIFIER_HOLDOUT))
-    candidates = CLASSIFIERS | {"gradient_boosting": learners.gradient_boosting}
+    candidates = classifiers() | {"gradient_boosting": learners.gradient_boosting}
     predictors = training.fit_all(split.where("NOT is_test"), LATENESS, candidates)
     return training.predict_all(predictors, split.where("is_test"), [*VISIT_KEY, LABEL])
 
@@ -111,7 +121,7 @@ def holdout_scores(rows: DataFrame) -> DataFrame:
 def delay_predictions(rows: DataFrame) -> DataFrame:
     """Both regressors' predictions and residuals for every visit, after fitting them to the training split."""
     split = materialize(sampling.with_splits(rows, is_test=REGRESSOR_HOLDOUT))
-    predictors = training.fit_all(split.where("NOT is_test"), DELAY_MINUTES, REGRESSORS)
+    predictors = training.fit_all(split.where("NOT is_test"), DELAY_MINUTES, regressors())
     return training.predict_all(predictors, split, [*VISIT_KEY, "delay_minutes", "is_test"]).select(
         *("model", *VISIT_KEY, "delay_minutes"),
         *named(split=split_name("is_test"), predicted_minutes="score", residual="delay_minutes - score"),
@@ -131,14 +141,14 @@ def logistic_coefficients(rows: DataFrame) -> DataFrame:
 
 def forest_importances(rows: DataFrame) -> DataFrame:
     """How much the random forest relies on each encoded input."""
-    predictor = training.fit(rows, LATENESS, CLASSIFIERS["random_forest"])
+    predictor = training.fit(rows, LATENESS, classifiers()["random_forest"])
     return predictor.input_weights(rows.sparkSession).withColumnRenamed("weight", "importance")
 
 
 def permutation_importances(rows: DataFrame, model: str = "logistic_regression") -> DataFrame:
     """How much of a classifier's held-out ROC-AUC is lost when each feature in turn is shuffled."""
     split = materialize(sampling.with_splits(rows, is_test=CLASSIFIER_HOLDOUT))
-    predictor = training.fit(split.where("NOT is_test"), LATENESS, CLASSIFIERS[model])
+    predictor = training.fit(split.where("NOT is_test"), LATENESS, classifiers()[model])
     losses = auc_after_shuffling(predictor, split.where("is_test"), LABEL)
     return losses.select("feature", *named(model=literal(model)), *losses.columns[1:])
 
@@ -193,12 +203,16 @@ def weather_gain(training_rows: DataFrame, observed_days: DataFrame) -> DataFram
         **{f"{name}_mean": metrics.mean_rate(name) for name in ("roc_auc", "average_precision", "f1")},
     )
     means = metrics.binary_metrics(predictions, LABEL, ["model", "fold"]).groupBy("model").agg(*figures)
-    gain = "roc_auc_mean - max(if(model = 'no_weather', roc_auc_mean, NULL)) OVER ()"
-    return derive(means, auc_gain=gain).withColumnRenamed("model", "feature_set")
+    return with_auc_gain(means, "roc_auc_mean", "no_weather").withColumnRenamed("model", "feature_set")
+
+
+def with_auc_gain(models: DataFrame, auc: str, baseline: str) -> DataFrame:
+    """Add to one row per `model` how far its column `auc` lies above the baseline's."""
+    return derive(models, auc_gain=f"{auc} - max(if(model = {literal(baseline)}, {auc}, NULL)) OVER ()")
 
 
 def _on_folds_and_holdout(
-    rows: DataFrame, recipe: Recipe, candidates: Mapping[str, learners.Learner], folds: Folds, holdout: Holdout
+    rows: DataFrame, recipe: Recipe, candidates: Mapping[str, Learner], folds: Folds, holdout: Holdout
 ) -> DataFrame:
     split = materialize(sampling.with_splits(rows, fold=folds, is_test=holdout))
     parts = training.numbered_folds(folds.count) | {_HOLDOUT_FOLD: "is_test"}

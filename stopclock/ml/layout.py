@@ -2,19 +2,19 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-# A task should be worth starting, and still fit in memory.
-MIN_ROWS_PER_TASK = 15_000
+# A task should be worth starting, and still fit in memory. Tasks grow only once there are enough of them.
+MIN_ROWS_PER_TASK = 6_000
 MAX_ROWS_PER_TASK = 250_000
+ENOUGH_TASKS = 32
 
 
-def task_count(spark: SparkSession, size: int) -> int:
-    """How many tasks should share `size` rows: one per core, as far as the limits on a task's rows allow."""
-    cores = spark.sparkContext.defaultParallelism
-    return max(1, min(cores, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK))
+def task_count(size: int) -> int:
+    """How many tasks share `size` rows. Spark ML draws its samples per task, so the cluster has no say in this."""
+    return max(2, min(ENOUGH_TASKS, math.ceil(size / MIN_ROWS_PER_TASK)), math.ceil(size / MAX_ROWS_PER_TASK))
 
 
 def spread(rows: DataFrame, size: int, key: str) -> DataFrame:
-    """Lay out `size` rows by a unique key, so that a seed decides alike in every run and after a lost executor."""
-    return rows.repartition(max(2, task_count(rows.sparkSession, size)), key).sortWithinPartitions(key)
+    """Lay out `size` rows by a unique key, so that a seed decides alike on any cluster and after a lost executor."""
+    return rows.repartition(task_count(size), key).sortWithinPartitions(key)

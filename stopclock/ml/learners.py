@@ -10,14 +10,14 @@ from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame
 
 from stopclock.ml.encoding import FeatureEncoding
-from stopclock.ml.forests import grow_forest
 from stopclock.ml.kernel import RadialKernel, fit_kernel_machine
 from stopclock.operators.sampling import SEED
 
 # Spark grows a forest with one pass over all rows for each level of its trees, so their depth needs a limit. Regression
 # trees weigh every input at every split, which makes a level dearer and lets fewer levels do.
-FOREST_DEPTH = 8
-REGRESSION_FOREST_DEPTH = 5
+FOREST_DEPTH = 16
+REGRESSION_FOREST_DEPTH = 10
+MAX_FOREST_DEPTH = 30
 MIN_LEAF_ROWS = 2
 _FOREST_OPTIONS = {"cacheNodeIds": True, "seed": SEED}
 
@@ -66,7 +66,7 @@ def random_forest(trees: int, depth: int = FOREST_DEPTH, min_leaf_rows: int = MI
         forest = RandomForestClassifier(
             numTrees=trees, maxDepth=depth, minInstancesPerNode=min_leaf_rows, weightCol="weight", **_FOREST_OPTIONS
         )
-        return [grow_forest(forest, data.rows, data.size)]
+        return [forest.fit(data.rows)]
 
     return learn
 
@@ -92,7 +92,7 @@ def regression_forest(trees: int, depth: int = REGRESSION_FOREST_DEPTH) -> Learn
             featureSubsetStrategy="all",
             **_FOREST_OPTIONS,
         )
-        return [grow_forest(forest, data.rows, data.size)]
+        return [forest.fit(data.rows)]
 
     return learn
 

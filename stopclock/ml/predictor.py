@@ -13,6 +13,7 @@ from stopclock.functions.sql import derive, quoted
 from stopclock.ml.encoding import FEATURES, FeatureEncoding
 from stopclock.ml.kernel import KernelMachine
 from stopclock.sources import files
+from stopclock.sources.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -26,7 +27,10 @@ class Predictor:
         """Load the model, its encoding and its feature list from a folder."""
         if not files.exists(spark, f"{path}/metadata"):
             raise MissingInputError(f"There is no saved model in {path}.")
-        return cls(PipelineModel.load(path))
+        predictor = cls(PipelineModel.load(path))
+        if any(category.pooled for category in predictor.encoding.categories):
+            predictor.encoding.pooled_values = materialize(spark.read.parquet(f"{path}/pooled_values"))
+        return predictor
 
     def save(self, path: str) -> None:
         """Save everything that scoring needs, replacing an earlier model but never anything else."""
@@ -34,6 +38,8 @@ class Predictor:
         if files.exists(spark, path) and not files.exists(spark, f"{path}/metadata"):
             raise ValidationError(f"{path} exists and is no saved model; choose another folder.")
         self.pipeline.write().overwrite().save(path)
+        if self.encoding.pooled_values is not None:
+            self.encoding.pooled_values.write.parquet(f"{path}/pooled_values")
 
     @property
     def encoding(self) -> FeatureEncoding:

@@ -26,7 +26,7 @@ from stopclock.ml.predictor import Predictor
 from stopclock.operators.joins import stack
 from stopclock.operators.sampling import ROW_KEY, class_sizes
 from stopclock.session import run_together
-from stopclock.sources.scratch import checkpointed, materialize
+from stopclock.sources.scratch import checkpointed, materialize, scratch_folder, short_lived
 
 log = logging.getLogger(__name__)
 
@@ -93,17 +93,19 @@ def cross_validate(
     """Every model's predictions for every fold, each made by a model that never saw that fold.
 
     `folds` maps a fold's number to the condition for its rows. The result has `model`, the target, `score`,
-    `predicted` and `fold`. A fit that fails is an error, unless there is `on_failure` to report it to.
+    `predicted` and `fold`. A fit that fails is an error, unless there is `on_failure` to report it to. A fold's
+    scratch tables are released as soon as its predictions are written.
     """
     results: dict[tuple[int, str], DataFrame] = {}
+    kept = scratch_folder(keyed.sparkSession)
 
     def run_model(name: str, fold: int, data: TrainingSet, held_out: DataFrame) -> None:
         with _reporting(on_failure, [name], fold):
             scored = _predictions(name, _learn(data, learners[name]), held_out, [recipe.target])
-            results[fold, name] = materialize(derive(scored, fold=str(fold)))
+            results[fold, name] = materialize(derive(scored, fold=str(fold)), kept)
 
     def run_fold(fold: int) -> None:
-        with _reporting(on_failure, list(learners), fold):
+        with short_lived(keyed.sparkSession), _reporting(on_failure, list(learners), fold):
             data = _training_set(keyed.where(f"NOT ({folds[fold]})"), recipe)
             held_out = data.encoding.transform(keyed.where(folds[fold]))
             run_together(keyed.sparkSession, [partial(run_model, name, fold, data, held_out) for name in learners])

@@ -9,6 +9,7 @@ from stopclock.plans import delays, features, labels, timetable, weather
 from stopclock.plans.timetable import Timetable
 from stopclock.sources import schemas
 from stopclock.sources.folder import DataFolder
+from stopclock.sources.scratch import materialize
 
 
 class Network:
@@ -41,12 +42,18 @@ class Network:
     @cached_property
     def flat_timetable(self) -> DataFrame:
         """One row of raw text per call of a bus trip."""
-        return timetable.flatten(*self._timetable_files, has_few_trips=self.folder.is_small(schemas.TRIPS))
+        return timetable.flatten(*self._timetable_files)
 
     @cached_property
     def timetable(self) -> Timetable:
         """The typed timetable of the regular bus routes."""
-        return Timetable.from_files(*self._timetable_files, has_few_trips=self.folder.is_small(schemas.TRIPS))
+        has_few_trips = self.folder.are_small(schemas.TRIPS, schemas.ROUTES)
+        return Timetable.from_files(*self._timetable_files, has_few_trips)
+
+    @cached_property
+    def parsed_timetable(self) -> Timetable:
+        """The timetable for plans that pass over the calls several times: their keys and times are parsed once, now."""
+        return self.timetable.with_calls(materialize(self.timetable.calls.select(*timetable.CALL_COLUMNS)))
 
     @cached_property
     def dated_timetable(self) -> Timetable:
@@ -105,7 +112,13 @@ class Network:
 
     def training_rows(self, layer: Timetable) -> DataFrame:
         """The observed rows of a layer that has day flags, with their features."""
-        return features.training_rows(self.labelled(layer, delays.LABEL_DETAILS), self.timetable)
+        labelled = self.labelled(layer.with_calls(self.parsed_timetable.calls), delays.LABEL_DETAILS)
+        return features.training_rows(labelled, self.parsed_timetable)
+
+    @cached_property
+    def service_day_rows(self) -> DataFrame:
+        """The service-day delays with the features of the modelling dataset."""
+        return features.service_day_rows(self.positions, self.dated_timetable.with_calls(self.parsed_timetable.calls))
 
     @cached_property
     def modeling_dataset(self) -> DataFrame:

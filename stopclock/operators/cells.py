@@ -1,7 +1,7 @@
 """Dividing a table of points into cells of nearby points, small enough for one task each.
 
 The cells are the leaves of a k-d tree. Tasks work out the splits from samples of the crowded cells; only the tree
-itself is collected and broadcast, and it stops growing at `MAX_TREE_BYTES`.
+itself is collected and broadcast, and it is an error if it has to grow beyond a given size.
 """
 
 from dataclasses import dataclass
@@ -11,6 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from stopclock.errors import ValidationError
 from stopclock.functions.sql import named
 
 MAX_TREE_BYTES = 256 * 2**20
@@ -71,15 +72,17 @@ def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return np.clip(matrix, -LARGEST_COORDINATE, LARGEST_COORDINATE)
 
 
-def divide_into_cells(points: DataFrame, count: int, width: int, cell_size: int) -> tuple[DataFrame, CellTree]:
+def divide_into_cells(
+    points: DataFrame, count: int, width: int, cell_size: int, max_tree_bytes: int = MAX_TREE_BYTES
+) -> tuple[DataFrame, CellTree]:
     """Add a `cell` to `count` points whose `vector` has `width` numbers, aiming at `cell_size` points per cell."""
     tree = CellTree(np.zeros(1, np.int32), np.zeros(1), np.full(1, LEAF, np.int32))
     placed, sizes = points.withColumn("cell", F.lit(0)), np.array([count])
-    max_nodes = MAX_TREE_BYTES // (16 * width + 16)
+    max_nodes = max_tree_bytes // (16 * width + 16)
     while (crowded := np.flatnonzero(sizes > 2 * cell_size)).size:
         fan_out = min(MAX_FAN_OUT, (max_nodes - len(sizes)) // (2 * len(crowded)))
         if fan_out < 2:
-            break
+            raise ValidationError(f"{count} points need a larger search tree; raise max_tree_bytes or cell_size.")
         parts = np.minimum(-(-sizes[crowded] // cell_size), fan_out)
         plan = pa.table({"cell": crowded, "parts": parts, "share": SAMPLE_PER_CELL * parts / sizes[crowded]})
         grown = _grafted(tree, _subtrees(placed, plan))

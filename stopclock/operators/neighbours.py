@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from stopclock.functions.sql import column_list, derive, named
-from stopclock.operators.cells import CellTree, as_matrix, divide_into_cells
+from stopclock.operators.cells import MAX_TREE_BYTES, CellTree, as_matrix, divide_into_cells
 from stopclock.operators.joins import attach
 from stopclock.operators.ranking import with_places
 from stopclock.operators.sampling import with_random_positions, with_row_keys
@@ -27,7 +27,9 @@ _RESIDENT = """id bigint, vector array<double>, neighbour_id array<bigint>, dist
     cell int"""
 
 
-def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) -> DataFrame:
+def nearest_neighbours(
+    points: DataFrame, k: int, cell_size: int = CELL_SIZE, max_tree_bytes: int = MAX_TREE_BYTES
+) -> DataFrame:
     """For each point, its `k` nearest other points, or all others if there are fewer.
 
     `points` has a unique bigint `id` and a `vector` of doubles, and is read more than once. The result has `id`,
@@ -38,7 +40,7 @@ def nearest_neighbours(points: DataFrame, k: int, cell_size: int = CELL_SIZE) ->
     count, width, most_copies = searched.selectExpr("count(*)", "max(size(vector))", "max(place)").first()
     if count < 2:
         return points.sparkSession.createDataFrame([], f"{_LINK}, place int")
-    placed, tree = divide_into_cells(searched.drop("place"), count, width, cell_size)
+    placed, tree = divide_into_cells(searched.drop("place"), count, width, cell_size, max_tree_bytes)
     links = _search_cells(placed, tree, k)
     if most_copies > k:
         links = links.unionByName(_link_further_copies(points, searched, k))

@@ -1,16 +1,16 @@
 """Best rows, top lists, running totals and exact medians, none of which sorts a whole group in one task."""
 
+import math
 from collections.abc import Sequence
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.functions.sql import column_list, derive, literal, named, one_row_each, quoted, record
 from stopclock.operators.joins import KEY_HASH, with_key_hash
 from stopclock.session import shuffle_partitions
-
-# Adding this to the binary logarithm of any double makes it positive.
-_EXPONENT_BIAS = 1075
+from stopclock.sources.scratch import materialize
 
 
 def best_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -47,12 +47,14 @@ def running_totals(tally: DataFrame, keys: Sequence[str], value: str, amounts: S
     """Cumulate a tally, which has one row per key and distinct numeric `value`, from the highest value down.
 
     For each amount X this adds `X_running` (this and all higher values) and `X_total` (the key's). A key's values are
-    spread over tasks in narrow bands; only one subtotal per band meets in a common window.
+    spread over tasks in bands between quantiles of the tally, however closely they are bunched; only one subtotal per
+    band meets in a common window.
     """
-    bands_per_doubling = 2 * shuffle_partitions(tally.sparkSession)
-    magnitude = f"rint({bands_per_doubling} * (log2(abs({value})) + {_EXPONENT_BIAS}))"
-    level = f"coalesce(signum({value}) * {magnitude}, 0)"
-    banded = derive(tally, _band=record({key: key for key in keys} | {"_level": level}))
+    tally, bands = materialize(tally), 2 * shuffle_partitions(tally.sparkSession)
+    quantiles = tally.approxQuantile(value, [band / bands for band in range(1, bands)], 1 / (4 * bands))
+    edges = sorted({-math.inf, 0.0, math.inf, *quantiles})
+    levelled = Bucketizer(splits=edges, inputCol=value, outputCol="_level", handleInvalid="keep").transform(tally)
+    banded = derive(levelled, _band=record({key: key for key in keys} | {"_level": "int(_level)"})).drop("_level")
     whole_key = _partition_by([f"_band.{key}" for key in keys])
     higher_bands = f"{whole_key} ORDER BY _band._level DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     within_band = f"PARTITION BY _band ORDER BY {value} DESC ROWS UNBOUNDED PRECEDING"

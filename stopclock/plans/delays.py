@@ -45,6 +45,11 @@ def scheduled_visits(timetable: Timetable) -> DataFrame:
     return timetable.join_trips(timetable.visits())
 
 
+def of_reported_trips(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """The rows of the trips that the positions name. If these are few, nothing is shuffled to find them."""
+    return attach(rows, reports(positions).select("trip_id").distinct(), ["trip_id"], "left_semi")
+
+
 def matched_reports(positions: DataFrame, visits: DataFrame) -> DataFrame:
     """Every report that names one of the `scheduled_visits`, with that visit. Works on streams too."""
     return attach(reports(positions), visits, VISIT_KEY, "inner")
@@ -73,6 +78,11 @@ def keep_worst(delays: DataFrame, keys: Sequence[str], seconds: str) -> DataFram
     return best_per_key(delays, keys, [nulls_last(_largest_first(seconds)), *_TIE_ORDER])
 
 
+def worst_of_each_visit(clock_delays: DataFrame) -> DataFrame:
+    """Of several clock delays of a trip and stop sequence, the worst."""
+    return keep_worst(clock_delays, VISIT_KEY, "actual_delay_seconds")
+
+
 def worst_clock_delays(positions: DataFrame, timetable: Timetable, details: Sequence[str] = ALL_DETAILS) -> DataFrame:
     """Each visit that was reported, of a bus trip or not, with its worst report and that report's `details`.
 

@@ -9,7 +9,7 @@ from stopclock.operators.joins import attach
 from stopclock.operators.ranking import exact_medians
 from stopclock.plans import delays
 from stopclock.plans.labels import IS_OBSERVED, LABEL
-from stopclock.plans.timetable import Timetable
+from stopclock.plans.timetable import VISIT_KEY, Timetable
 from stopclock.sources.schemas import WEATHER_MODEL_FEATURES
 
 NUMERIC_FEATURES = (
@@ -24,6 +24,7 @@ NUMERIC_FEATURES = (
     "speed_mph",
 )
 CATEGORICAL_FEATURES = ("route_short_name", "occupancy_label", "current_status_name")
+HEADWAY_FLAGS = ("long_gap", "short_gap")
 
 # The features of which each route's median is kept, to fill gaps in scoring requests.
 TYPICAL_FEATURES = (
@@ -87,6 +88,23 @@ def service_day_training_rows(positions: DataFrame, timetable: Timetable) -> Dat
     return with_features(with_trip_position(dated, timetable))
 
 
+def service_day_rows(positions: DataFrame, timetable: Timetable) -> DataFrame:
+    """The service-day delays with the same features as `training_rows`. The timetable needs its day flags."""
+    measured = delays.service_day_delays(positions, timetable, delays.LABEL_DETAILS)
+    return with_features(with_trip_position(measured, timetable))
+
+
+def with_headway_flags(rows: DataFrame, headways: DataFrame) -> DataFrame:
+    """Add each visit's `headway_sec`, and flag gaps that are over half their route's mean too long or too short."""
+    gaps = headways.select(*VISIT_KEY, "headway_sec", "route_mean_headway_sec", "deviation_sec")
+    return attach(rows, gaps, VISIT_KEY).select(
+        *rows.columns,
+        "headway_sec",
+        *named(long_gap="if(deviation_sec > route_mean_headway_sec / 2, 1, 0)"),
+        *named(short_gap="if(deviation_sec < -route_mean_headway_sec / 2, 1, 0)"),
+    )
+
+
 def with_observation_date(labelled: DataFrame) -> DataFrame:
     """Add the local date of the poll that saw each row's delay."""
     return derive(labelled, observation_date_local=iso_date("delay_snapshot_ts"))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from stopclock.errors import ValidationError
 from stopclock.functions.clock import iso_date
 from stopclock.functions.numbers import ratio_or_zero
-from stopclock.functions.sql import derive, named, one_row_each, quoted
+from stopclock.functions.sql import derive, named, one_row_each, quoted, record
 from stopclock.functions.text import stripped_lower, translated
 from stopclock.operators import sampling
 from stopclock.operators.grouping import value_shares
@@ -51,6 +51,13 @@ def with_labels(calls: DataFrame, delays: DataFrame) -> DataFrame:
     return derive(labelled, **{LABEL: f"coalesce({LABEL}, 0)"})
 
 
+def relabelled(labelled: DataFrame, delays: DataFrame) -> DataFrame:
+    """The labelled calls, with the labels of the visits in `delays` replaced."""
+    changes = delays.select(*VISIT_KEY, *named(_new=record(_TAKEN_FROM_DELAYS)))
+    replaced = {name: f"if(_new IS NULL, {name}, _new.{name})" for name in _TAKEN_FROM_DELAYS}
+    return derive(attach(labelled, changes, VISIT_KEY), **replaced).select(*labelled.columns)
+
+
 def coverage(labelled: DataFrame) -> DataFrame:
     """One row on how much of the labelled timetable was observed, and when."""
     observed = f"FILTER (WHERE {IS_OBSERVED})"

@@ -20,8 +20,9 @@ SERVICE_ADDED = 1
 SERVICE_REMOVED = 2
 
 VISIT_KEY = ("trip_id", "stop_sequence")
+CALL_COLUMNS = (*VISIT_KEY, "stop_id", "arrival_sec", "departure_sec")
 
-_CODES = (
+CODES = (
     "stop_sequence",
     "pickup_type",
     "drop_off_type",
@@ -31,7 +32,7 @@ _CODES = (
     "wheelchair_accessible",
     "route_type",
 )
-_TIMES = {"arrival_time": "arrival_sec", "departure_time": "departure_sec"}
+TIMES = {"arrival_time": "arrival_sec", "departure_time": "departure_sec"}
 
 DROPPED_COLUMNS = {
     "hardly ever filled": ("stop_headsign", "shape_dist_traveled", "trip_short_name"),
@@ -64,8 +65,7 @@ class Timetable:
     def from_rows(cls, clean: DataFrame) -> "Timetable":
         """The timetable held in a clean table with one row per call."""
         about_trip = ["trip_id", "route_id", "route_short_name", "service_id", "direction_id", *WEEKDAYS]
-        calls = clean.select(*VISIT_KEY, "stop_id", *_TIMES.values())
-        return cls(calls, clean.select(*about_trip).distinct(), joined=clean)
+        return cls(clean.select(*CALL_COLUMNS), clean.select(*about_trip).distinct(), joined=clean)
 
     def with_trips(self, enrich: Callable[..., DataFrame], *tables: DataFrame) -> "Timetable":
         """The timetable with `enrich(trips, *tables)` as its trips."""
@@ -114,17 +114,21 @@ def bus_trips(routes: DataFrame, trips: DataFrame) -> DataFrame:
     return trips.join(routes.where(is_bus_route()), "route_id")
 
 
-def flatten(routes: DataFrame, trips: DataFrame, stop_times: DataFrame, has_few_trips: bool = False) -> DataFrame:
-    """One row of raw text per call of a bus trip, with all columns of the three tables."""
+def flatten(routes: DataFrame, trips: DataFrame, stop_times: DataFrame) -> DataFrame:
+    """One row of raw text per call of a bus trip, with all columns of the three tables.
+
+    The routes are joined last, so that their long descriptions are neither broadcast nor shuffled once per trip.
+    """
     columns = dict.fromkeys(stop_times.columns + trips.columns + routes.columns)
-    return Timetable(stop_times, bus_trips(routes, trips), has_few_trips).rows().select(*columns)
+    calls = attach(stop_times, trips, ["trip_id"], "inner")
+    return attach(calls, routes.where(is_bus_route()), ["route_id"], "inner").select(*columns)
 
 
 def typed(raw: DataFrame) -> DataFrame:
     """Read whichever codes and times the rows hold, and drop the columns that no analysis uses."""
     dropped = {name for names in DROPPED_COLUMNS.values() for name in names}
-    readers = {name: f"{timetable_code(name)} AS {name}" for name in _CODES}
-    readers |= {name: f"{service_seconds(name)} AS {seconds}" for name, seconds in _TIMES.items()}
+    readers = {name: f"{timetable_code(name)} AS {name}" for name in CODES}
+    readers |= {name: f"{service_seconds(name)} AS {seconds}" for name, seconds in TIMES.items()}
     return raw.selectExpr(*(readers.get(name, name) for name in raw.columns if name not in dropped))
 
 

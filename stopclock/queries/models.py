@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.jobs import bottlenecks, modelling, preparation, scoring
-from stopclock.ml import clustering, lateness
+from stopclock.jobs.studies import measure_headway_gain, train_on_corrected_labels, train_route_models
+from stopclock.ml import clustering, lateness, studies
 from stopclock.network import Network
 from stopclock.plans import features, punctuality, schedule, weather
 from stopclock.session import run_together
@@ -98,6 +99,28 @@ def weather_model_gain(spark: SparkSession, data_dir: str) -> DataFrame:
     return lateness.weather_gain(network.training_rows(network.weather_timetable), days)
 
 
+def corrected_label_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the classifier predicts true lateness after learning from clock labels, and from service-day labels."""
+    network = Network(spark, data_dir)
+    return train_on_corrected_labels(network.modeling_dataset, network.service_day_rows, DataFolder.scratch(spark))
+
+
+def headway_flag_gain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether flags for unusually long and short scheduled gaps improve the lateness model."""
+    network = Network(spark, data_dir)
+    return measure_headway_gain(network.modeling_dataset, network.parsed_timetable, DataFolder.scratch(spark))
+
+
+def temporal_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lateness classifier's metrics on four runs of days, each time trained on all earlier days."""
+    return studies.backtest(studies.with_time_blocks(studies.keyed_by_day(Network(spark, data_dir).service_day_rows)))
+
+
+def route_specific_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each route, whether a classifier of its own beats the network's on the latest days."""
+    return train_route_models(Network(spark, data_dir).service_day_rows, DataFolder.scratch(spark))
+
+
 def stop_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stops in three severity classes, by how late buses are there."""
     return bottlenecks.cluster_stops(*_stop_tables(spark, data_dir), DataFolder.scratch(spark))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.jobs import overviews
 from stopclock.network import Network
-from stopclock.plans import delays, feeds, punctuality
+from stopclock.plans import delays, feeds, punctuality, segments
 from stopclock.sources import schemas
 from stopclock.sources.folder import DataFolder
 
@@ -99,3 +99,9 @@ def approx_delay_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and tail delays over all matched reports, overall and per route."""
     network = Network(spark, data_dir)
     return punctuality.quantiles(delays.with_clock_delay(delays.matched_reports(network.positions, network.visits)))
+
+
+def segment_delay_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Between which consecutive stops each route's buses lose or make up time, and where they turn late."""
+    network = Network(spark, data_dir)
+    return segments.delay_growth(network.service_day_delays, network.timetable)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,8 +39,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = MAX_CONCURRENT_JOBS) -> list[T]:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 
-    Results come back in the order given. The actions inherit the caller's job group, and the first failure is raised.
+    Results come back in the order given. The actions inherit the caller's job group and context, and the first
+    failure is raised.
     """
     with ThreadPoolExecutor(limit) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
         return [future.result() for future in futures]

@@ -2,13 +2,13 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from stopclock.functions.clock import iso_date
 from stopclock.functions.sql import derive
 from stopclock.sources import files
 from stopclock.sources.csv_files import READ_OPTIONS, csv_writer
-from stopclock.sources.partitions import in_partitions_of
 from stopclock.sources.schemas import Table
 
 DAY = "snapshot_date"
@@ -39,7 +39,7 @@ class SnapshotArchive:
         """The messages whose snapshot isn't archived yet. Only the days on which they were polled are searched."""
         if not files.exists(self.spark, self.path):
             return messages
-        landed = self.read().where(in_partitions_of(_dated(messages), DAY)).select("snapshot_id").distinct()
+        landed = self.read().where(_on_days_of(_dated(messages))).select("snapshot_id").distinct()
         return messages.join(landed, "snapshot_id", "left_anti")
 
     def append(self, rows: DataFrame) -> None:
@@ -51,3 +51,11 @@ class SnapshotArchive:
 
 def _dated(rows: DataFrame) -> DataFrame:
     return derive(rows, **{DAY: iso_date("snapshot_ts", "UTC")})
+
+
+def _on_days_of(dated: DataFrame) -> Column:
+    """A filter that prunes the archive to the days of these rows. One value per folder is collected."""
+    day = F.col(DAY).cast("string")
+    touched = [row[0] for row in dated.select(DAY).distinct().select(day).collect()]
+    listed = day.isin([value for value in touched if value is not None])
+    return listed | day.isNull() if None in touched else listed

@@ -1,17 +1,18 @@
 """CSV that loses nothing: RFC 4180 quoting, null apart from empty text, and columns found by header name."""
 
 import csv
-from collections.abc import Sequence
-from functools import reduce
-from urllib.parse import unquote, urlsplit
+import re
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DayTimeIntervalType
 
 from stopclock.errors import MissingInputError
 from stopclock.functions.clock import total_seconds
-from stopclock.functions.sql import derive, literal, named, quoted
+from stopclock.functions.sql import derive, literal, quoted
 from stopclock.functions.text import whole_number
 from stopclock.sources import files
 from stopclock.sources.schemas import DURATION, Table
@@ -22,6 +23,16 @@ WRITE_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False
 # With enforceSchema off, Spark checks every file's header instead of silently reading by position.
 READ_OPTIONS = {"header": True, "escape": '"', "multiLine": True, "nullValue": "\ufdd0\ufdd1", "enforceSchema": False}
 
+# A smaller file is left to one task, without a look at whether it could be split.
+SPLIT_FROM_BYTES = 32 * 2**20
+
+# How many columns beyond its table's a file may have, where each file has a header of its own.
+SPARE_COLUMNS = 16
+
+_BY_POSITION = READ_OPTIONS | {"header": False, "recursiveFileLookup": True}
+_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+
 
 def csv_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer of CSV with a header. Durations are written as total seconds."""
@@ -35,73 +46,119 @@ def read_csv(
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, as `table`. Values that don't fit their column's type become null.
 
-    A file whose fields may hold line breaks can't be split between tasks; pass `line_breaks=False` for very large
-    files that are known to have none. With `mixed_headers` each file may order its columns as it likes, which costs a
-    look at all of them; without, a file whose header differs from the first one's is an error.
+    With `mixed_headers` each file of a folder may order its columns as it likes, and is read by one task. Without, a
+    header that differs from the first is an error. Large files under one header are split between tasks unless a field
+    holds a line break; `line_breaks=False` promises that none does, which saves searching for one.
     """
-    options = READ_OPTIONS | {"multiLine": line_breaks, "recursiveFileLookup": True}
-    parts = []
-    for header, paths in _files_by_header(spark, path, table, mixed_headers).items():
-        names = next(csv.reader([header]))
-        text = spark.read.options(**options).csv(paths, schema=_as_text(names))
-        parts.append(text.selectExpr(*_typed(names, table, path)))
-    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], table.ddl)
+    lines = spark.read.text(path, recursiveFileLookup=True)
+    header, file, file_size = _first_header(lines)
+    if not header:
+        return spark.createDataFrame([], table.ddl)
+    sources = match_columns(header, table, file)
+    if mixed_headers and file_size < files.size(spark, path):
+        return _by_own_headers(spark.read.load(path, "csv", _positions(table), **_BY_POSITION), table)
+    is_split = file_size >= SPLIT_FROM_BYTES and not (line_breaks and _has_open_quotes(lines))
+    options = READ_OPTIONS | {"multiLine": not is_split, "recursiveFileLookup": True}
+    return _typed(spark.read.load(path, "csv", _as_text(header), **options), sources, table)
+
+
+def read_numbered_files(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+    """Read the files `<table>_<number>.csv` under a folder, each by its own header, and pass over all others."""
+    named = {"pathGlobFilter": f"{table.name}_*.csv", "recursiveFileLookup": True}
+    is_numbered = F.col("_metadata.file_name").rlike(rf"\A{table.name}_-?\d+\.csv\z")
+    if spark.read.text(folder, **named).where(is_numbered).isEmpty():
+        raise MissingInputError(f"{folder} holds no file {table.name}_<number>.csv; nothing was written.")
+    records = spark.read.load(folder, "csv", _positions(table), **(_BY_POSITION | named))
+    return _by_own_headers(records.where(is_numbered), table)
 
 
 def stream_csv(spark: SparkSession, path: str, table: Table, files_per_batch: int) -> DataFrame:
-    """The CSV files that appear under a folder, as a stream. A header that isn't the table's own stops the stream."""
-    names = list(table.columns)
-    options = READ_OPTIONS | {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}
-    return spark.readStream.load(path, "csv", _as_text(names), **options).selectExpr(*_typed(names, table, path))
+    """The CSV files that appear under a folder, as a stream. Each is read by its own header."""
+    records = spark.readStream.load(path, "csv", _positions(table), maxFilesPerTrigger=files_per_batch, **_BY_POSITION)
+    return _by_own_headers(records, table)
+
 
+def header_of(spark: SparkSession, path: str) -> list[str]:
+    """The column names of a CSV file, or of the first in a folder."""
+    return _first_header(spark.read.text(path, recursiveFileLookup=True))[0]
 
-def match_columns(found: Sequence[str], table: Table, path: str) -> dict[str, str]:
+
+def column_places(found: Sequence[str], table: Table) -> dict[str, int]:
+    """The columns of `table` that a file with the columns `found` has, and where."""
+    places = {name.strip().lower(): place for place, name in enumerate(found)}
+    places = {column: places[alias] for alias, column in table.aliases.items() if alias in places} | places
+    return {name: places[name] for name in table.columns if name in places}
+
+
+def match_columns(found: Sequence[str], table: Table, file: str) -> dict[str, str]:
     """For each column of `table`, the expression that reads it from a file with the columns `found`."""
-    lowered = {name.strip().lower(): quoted(name) for name in found}
-    sources = {column: lowered[alias] for alias, column in table.aliases.items() if alias in lowered} | lowered
-    missing = [name for name in table.columns if name not in sources and name not in table.optional]
-    if missing:
-        raise MissingInputError(f"{path} lacks the column(s) {', '.join(missing)} of table {table.name}.")
+    places = column_places(found, table)
+    sources = {name: quoted(found[place]) for name, place in places.items()}
+    sources |= {name: literal(text) for name, text in _stand_ins(places, table, file).items()}
     return {name: sources.get(name, "string(NULL)") for name in table.columns}
 
 
+def _stand_ins(places: dict[str, int], table: Table, file: str) -> dict[str, str]:
+    """What a file's name says about a column that it lacks. Fails if it lacks any other that is required."""
+    number = re.search(r"(?:(?<=_)-)?\d+(?=\.\w+$)", file)
+    known = {table.numbered_by: number[0]} if number and table.numbered_by not in (None, *places) else {}
+    if missing := [name for name in table.columns if name not in (*places, *known, *table.optional)]:
+        raise MissingInputError(f"{file} lacks the column(s) {', '.join(missing)} of table {table.name}.")
+    return known
+
+
+def _first_header(lines: DataFrame) -> tuple[list[str], str, int]:
+    """The column names, path and size of the first file that isn't empty."""
+    leading = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
+    line, file, size = leading.select("value", "_metadata.file_path", "_metadata.file_size").first() or ("", "", 0)
+    return next(csv.reader([line])), file, size
+
+
+def _has_open_quotes(lines: DataFrame) -> bool:
+    """Whether some line isn't a whole record. All tasks search side by side, and stop at the first."""
+    return not lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()
+
+
+def _by_own_headers(records: DataFrame, table: Table) -> DataFrame:
+    """Name the fields of whole files, read by position, after each file's first record. It takes no pass of its own."""
+    names = list(table.columns)
+
+    def rearrange(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current = None
+        for batch in batches:
+            runs = pc.run_end_encode(batch["file_path"])
+            ends = runs.run_ends.to_pylist()
+            for file, start, end in zip(runs.values.to_pylist(), [0, *ends], ends):
+                if file != current:
+                    header = [(column[start].as_py() or "").strip('\ufeff"') for column in batch.columns[:-1]]
+                    if header[-1]:
+                        raise MissingInputError(f"{file} has over {SPARE_COLUMNS} columns more than {table.name}.")
+                    places = column_places(header, table)
+                    current, known, start = file, _stand_ins(places, table, file), start + 1
+                rows = batch[start:end]
+                columns = [
+                    rows[places[name]] if name in places else pa.repeat(pa.scalar(known.get(name), "str"), len(rows))
+                    for name in names
+                ]
+                yield pa.record_batch(columns, names)
+
+    # While one column of the schema goes unread, Spark pads short records instead of handling each as malformed.
+    fields = records.select(*records.columns[:-1], "_metadata.file_path")
+    return _typed(fields.mapInArrow(rearrange, _as_text(names)), {name: quoted(name) for name in names}, table)
+
+
+def _positions(table: Table) -> str:
+    return _as_text([f"field_{place}" for place in range(len(table.columns) + SPARE_COLUMNS + 2)])
+
+
 def _as_text(names: Sequence[str]) -> str:
     return ", ".join(f"{quoted(name)} string" for name in names)
 
 
-def _typed(found: Sequence[str], table: Table, path: str) -> list[str]:
+def _typed(text: DataFrame, sources: dict[str, str], table: Table) -> DataFrame:
     columns = []
-    for name, text in match_columns(found, table, path).items():
+    for name, source in sources.items():
         sql_type = "double" if table.columns[name] == DURATION else table.columns[name]
-        value = whole_number(text, sql_type) if sql_type in ("int", "bigint") else f"try_cast({text} AS {sql_type})"
+        value = whole_number(source, sql_type) if sql_type in ("int", "bigint") else f"try_cast({source} AS {sql_type})"
         columns.append(f"{value} AS {quoted(name)}")
-    return columns
-
-
-def _files_by_header(spark: SparkSession, path: str, table: Table, mixed_headers: bool) -> dict[str, list[str]]:
-    """The header lines in use under `path`, each with the paths to read under it."""
-    lines = spark.read.text(path, recursiveFileLookup=True)
-    lines = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''")
-    first = lines.first()
-    if first is None:
-        return {}
-    if not mixed_headers or files.is_file(spark, path):
-        return {first.value: [path]}
-
-    # Executors find each file's header, the first line that names a column, and report only the files that differ.
-    spellings = [next(iter(table.columns)), *table.aliases]
-    deviating = (
-        lines.where(" OR ".join(f"contains(lower(value), {literal(name)})" for name in spellings))
-        .select("value", *named(file="_metadata.file_path", line="monotonically_increasing_id()"))
-        .groupBy("file")
-        .agg(*named(header="min_by(value, line)"))
-        .where(F.col("header") != first.value)
-    )
-    headers = {row.file: row.header for row in deviating.collect()}
-    if not headers:
-        return {first.value: [path]}
-    groups: dict[str, list[str]] = {}
-    by_location = {unquote(urlsplit(file).path): header for file, header in headers.items()}
-    for file in lines.inputFiles():
-        groups.setdefault(by_location.get(unquote(urlsplit(file).path), first.value), []).append(unquote(file))
-    return groups
+    return text.selectExpr(*columns)

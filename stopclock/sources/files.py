@@ -44,6 +44,19 @@ def make_temporary_folder(spark: SparkSession, parent: str) -> str:
     return path
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that the caller has made itself, earlier in this run."""
+    system, location = _locate(spark, path)
+    system.delete(location, True)
+    system.cancelDeleteOnExit(location)
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file that says something by being there. It is an error if it is there already."""
+    system, location = _locate(spark, path)
+    system.create(location, False).close()
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one small JSON document, replacing the earlier one. Dates are written as ISO text."""
     system, location = _locate(spark, path)

@@ -2,13 +2,14 @@
 
 import json
 import logging
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import PySparkException, PythonException
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.errors import MissingInputError
@@ -16,9 +17,9 @@ from stopclock.functions.sql import quoted
 from stopclock.functions.text import marker_to_null
 from stopclock.session import run_together
 from stopclock.sources import files
-from stopclock.sources.csv_files import READ_OPTIONS, csv_writer, match_columns, read_csv
+from stopclock.sources.csv_files import READ_OPTIONS, column_places, csv_writer, header_of, match_columns, read_csv
 from stopclock.sources.schemas import Table
-from stopclock.sources.scratch import scratch_folder
+from stopclock.sources.scratch import materialize, scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -35,9 +36,9 @@ class DataFolder:
     spark: SparkSession
     root: str
     line_breaks: bool = True
-    """Whether CSV fields may hold line breaks. Without them, one large file can be read by many tasks."""
+    """Whether CSV fields may hold line breaks, so that a large file is searched for one before tasks share it."""
     mixed_headers: bool = True
-    """Whether a raw table's CSV files may differ in their order of columns, so that every header has to be found."""
+    """Whether a raw table's CSV files may differ in their order of columns."""
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "DataFolder":
@@ -66,9 +67,16 @@ class DataFolder:
         """A mark of every copy of the tables that changes when the copy does."""
         return {path: files.fingerprint(self.spark, path) for table in tables for path in self.copies(table)}
 
-    def is_small(self, table: Table) -> bool:
-        """Whether the table's files are so small that its rows, even with some columns added, can be broadcast."""
-        return all(files.size(self.spark, path) <= SMALL_TABLE_BYTES for path in self.copies(table))
+    def are_small(self, *tables: Table) -> bool:
+        """Whether the tables' files are so small that their rows, even with some columns added, can be broadcast."""
+        return all(files.size(self.spark, path) <= SMALL_TABLE_BYTES for table in tables for path in self.copies(table))
+
+    def present_columns(self, table: Table) -> list[str]:
+        """The columns that a readable table really has; its other, optional ones are read as null."""
+        path = self.copies(table)[0]
+        is_csv = path.endswith((".csv", ".txt"))
+        found = header_of(self.spark, path) if is_csv else self.spark.read.load(path, path.rpartition(".")[2]).columns
+        return list(column_places(found, table))
 
     def read(self, table: Table, suffixes: tuple[str, ...] = SUFFIXES) -> DataFrame:
         """Read the first usable copy of a table, with the table's own columns and types."""
@@ -89,6 +97,23 @@ class DataFolder:
         """Read several tables, looking at their headers side by side."""
         return run_together(self.spark, [partial(self.read, table) for table in tables])
 
+    def parsed(self, table: Table) -> DataFrame:
+        """Read a table that is used more than once. Text files are parsed now, into a scratch table."""
+        rows = self.read(table)
+        if self.copies(table)[0].endswith(".parquet"):
+            return rows
+        try:
+            return materialize(rows)
+        except PythonException as error:
+            # The headers of all files but the first are seen only by the tasks that read them.
+            if complaint := re.search(rf"{MissingInputError.__name__}: (.*)", str(error)):
+                raise MissingInputError(complaint[1]) from error
+            raise
+
+    def parse_all(self, tables: Iterable[Table]) -> list[DataFrame]:
+        """Parse several tables side by side."""
+        return run_together(self.spark, [partial(self.parsed, table) for table in tables])
+
     def store(self, table: Table, rows: DataFrame) -> DataFrame:
         """Replace every copy of a derived table with its columns of `rows`, and return the rows as stored."""
         rows = rows.selectExpr(*table.columns)
@@ -128,7 +153,7 @@ class DataFolder:
             rows = self.spark.read.json(path, schema=table.ddl, mode="FAILFAST")
         else:
             rows = read_csv(self.spark, path, table, self.line_breaks, self.mixed_headers and not table.written_as)
-        return _without_markers(rows, table) if table.null_markers else rows
+        return without_markers(rows, table) if table.null_markers else rows
 
     def _read_parquet(self, table: Table, path: str, check_every_file: bool) -> DataFrame:
         try:
@@ -143,6 +168,7 @@ class DataFolder:
         return stored.selectExpr(*columns)
 
 
-def _without_markers(rows: DataFrame, table: Table) -> DataFrame:
+def without_markers(rows: DataFrame, table: Table) -> DataFrame:
+    """A table's rows with null in place of text such as 'NA'."""
     cleaned = {name: marker_to_null(quoted(name)) for name, sql_type in table.columns.items() if sql_type == "string"}
     return rows.selectExpr(*(f"{cleaned.get(name, name)} AS {name}" for name in table.columns))

@@ -22,6 +22,8 @@ class Table:
     """Header names that publishers use, and the columns they stand for."""
     null_markers: bool = False
     """Whether text such as 'NA' means null."""
+    numbered_by: str | None = None
+    """A column that a file may lack if its name ends in a number, which then is that column's value."""
     written_as: tuple[str, ...] = ()
     """The formats in which a job of this library writes the table. Such a copy counts only once it is complete."""
 
@@ -42,19 +44,19 @@ def _timetable_file(name: str, columns: str, optional: str = "", **options) -> T
 ROUTES = _timetable_file(
     "routes",
     "route_id agency_id route_short_name route_long_name route_desc route_type route_url route_color route_text_color",
-    optional="agency_id route_desc route_url route_color route_text_color",
+    optional="agency_id route_short_name route_long_name route_desc route_url route_color route_text_color",
 )
 TRIPS = _timetable_file(
     "trips",
     "trip_id route_id service_id trip_headsign trip_short_name direction_id block_id shape_id bikes_allowed"
     " wheelchair_accessible",
-    optional="trip_short_name block_id shape_id",
+    optional="trip_headsign trip_short_name direction_id block_id shape_id bikes_allowed wheelchair_accessible",
 )
 STOP_TIMES = _timetable_file(
     "stop_times",
     "trip_id arrival_time departure_time stop_id stop_sequence stop_headsign pickup_type drop_off_type"
     " shape_dist_traveled timepoint",
-    optional="stop_headsign shape_dist_traveled",
+    optional="stop_headsign pickup_type drop_off_type shape_dist_traveled timepoint",
 )
 CALENDAR = _timetable_file("calendar", f"service_id {' '.join(WEEKDAYS)} start_date end_date")
 CALENDAR_DATES = _timetable_file(
@@ -83,6 +85,7 @@ VEHICLE_POSITIONS = Table(
         "occupancy_label": "string",
         "vehicle_timestamp": "bigint",
     },
+    numbered_by="snapshot_id",
 )
 TRIP_UPDATES = Table(
     "trip_updates",
@@ -187,6 +190,8 @@ STOP_DELAYS = Table(
     },
     written_as=_CSV,
 )
+# The Parquet copy of the delays also says which snapshot showed each, so that later loads can settle ties with it.
+WORST_REPORTS = Table(STOP_DELAYS.name, {**STOP_DELAYS.columns, "snapshot_id": "bigint"}, written_as=_PARQUET)
 MODELING_DATASET = Table(
     "modeling_dataset",
     {

@@ -1,27 +1,46 @@
 """Intermediate tables in the shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from stopclock.errors import MissingInputError
 from stopclock.sources import files
 
+_short_lived_folder: ContextVar[str | None] = ContextVar("short_lived_folder", default=None)
+
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A new folder under `spark.checkpoint.dir` that lasts until the application ends."""
+    """A new folder under `spark.checkpoint.dir`. It lasts until the application, or a `short_lived` block, ends."""
+    if enclosing := _short_lived_folder.get():
+        return f"{enclosing}/{uuid.uuid4().hex}"
     return files.make_temporary_folder(spark, _shared_folder(spark))
 
 
-def materialize(rows: DataFrame, partition: str | None = None) -> DataFrame:
-    """Compute the rows once and cut their lineage.
+@contextmanager
+def short_lived(spark: SparkSession) -> Iterator[None]:
+    """Release all scratch folders and tables that are made inside the block as soon as it ends."""
+    folder = scratch_folder(spark)
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        files.remove_own_folder(spark, folder)
+
 
-    They are kept as Parquet, so later steps still prune columns and Spark plans joins by the table's true size. A
-    filter on the column `partition` reads only the rows that it selects.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute the rows once and cut their lineage, in a new scratch folder or in the given one.
+
+    They are kept as Parquet, so later steps still prune columns and Spark plans joins by the table's true size.
     """
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path, partitionBy=partition)
+    path = f"{folder or scratch_folder(spark)}/{uuid.uuid4().hex}"
+    rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
@@ -30,9 +49,9 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
     This suits algorithms that pass over the rows hundreds of times: their tasks no longer carry the plan behind them.
     """
-    context = rows.sparkSession.sparkContext
-    if not context.getCheckpointDir():
-        context.setCheckpointDir(scratch_folder(rows.sparkSession))
+    spark = rows.sparkSession
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(files.make_temporary_folder(spark, _shared_folder(spark)))
     return rows.checkpoint()
 
 

@@ -1,5 +1,5 @@
 """Structured Streaming jobs over the folders in which pollers land their files.
 
 Reports can arrive days late and must still count, so no job here uses a watermark. Whatever has to be remembered
-lives in the stored table itself, of which a batch reads and rewrites only the partitions that it touches.
+lives in the stored table itself, to which a batch adds only its own rows.
 """

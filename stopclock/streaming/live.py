@@ -4,24 +4,21 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from stopclock.functions.clock import instant, local_date
-from stopclock.functions.lateness import is_early, is_late, is_on_time
-from stopclock.functions.sql import named, nulls_last
+from stopclock.functions.clock import instant
+from stopclock.functions.sql import named
 from stopclock.ml.predictor import Predictor
 from stopclock.operators.joins import with_key_hash
-from stopclock.operators.ranking import best_per_key
 from stopclock.plans import delays, features, feeds
 from stopclock.plans.timetable import VISIT_KEY, Timetable
 from stopclock.sources import schemas
 from stopclock.sources.archive import SnapshotArchive
 from stopclock.sources.folder import DataFolder
 from stopclock.sources.scratch import materialize
+from stopclock.streaming import upserts
 from stopclock.streaming.runner import Destination, LiveTable
 
 log = logging.getLogger(__name__)
 
-REPORT_KEY = ("vehicle_id", "vehicle_timestamp")
-
 
 def archive_positions(messages: DataFrame, destination: Destination) -> LiveTable:
     """Flatten arriving vehicle messages into an archive kept by day. A message that comes again adds nothing."""
@@ -47,18 +44,13 @@ def report_delays(positions: DataFrame, timetable: Timetable, destination: Desti
 
 def worst_delays(positions: DataFrame, timetable: Timetable, destination: Destination) -> LiveTable:
     """Keep the worst service-day delay seen so far of each day, trip and stop sequence."""
-    visits = with_key_hash(_static_visits(timetable), VISIT_KEY)
-    shown = (
-        *delays.SERVICE_DAY_KEY,
-        *("route_id", "stop_id", "vehicle_id", "vehicle_timestamp", "delay_seconds", "delay_minutes", "is_delayed"),
-    )
-    table = destination.merge(
-        positions,
-        reduce=lambda batch: delays.worst_service_day_delays(batch, visits).select(*shown, "snapshot_id"),
-        combine=lambda rows: delays.keep_worst(rows, delays.SERVICE_DAY_KEY, "delay_seconds"),
-        partition="service_date",
-    )
-    return table.shown_as(lambda rows: rows.select(*shown))
+    visits = _static_visits(timetable)
+
+    def worst_of(batch: DataFrame) -> DataFrame:
+        reported = with_key_hash(delays.of_reported_trips(visits, batch), VISIT_KEY)
+        return delays.worst_service_day_delays(batch, reported).select(*upserts.WORST_DELAY_COLUMNS, "snapshot_id")
+
+    return destination.merge(positions, worst_of, upserts.WORST_DELAYS)
 
 
 def distinct_reports(positions: DataFrame, destination: Destination) -> LiveTable:
@@ -66,60 +58,45 @@ def distinct_reports(positions: DataFrame, destination: Destination) -> LiveTabl
 
     Rows without a vehicle or a time are left out; their number is logged and kept for each batch in `left_out/`.
     """
-    kept = (*REPORT_KEY, "snapshot_id", "trip_id", "route_id", "current_stop_sequence", "stop_id")
-    is_identified = " AND ".join(f"{name} IS NOT NULL" for name in REPORT_KEY)
+    kept = (*upserts.REPORT_KEY, "snapshot_id", "trip_id", "route_id", "current_stop_sequence", "stop_id")
+    is_identified = " AND ".join(f"{name} IS NOT NULL" for name in upserts.REPORT_KEY)
     counts = DataFolder(positions.sparkSession, f"{destination.root}/left_out")
 
-    def first_delivery(rows: DataFrame) -> DataFrame:
-        identified = rows.where(is_identified).select(*kept, "latitude", "longitude", "speed_mph")
-        order = ["snapshot_id", nulls_last("trip_id"), nulls_last("current_stop_sequence")]
-        return best_per_key(identified, REPORT_KEY, order)
+    def first_deliveries(batch: DataFrame) -> DataFrame:
+        identified = batch.where(is_identified).select(*kept, "latitude", "longitude", "speed_mph")
+        return upserts.DISTINCT_REPORTS.combine(identified)
 
     def count_left_out(batch: DataFrame, number: int) -> None:
         counts.report(f"batch-{number}", rows_without_vehicle_or_time=batch.where(f"NOT ({is_identified})").count())
 
-    day = local_date("vehicle_timestamp", "UTC")
-    return destination.merge(positions, first_delivery, first_delivery, partition=day, inspect=count_left_out)
+    return destination.merge(positions, first_deliveries, upserts.DISTINCT_REPORTS, inspect=count_left_out)
 
 
 def snapshot_reports(positions: DataFrame, timetable: Timetable, destination: Destination) -> LiveTable:
     """Keep a report on each snapshot, whose rows may be spread over several batches."""
     visits = _static_visits(timetable)
-    # Runs of consecutive polls share a partition, so a batch touches few of them.
-    table = destination.merge(
-        positions,
-        reduce=lambda batch: delays.snapshot_tallies(batch, visits),
-        combine=delays.add_snapshot_tallies,
-        partition="int(pmod(snapshot_id DIV 65536, 256))",
-    )
-    return table.shown_as(delays.snapshot_report)
+
+    def tally(batch: DataFrame) -> DataFrame:
+        return delays.snapshot_tallies(batch, delays.of_reported_trips(visits, batch))
+
+    return destination.merge(positions, tally, upserts.SNAPSHOT_REPORTS)
 
 
 def route_punctuality(positions: DataFrame, timetable: Timetable, destination: Destination) -> LiveTable:
     """Keep late, early and on-time counts per route and hour. A report counts in the hour of its own timestamp."""
     visits = _static_visits(timetable)
-    counts = {"reports": "true", "late": is_late(), "early": is_early(), "on_time": is_on_time()}
-
-    def add_up(tallies: DataFrame) -> DataFrame:
-        sums = {name: f"sum({name})" for name in (*counts, "total_delay_sec")}
-        return tallies.groupBy("route_id", "hour_start").agg(*named(**sums, max_delay_sec="max(max_delay_sec)"))
 
     def tally(batch: DataFrame) -> DataFrame:
-        measured = delays.with_service_day_delay(delays.matched_reports(batch, visits))
+        measured = delays.with_service_day_delay(delays.matched_reports(batch, delays.of_reported_trips(visits, batch)))
         single_reports = measured.where("delay_seconds IS NOT NULL").select(
             "route_id",
-            *named(hour_start="try_subtract(vehicle_timestamp, pmod(vehicle_timestamp, 3600))"),
-            *named(**{name: f"bigint({test})" for name, test in counts.items()}),
+            *named(hour_start=f"unix_seconds({instant('vehicle_timestamp')}) - pmod(vehicle_timestamp, 3600)"),
+            *named(**{name: f"bigint({test})" for name, test in upserts.PUNCTUALITY_COUNTS.items()}),
             *named(total_delay_sec="double(delay_seconds)", max_delay_sec="delay_seconds"),
         )
-        return add_up(single_reports)
-
-    def hourly(tallies: DataFrame) -> DataFrame:
-        start, mean = named(window_start=instant("hour_start"), mean_delay_sec="total_delay_sec / reports")
-        return tallies.select("route_id", start, *counts, mean, "max_delay_sec")
+        return upserts.ROUTE_PUNCTUALITY.combine(single_reports)
 
-    month = f"trunc({local_date('hour_start', 'UTC')}, 'month')"
-    return destination.merge(positions, tally, add_up, partition=month).shown_as(hourly)
+    return destination.merge(positions, tally, upserts.ROUTE_PUNCTUALITY)
 
 
 def delay_risk(positions: DataFrame, timetable: Timetable, model_path: str, destination: Destination) -> LiveTable:

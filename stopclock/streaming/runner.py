@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from stopclock.functions.sql import derive
 from stopclock.sources import schemas
 from stopclock.sources.csv_files import stream_csv
-from stopclock.sources.partitions import MergedTable
+from stopclock.sources.merged import MergedTable
+from stopclock.sources.scratch import materialize, short_lived
 
 FILES_PER_BATCH = 1000
 
@@ -42,9 +42,17 @@ class LiveTable:
         self.query.awaitTermination()
         return self.read()
 
-    def shown_as(self, view: Transformation) -> "LiveTable":
-        """The same stream, its table read through `view`."""
-        return LiveTable(self.query, lambda: view(self.read()))
+
+@dataclass(frozen=True)
+class Upserts:
+    """A kind of keyed live table: how it makes one row of a key's rows from several batches, and how it is shown."""
+
+    combine: Transformation
+    show: Transformation = lambda rows: rows
+
+    def read(self, spark: SparkSession, destination: "Destination") -> DataFrame:
+        """The table as of its last whole batch. Any application can read it, also while the stream runs."""
+        return self.show(MergedTable(spark, destination.table_path, self.combine).read())
 
 
 @dataclass(frozen=True)
@@ -70,32 +78,26 @@ class Destination:
         return LiveTable(query, lambda: stream.sparkSession.read.schema(stream.schema).parquet(self.table_path))
 
     def merge(
-        self,
-        stream: DataFrame,
-        reduce: Transformation,
-        combine: Transformation,
-        partition: str,
-        inspect: BatchHandler | None = None,
+        self, stream: DataFrame, reduce: Transformation, kind: Upserts, inspect: BatchHandler | None = None
     ) -> LiveTable:
         """Upsert each batch into a keyed table.
 
-        `reduce` turns a batch into one row per key, and `combine` makes one row of a key's stored and new row.
-        `partition` is an expression of the key by which the table is divided. `inspect` sees each raw batch first.
+        `reduce` turns a batch into one row per key, and `inspect` sees each raw batch first. A batch is parsed once.
         """
         spark = stream.sparkSession
-
-        def placed(rows: DataFrame) -> DataFrame:
-            return derive(rows, part=partition)
-
-        schema = placed(reduce(spark.createDataFrame([], stream.schema))).schema
-        table = MergedTable(spark, self.root, schema, "part")
+        table = MergedTable(spark, self.table_path, kind.combine)
 
         def upsert(batch: DataFrame, number: int) -> None:
-            if inspect:
-                inspect(batch, number)
-            table.merge(placed(reduce(batch)), f"batch-{number}", lambda rows: placed(combine(rows.drop("part"))))
+            with short_lived(spark):
+                rows = materialize(batch)
+                if inspect:
+                    inspect(rows, number)
+                table.merge(reduce(rows), number)
+
+        def read() -> DataFrame:
+            return kind.show(table.read() if table.load_count() else reduce(spark.createDataFrame([], stream.schema)))
 
-        return LiveTable(self.each_batch(stream, upsert), lambda: table.read().drop("part"))
+        return LiveTable(self.each_batch(stream, upsert), read)
 
     def _started(self, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}

@@ -10,8 +10,9 @@ from tests.awkward_network import write_awkward_network
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "6g",
         "spark.ui.showConsoleProgress": "false",

@@ -69,6 +69,11 @@ def read_table(data_dir, name):
     return pq.read_table(f"{data_dir}/{name}.parquet")
 
 
+def stored_rows(folder):
+    """How many rows all Parquet files under a folder hold."""
+    return sum(pq.read_metadata(path).num_rows for path in Path(folder).rglob("part-*.parquet"))
+
+
 def read_report(folder, name):
     return json.loads(Path(folder.path(f"{name}.json")).read_text())
 

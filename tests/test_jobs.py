@@ -1,21 +1,38 @@
 """The batch jobs, from raw CSV files to stored tables and reports."""
 
 import logging
+import math
 import shutil
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import pyarrow as pa
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from stopclock import cli
 from stopclock.errors import MissingInputError, ValidationError
-from stopclock.jobs import ingest, rebuild, refresh, stages
+from stopclock.jobs import current, ingest, overviews, rebuild, refresh, stages
 from stopclock.plans import labels
 from stopclock.queries import sql
-from stopclock.sources import partitions, schemas
+from stopclock.sources import files, schemas
+from stopclock.sources.csv_files import READ_OPTIONS
 from stopclock.sources.folder import DataFolder
-from tests.support import assert_matches_sql, frame, part_of, read_report, read_table, rows_of, run_sql, write_csv_file
+from stopclock.streaming import upserts
+from stopclock.streaming.runner import Destination
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_rows,
+    frame,
+    part_of,
+    read_report,
+    read_table,
+    rows_of,
+    run_sql,
+    write_csv_file,
+)
 
 STATEMENTS = {
     "flat_timetable": schemas.FLAT_TIMETABLE,
@@ -60,6 +77,10 @@ def interrupt(*arguments):
     raise InterruptedError
 
 
+def interrupt_at(marker, create_marker, spark, path):
+    return interrupt() if path.endswith(marker) else create_marker(spark, path)
+
+
 @pytest.mark.parametrize("statement", STATEMENTS)
 def test_rebuilt_tables(built, awkward_dir, statement):
     stored = built.read(STATEMENTS[statement]).drop(*schemas.DURATIONS)
@@ -157,24 +178,103 @@ def test_of_repeated_delays_the_first_is_kept(built, awkward_dir, tmp_path, capl
     assert_matches_sql(labelled, awkward_dir, sql.statement("labelled_timetable"))
 
 
-def test_refreshing_equals_a_rebuild_despite_a_stop_and_a_repeat(raw, built, awkward_dir, tmp_path, monkeypatch):
+def test_a_refresh_goes_on_from_a_rebuild_despite_stops_and_a_repeat(raw, built, awkward_dir, tmp_path, monkeypatch):
     tables, positions = copy_of(built, tmp_path / "copy"), raw.read(schemas.VEHICLE_POSITIONS)
-    first, second = positions.where("snapshot_id >= 9"), positions.where("snapshot_id < 9")
-    earlier = {row[:2]: row[2] for row in rows_of(refresh.refresh(first, "first", tables))}
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(partitions, "replace_partitions", interrupt)
-        refresh.refresh(second, "second", tables)
+    first_load, second = tables.subfolder("first"), positions.where("snapshot_id BETWEEN 5 AND 8")
+    first_load.write_parquet("vehicle_positions", positions.where("snapshot_id >= 9"))
+    for stage in rebuild.STAGES[3:]:
+        stage.run(first_load, tables)
+    rebuilt_files = file_times(tables)
+    earlier = {(row.trip_id, row.stop_sequence): row.delay_minutes for row in current.stop_delays(tables).collect()}
+
+    create_marker = files.create_marker
+    for marker in ("compared", "commits/0", "merged"):
+        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+            patch.setattr(files, "create_marker", partial(interrupt_at, marker, create_marker))
+            refresh.refresh(second, "second", tables)
     changes = rows_of(refresh.refresh(second, "second", tables))
-    assert rows_of(refresh.refresh(second, "second", tables)) == changes
-
+    refreshed_files = file_times(tables)
+    assert rows_of(refresh.refresh(second, "second", tables)) == changes and file_times(tables) == refreshed_files
     for *key, delay, _, previous, kind in changes:
         assert previous == earlier.get(tuple(key))
         assert kind == ("inserted" if tuple(key) not in earlier else "unchanged" if delay == previous else "updated")
-    live = tables.subfolder("live")
-    stored = live.spark.read.parquet(live.path("stop_delays/table")).select(*schemas.STOP_DELAYS.columns)
-    labelled = live.read(schemas.LABELLED_TIMETABLE).drop(*schemas.DURATIONS)
-    assert_matches_sql(stored, awkward_dir, sql.statement("stop_delays"))
-    assert_matches_sql(labelled, awkward_dir, sql.statement("labelled_timetable"))
+    assert {row[-1] for row in changes} == {"inserted", "updated", "unchanged"}
+    assert current.refreshed_delays(tables).read().count() < len(changes) / 2
+
+    refresh.refresh(positions.where("snapshot_id < 5"), "third", tables)
+    assert rebuilt_files.items() <= file_times(tables).items()
+    up_to_date = {
+        "stop_delays": current.stop_delays(tables).select(*schemas.STOP_DELAYS.columns),
+        "labelled_timetable": current.labelled_timetable(tables).drop(*schemas.DURATIONS),
+        "modeling_dataset": current.modeling_dataset(tables),
+        "delay_report": overviews.report_delays(tables),
+    }
+    for statement, rows in up_to_date.items():
+        assert_matches_sql(rows, awkward_dir, sql.statement(statement))
+
+    stages.measure_delays(first_load, tables)
+    assert current.stop_delays(tables).count() == len(earlier)
+
+
+def test_a_refresh_needs_a_rebuild(raw, output):
+    with pytest.raises(MissingInputError, match="run the rebuild first"):
+        refresh.refresh(raw.read(schemas.VEHICLE_POSITIONS), "first", output)
+
+
+def test_a_minimal_feed_and_numbered_snapshot_files_are_enough(spark, output, tmp_path, capsys):
+    # A made-up network of one trip, which is seen 6 minutes late by poll 10 and 6 minutes early by poll 9.
+    feed = {
+        "routes": "route_id,route_short_name,route_type\nr,R,3",
+        "trips": "route_id,service_id,trip_id\nr,s,1\nr,gone,2",
+        "stop_times": "trip_id,arrival_time,departure_time,stop_id,stop_sequence\n1,10:00:00,,a,1\n1,soon,,b,2",
+        "stops": "stop_id,stop_name,stop_lat,stop_lon\na,A,1,2",
+        "calendar": ",".join(schemas.CALENDAR.columns) + "\ns,1,1,1,1,1,0,0,20250301,20250501",
+        "calendar_dates": "service_id,date,exception_type",
+        "weather_daily": "DATE,PRCP,TMAX,TMIN\n2025-03-01,0,60,50",
+    }
+    for name, content in feed.items():
+        (tmp_path / f"{name}.txt").write_text(content)
+    for number, delay in ((10, 360), (9, -360)):
+        report = {"trip_id": "1.0", "current_stop_sequence": 1, "vehicle_timestamp": 17 * 3600 + delay}
+        snapshot = arrow_table(schemas.VEHICLE_POSITIONS.ddl, [report]).drop_columns(["snapshot_id"])
+        write_csv_file(snapshot, tmp_path / "vehicle_positions.csv" / f"vehicle_positions_{number}.csv")
+
+    raw = DataFolder(spark, str(tmp_path))
+    findings = {f"{table}.{column}": tuple(rest) for table, column, *rest in ingest.check_timetable_feed(raw).collect()}
+    assert len(findings) == 46 and findings["trips.direction_id"] == (False, 2, 2, 0, 0)
+    assert findings["stop_times.arrival_time"] == (True, 2, 0, 1, 0)
+    assert findings["stop_times.stop_id"] == findings["trips.service_id"] == (True, 2, 0, 0, 1)
+    assert findings["calendar_dates.exception_date"] == (True, 0, 0, 0, 0)
+
+    rebuild.rebuild(raw, output)
+    labelled = output.read(schemas.LABELLED_TIMETABLE).select("stop_id", "direction_id", "delay_minutes")
+    assert rows_of(labelled) == [("a", None, -6.0), ("b", None, None)]
+
+    (tmp_path / "trips.txt").write_text("route_id,service_id\nr,s")
+    assert cli.main(["check-feed", "--raw", raw.root]) == 1
+    assert "lacks the column(s) trip_id" in capsys.readouterr().err
+
+
+def test_importing_takes_only_numbered_position_files(spark, output, tmp_path):
+    polls = DataFolder(spark, str(tmp_path / "polls"))
+    # Made-up reports, of which the second is of no use.
+    reports = [{"trip_id": "7.0", "current_stop_sequence": 2, "vehicle_id": "007"}]
+    reports += [{"trip_id": "NA", "speed_mph": math.nan}]
+    snapshot = arrow_table(schemas.VEHICLE_POSITIONS.ddl, reports).drop_columns(["snapshot_id"])
+    for name in ("vehicle_positions_old.csv", "vehicle_positions_3_copy.csv", "trip_updates_1.csv"):
+        write_csv_file(snapshot.select(["trip_id"]), Path(polls.path(name)))
+    with pytest.raises(MissingInputError, match="no file vehicle_positions_"):
+        ingest.import_snapshot_files(polls, output)
+    assert not Path(output.root).exists()
+
+    for number, rows in {2: snapshot, 5: snapshot[:0], 10: snapshot[:1].select(sorted(snapshot.column_names))}.items():
+        write_csv_file(rows, Path(polls.path(f"vehicle_positions_{number}.csv")))
+    imported = ingest.import_snapshot_files(polls, output)
+    expected = [(2, "7", "007", None, True), (2, None, None, None, False), (10, "7", "007", None, True)]
+    assert_rows(imported.select("snapshot_id", "trip_id", "vehicle_id", "speed_mph", "usable"), expected)
+    per_file = spark.read.csv(output.reports.path("imported_snapshots.csv"), header=True)
+    assert_rows(per_file, [("2", "2", "1"), ("10", "1", "0")])
+    assert stages.positions_folder(polls, output).read(schemas.VEHICLE_POSITIONS).count() == 3
 
 
 @pytest.mark.parametrize(
@@ -200,11 +300,16 @@ def test_weather_outside_the_observed_period_is_not_enough(spark, awkward_dir, o
         ingest.ingest_weather(responses, spark.sql("SELECT DATE '2020-01-01' AS observation_date_local"), output)
 
 
-def test_overviews_leave_the_tables_behind_their_charts(raw, built):
+def test_overviews_leave_the_tables_behind_their_charts(spark, raw, built, awkward_dir):
     assert cli.main(["schedule-report", "--raw", raw.root, "--output", built.root]) == 0
     assert cli.main(["delay-report", "--output", built.root]) == 0
-    assert len(list(Path(built.root).glob("schedule_report/*.csv/_SUCCESS"))) == 9
-    assert len(list(Path(built.root).glob("delay_report/*.csv/_SUCCESS"))) == 7
+    charts = [path for path in Path(built.root).glob("*_report/*.csv") if path.stem != "totals"]
+    assert len(charts) == 15 and Path(built.path("schedule_report/totals.csv/_SUCCESS")).exists()
+    for path in charts:
+        statement = sql.statement(path.parent.name if path.stem == "overview" else path.stem)
+        columns, rows = run_sql(awkward_dir, statement)
+        schema = from_arrow_schema(pa.table(list(zip(*rows)), columns).schema)
+        assert_matches_sql(spark.read.load(str(path), "csv", schema, **READ_OPTIONS), awkward_dir, statement)
 
 
 def test_a_named_query_from_the_command_line(spark, awkward_dir, output):
@@ -217,5 +322,5 @@ def test_a_stream_follows_the_archive_that_ingest_keeps(spark, awkward_dir, buil
     assert cli.main(["ingest-vehicles", "--raw", awkward_dir, "--output", built.root]) == 0
     landing = built.path("vehicle_positions.csv")
     assert cli.main(["stream", "snapshot_reports", "--landing", landing, "--output", built.root]) == 0
-    tallies = spark.read.parquet(built.path("streams/snapshot_reports/table"))
+    tallies = upserts.SNAPSHOT_REPORTS.read(spark, Destination(built.path("streams/snapshot_reports")))
     assert tallies.groupBy().sum("total_rows").first()[0] == built.read(schemas.VEHICLE_POSITIONS).count() > 0

@@ -5,16 +5,19 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from stopclock.errors import MissingInputError, ValidationError
-from stopclock.ml import clustering, forests, learners, shapley, training
+from stopclock.ml import clustering, layout, learners, shapley, training
 from stopclock.ml.encoding import fit_encoding
+from stopclock.ml.grouped import fit_per_group
 from stopclock.ml.importance import auc_after_shuffling
-from stopclock.ml.kernel import RadialKernel
+from stopclock.ml.kernel import RadialKernel, fit_kernel_machine
 from stopclock.ml.predictor import Predictor
 from stopclock.operators import sampling
+from stopclock.sources import files
 from stopclock.sources.scratch import materialize
 from tests.support import distances_between, frame, pairwise_auc, rows_of
 
@@ -61,6 +64,16 @@ def test_a_capped_encoding_pools_the_rest(spark):
     assert vectors == [[1, 0, 0, 1], [0, 0, 1, 0]]
 
 
+def test_frequent_pooled_unseen_and_null_values_differ_also_after_saving(spark, tmp_path):
+    encoding = fit_encoding(frame(spark, "kind string", [(kind,) for kind in "zzzaabc"]), [], ["kind"], slots=3)
+    path, new = str(tmp_path / "model"), frame(spark, "kind string", [("a",), ("c",), ("unseen",), (None,)])
+    Predictor(PipelineModel([encoding])).save(path)
+    Predictor.load(spark, path).save(path)
+    for own in (encoding, Predictor.load(spark, path).encoding):
+        vectors = {row.kind: row.features.toArray().tolist() for row in own.transform(new).collect()}
+        assert vectors == {"a": [1, 0, 0], "c": [0, 0, 1], "unseen": [0, 0, 0], None: [0, 1, 0]}
+
+
 def test_a_wholly_null_category_gets_no_indicator(spark):
     rows = frame(spark, "x int, kind string", [(1, None), (3, None)])
     encoded_rows = fit_encoding(rows, ["x"], ["kind"]).transform(rows)
@@ -93,6 +106,18 @@ def test_logistic_regression_reaches_the_weighted_optimum(table):
     assert objective(found) <= 1.001 * objective(best)
 
 
+def test_models_per_group_equal_those_fitted_to_each_group_alone(spark, table):
+    with_gaps = {"a": F.expr("if(b > 1, NULL, a * fold)"), "kind": F.expr("if(b < -1, NULL, kind)")}
+    rows = table.where("fold < 3 OR slope = 0").withColumns(with_gaps)
+    seen = rows.where("fold = 1 OR NOT kind <=> 'z'")
+    scored = fit_per_group(seen, "fold", SLOPE).predict(rows)
+    expected = {}
+    for fold in (1, 2):
+        alone = training.fit(seen.where(f"fold = {fold}"), SLOPE, learners.logistic_regression)
+        expected |= dict(alone.predict(rows.where(f"fold = {fold}")).select("row_key", "score").collect())
+    assert dict(scored.select("row_key", "score").collect()) == pytest.approx(expected, abs=0.005)
+
+
 def test_linear_regression_reaches_least_squares_despite_collinear_indicators(table):
     predictor = training.fit(table, AMOUNT, learners.linear_regression)
     inputs, amounts, scores = encoded(predictor, predictor.predict(table), "amount", "score")
@@ -107,8 +132,7 @@ def test_waves_approximate_the_radial_kernel():
 
 
 @pytest.mark.parametrize("learner", [learners.kernel_svm, learners.random_forest(trees=20)], ids=["kernel", "forest"])
-def test_a_curved_boundary_is_learnt_and_survives_saving(spark, table, tmp_path, monkeypatch, learner):
-    monkeypatch.setattr(forests, "SHARD_UNIT_ROWS", 60)
+def test_a_curved_boundary_is_learnt_and_survives_saving(spark, table, tmp_path, learner):
     predictor, held_out = training.fit(table.where("fold > 1"), RING, learner), table.where("fold = 1")
     columns = ("row_key", "ring", "predicted", "score")
     scored = rows_of(predictor.predict(held_out).select(*columns))
@@ -123,10 +147,32 @@ def test_a_curved_boundary_is_learnt_and_survives_saving(spark, table, tmp_path,
         loaded.predict(held_out.drop("noise"))
 
 
-def test_a_forest_grown_on_shards_has_all_its_trees_and_is_reproducible(spark, table, monkeypatch):
-    monkeypatch.setattr(forests, "SHARD_UNIT_ROWS", 100)
+@pytest.mark.parametrize(
+    ("learner", "depth"), [(learners.random_forest(trees=4), 16), (learners.regression_forest(trees=4), 10)]
+)
+def test_every_tree_draws_from_all_rows_and_grows_deep(spark, tmp_path, learner, depth):
+    rows = sampling.with_row_keys(spark.range(20_000).selectExpr("hash(id) AS x", "id AS z", "hash(id, 1) & 1 AS y"))
+    forest = training.fit(rows, training.Recipe("y", ["x", "z"], is_class=depth == 16, is_complete=True), learner).model
+    forest.save(str(tmp_path / "forest"))
+    roots = spark.read.parquet(f"{tmp_path}/forest/data").where("nodeData.id = 0").select("nodeData.rawCount")
+    assert [row.rawCount for row in roots.collect()] == pytest.approx([20_000] * 4, rel=0.03)
+    assert max(tree.depth for tree in forest.trees) == depth
+
+
+def test_a_machine_that_runs_out_of_passes_says_so(table, caplog):
+    def hasty(data):
+        return [fit_kernel_machine(data.rows, RadialKernel(width=4, gamma=0.3), max_passes=1)]
+
+    training.fit(table, RING, hasty)
+    assert "hasn't converged after 1 passes" in caplog.text
+
+
+def test_a_forest_is_the_same_however_its_rows_lie_and_on_any_number_of_cores(spark, table, monkeypatch):
+    monkeypatch.setattr(layout, "MIN_ROWS_PER_TASK", 200)
     learner = learners.regression_forest(trees=10)
-    first, second = (training.fit(rows, AMOUNT, learner) for rows in (table, table.repartition(3)))
+    first = training.fit(table, AMOUNT, learner)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 3)
+    second = training.fit(table.repartition(3), AMOUNT, learner)
     weights = {row.feature: row.weight for row in first.input_weights(spark).collect()}
     assert first.model.getNumTrees == len(first.model.trees) == 10
     assert sum(weights.values()) == pytest.approx(1)
@@ -166,6 +212,17 @@ def test_cross_validation_hides_each_fold_and_reports_failures(table):
         training.cross_validate(table, SLOPE, kinds, {2: "true"}, on_failure=failures.append)
 
 
+def test_a_folds_scratch_tables_are_released(spark, table):
+    made = []
+
+    def hoarding(data):
+        made.extend(materialize(data.rows).inputFiles())
+        return learners.majority_class(data)
+
+    assert training.cross_validate(table, RING, {"model": hoarding}, {1: "fold = 1"}).count() == 300
+    assert made and not any(files.exists(spark, path) for path in made)
+
+
 def test_shuffling_costs_most_where_the_signal_is(table):
     predictor = training.fit(table, SLOPE, learners.logistic_regression)
     losses = {row.feature: row for row in auc_after_shuffling(predictor, table, "slope").collect()}

@@ -112,6 +112,14 @@ def test_balanced_models_and_scoring_with_the_saved_one(tables, dataset):
     assert pairwise_auc(scored.is_delayed, scored.delay_probability) > 0.65
 
 
+def test_a_model_that_was_saved_and_loaded_scores_every_real_row(spark, medium_dir, dataset):
+    scored = models.saved_model_scoring(spark, medium_dir).toPandas()
+    assert Counter(zip(scored.source_trip_id, scored.source_sequence)) == visits_of(dataset)
+    decided = scored[scored.delay_probability != 0.5]
+    assert (decided.predicted_is_delayed == (decided.delay_probability > 0.5)).all()
+    assert pairwise_auc(scored.is_delayed, scored.delay_probability) > 0.65
+
+
 def test_strict_comparison(spark, tables, dataset):
     folds = modelling.compare_strict_models(tables).toPandas()
     means = folds.groupby("model").mean()

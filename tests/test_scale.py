@@ -1,11 +1,15 @@
 """Properties of the physical plans that small results don't reveal but large clusters depend on."""
 
 import re
+from collections import Counter
 
 import pytest
 
-from stopclock.errors import MissingInputError
+from stopclock.errors import MissingInputError, ValidationError
+from stopclock.network import Network
+from stopclock.operators import profiling, ranking
 from stopclock.operators.joins import attach
+from stopclock.operators.neighbours import nearest_neighbours
 from stopclock.queries.catalogue import QUERIES
 from stopclock.sources import folder, scratch
 
@@ -52,6 +56,39 @@ def test_a_delay_figure_reads_only_the_columns_that_it_needs(large, small_dir, p
     }
 
 
+def test_the_training_rows_parse_the_stop_times_only_once(large, small_dir, plan_of, monkeypatch):
+    plans = []
+
+    def recording(rows):
+        plans.append(plan_of(rows, "formatted"))
+        return scratch.materialize(rows)
+
+    monkeypatch.setattr("stopclock.network.materialize", recording)
+    plans.append(plan_of(Network(large, small_dir).modeling_dataset, "formatted"))
+    assert "".join(plans).count("stop_times.parquet") == 1
+
+
+def test_correlations_aggregate_rows_before_anything_is_repeated_per_pair(large, plan_of):
+    rows = large.range(9).selectExpr("id AS a", "id % 2 AS b")
+    plan = plan_of(profiling.correlations(rows, [("a", "b"), ("a", "a")]))
+    assert plan.rindex("Generate") < plan.rindex("partial_covar_pop")
+
+
+def test_bunched_scores_are_spread_over_tasks(large):
+    large.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    large.conf.set("spark.sql.shuffle.partitions", "16")
+    tally = large.range(4000).selectExpr("1 - id * 1e-12 AS score", "1L AS n")
+    totals = ranking.running_totals(tally, [], "score", ["n"]).selectExpr("spark_partition_id()", "n_running").collect()
+    assert sorted(running for _, running in totals) == list(range(1, 4001))
+    assert max(Counter(task for task, _ in totals).values()) < 1000
+
+
+def test_a_search_tree_that_outgrows_its_limit_is_an_error(spark):
+    points = spark.range(200).selectExpr("id", "array(double(id)) AS vector")
+    with pytest.raises(ValidationError, match="max_tree_bytes"):
+        nearest_neighbours(points, 1, cell_size=10, max_tree_bytes=100)
+
+
 def test_attach_lets_a_hot_key_be_split_even_between_two_aggregates(large, plan_of):
     large.conf.set("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
     large.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")

@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
-from stopclock.errors import MissingInputError
-from stopclock.sources import partitions, schemas, scratch
+from stopclock.errors import MissingInputError, ValidationError
+from stopclock.session import run_together
+from stopclock.sources import csv_files, files, schemas, scratch
 from stopclock.sources.folder import DataFolder
-from stopclock.sources.partitions import MergedTable
+from stopclock.sources.merged import MergedTable
 from stopclock.sources.schemas import Table
-from tests.support import assert_rows, frame, rows_of
+from tests.support import assert_rows, frame, stored_rows
 
 NOTES = Table("notes", {"id": "int", "body": "string"})
 STORED_NOTES = Table("notes", NOTES.columns, written_as=("parquet", "csv"))
@@ -53,6 +54,33 @@ def test_each_file_of_a_folder_may_order_its_columns(spark, tmp_path, line_break
     assert_rows(DataFolder(spark, str(tmp_path), line_breaks).read(NOTES), [(1, "one"), (2, "two"), (3, "id")])
 
 
+def test_a_column_that_a_later_file_lacks_is_named(folder, tmp_path):
+    (tmp_path / "notes.csv").mkdir()
+    (tmp_path / "notes.csv" / "a.csv").write_text("id,body\n1,a long first file\n")
+    (tmp_path / "notes.csv" / "b.csv").write_text("id\n2\n")
+    with pytest.raises(MissingInputError, match="b.csv lacks the column.* body"):
+        folder.parsed(NOTES)
+
+
+def test_a_header_holds_for_its_whole_file_however_long(folder, tmp_path):
+    (tmp_path / "notes.csv").mkdir()
+    (tmp_path / "notes.csv" / "a.csv").write_text("body,id\n" + "".join(f"id,{n}\n" for n in range(25_000)))
+    (tmp_path / "notes.csv" / "b.csv").write_text('\ufeff"id","body"\r\n-1,"id"\r\n', encoding="utf-8")
+    assert_rows(folder.read(NOTES), [(n, "id") for n in range(-1, 25_000)])
+
+
+@pytest.mark.parametrize(("body", "is_split"), [('say ""hi"", twice', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_a_field_has_a_line_break(spark, tmp_path, monkeypatch, body, is_split):
+    monkeypatch.setattr(csv_files, "SPLIT_FROM_BYTES", 1000)
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    rows = [(n, body if n == 900 else "plain") for n in range(1000)]
+    (tmp_path / "notes.txt").write_text("id,body\n" + "".join(f'{n},"{text}"\n' for n, text in rows))
+    notes = DataFolder(session, str(tmp_path)).read(NOTES)
+    assert (notes.selectExpr("spark_partition_id()").distinct().count() > 1) == is_split
+    assert_rows(notes, [(n, text.replace('""', '"')) for n, text in rows])
+
+
 def test_nested_messages_can_be_json_lines(folder, tmp_path):
     (tmp_path / "vehicle_feed.json").write_text('{"snapshot_id": 4, "entity": [{"vehicle": {"stop_id": "s"}}]}\n')
     assert folder.read(schemas.VEHICLE_FEED).selectExpr("snapshot_id", "entity[0].vehicle.stop_id").first() == (4, "s")
@@ -88,41 +116,58 @@ def test_a_half_written_table_is_refused(folder, tmp_path):
 def test_scratch_folders_lie_in_the_checkpoint_folder(spark):
     first, second = scratch.scratch_folder(spark), scratch.scratch_folder(spark)
     assert first != second
-    assert first.startswith(spark.conf.get("spark.checkpoint.dir", None) or "")
+    assert Path(first).parent == Path(second).parent == Path(spark.conf.get("spark.checkpoint.dir"))
+
+
+def test_short_lived_tables_go_with_their_block_and_no_others(spark):
+    kept = scratch.scratch_folder(spark)
+    with scratch.short_lived(spark):
+        (inner,) = run_together(spark, [lambda: scratch.materialize(spark.range(3))])
+        outer, inner_file = scratch.materialize(inner, kept), inner.inputFiles()[0]
+        assert files.exists(spark, inner_file)
+    assert not files.exists(spark, inner_file)
+    assert outer.count() == 3
 
 
 class TestMergedTable:
-    DDL = "key int, total bigint, part int"
+    DDL = "key int, total bigint"
 
     @staticmethod
     def add_up(rows):
-        return rows.groupBy("key", "part").sum("total").toDF("key", "part", "total")
+        return rows.groupBy("key").sum("total").toDF("key", "total")
 
     @pytest.fixture
     def table(self, spark, tmp_path):
-        first = frame(spark, self.DDL, [(1, 10, 1), (2, 20, 2), (3, 30, None)])
-        table = MergedTable(spark, str(tmp_path), first.schema, "part")
-        assert rows_of(table.read()) == []
-        table.merge(first, "first", self.add_up)
+        table = MergedTable(spark, str(tmp_path), self.add_up)
+        with pytest.raises(MissingInputError):
+            table.read()
+        table.merge(frame(spark, self.DDL, [(1, 10), (2, 20), (None, 30)]), 0)
         return table
 
-    def test_only_touched_partitions_are_rewritten_and_a_repeated_load_is_ignored(self, spark, table):
-        untouched = sorted(Path(table.root, "table", "part=2").iterdir())
+    def test_a_load_writes_only_its_own_rows_and_a_repeated_load_is_ignored(self, spark, table):
+        earlier = {path: path.stat().st_mtime_ns for path in Path(table.root).rglob("*.parquet")}
         for _ in range(2):
-            table.merge(frame(spark, self.DDL, [(1, 1, 1), (3, 3, None)]), "second", self.add_up)
-        assert_rows(table.read(), [(1, 11, 1), (2, 20, 2), (3, 33, None)])
-        assert sorted(Path(table.root, "table", "part=2").iterdir()) == untouched
-
-    def test_a_stop_between_two_partitions_is_repaired(self, spark, table, monkeypatch):
-        replace = partitions.replace_partitions
-
-        def stop_half_way(rows, path, partition):
-            replace(rows.where("part = 1"), path, partition)
-            raise InterruptedError
-
-        load = frame(spark, self.DDL, [(1, 1, 1), (2, 2, 2)])
-        with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-            patch.setattr(partitions, "replace_partitions", stop_half_way)
-            table.merge(load, "second", self.add_up)
-        table.merge(load, "second", self.add_up)
-        assert_rows(table.read(), [(1, 11, 1), (2, 22, 2), (3, 30, None)])
+            table.merge(frame(spark, self.DDL, [(1, 1), (None, 3)]), 1)
+        assert_rows(table.read(), [(1, 11), (2, 20), (None, 33)])
+        assert all(path.stat().st_mtime_ns == written for path, written in earlier.items())
+        assert stored_rows(table.root) == 5
+
+    def test_a_load_that_was_written_but_not_committed_is_invisible_and_replaced(self, spark, table):
+        # A made-up torn file, as a stopped writer may leave one.
+        Path(table.root, "runs", "1").mkdir()
+        Path(table.root, "runs", "1", "part-0.parquet").write_text("torn")
+        assert_rows(table.read(), [(1, 10), (2, 20), (None, 30)])
+        table.merge(frame(spark, self.DDL, [(1, 1), (2, 2)]), 1)
+        assert_rows(table.read(), [(1, 11), (2, 22), (None, 30)])
+
+    def test_a_load_out_of_turn_is_refused(self, spark, table):
+        with pytest.raises(ValidationError, match="holds 1 load"):
+            table.merge(frame(spark, self.DDL, []), 2)
+
+    def test_runs_are_compacted_and_a_writer_removes_only_its_own(self, spark, table):
+        restarted = MergedTable(spark, table.root, self.add_up)
+        for number in range(1, 17):
+            restarted.merge(frame(spark, self.DDL, [(1, 1)] * (number % 2)), number)
+        assert [Path(run).name for run in table.runs_in_use()] == ["16", "15", "7"]
+        assert {int(run.name) for run in Path(table.root, "runs").iterdir()} == {0, *range(7, 17)}
+        assert_rows(table.read(), [(1, 18), (2, 20), (None, 30)])

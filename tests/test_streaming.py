@@ -1,5 +1,7 @@
 """Each live table ends up equal to its batch result, although files arrive in disorder and the stream restarts."""
 
+import shutil
+from contextlib import suppress
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,11 +11,20 @@ from pyspark.errors import StreamingQueryException
 from stopclock.jobs import modelling
 from stopclock.ml import lateness
 from stopclock.network import Network
+from stopclock.sources import files
 from stopclock.sources.folder import DataFolder
-from stopclock.sources.partitions import MergedTable
-from stopclock.streaming import live, sql
+from stopclock.streaming import live, sql, upserts
 from stopclock.streaming.runner import Destination, position_stream, vehicle_message_stream
-from tests.support import assert_matches_sql, part_of, read_report, read_table, rows_of, run_sql, write_csv_file
+from tests.support import (
+    assert_matches_sql,
+    part_of,
+    read_report,
+    read_table,
+    rows_of,
+    run_sql,
+    stored_rows,
+    write_csv_file,
+)
 
 
 @pytest.fixture(scope="module")
@@ -23,11 +34,15 @@ def network(spark, awkward_dir):
 
 @pytest.fixture
 def replay(spark, awkward_dir, tmp_path):
-    """Lands the positions, which are in random order, as three files, and restarts the stream before the last."""
+    """Lands the positions, which are in random order, as three files, and restarts the stream before the last.
+
+    The second file orders its columns differently.
+    """
 
     def replay(start):
         positions, landing = read_table(awkward_dir, "vehicle_positions"), tmp_path / "landing"
-        for delivery in ({"a": positions[:400], "b": positions[400:700]}, {"c": positions[700:]}):
+        reordered = positions[400:700].select(sorted(positions.column_names))
+        for delivery in ({"a": positions[:400], "b": reordered}, {"c": positions[700:]}):
             for name, rows in delivery.items():
                 write_csv_file(rows, landing / f"{name}.csv")
             table = start(position_stream(spark, str(landing), 1), Destination(str(tmp_path / "live"))).finish()
@@ -49,21 +64,44 @@ def test_tables_against_the_timetable(network, awkward_dir, replay, job, stateme
     assert_matches_sql(table, awkward_dir, sql.statement(statement))
 
 
-def test_a_batch_that_was_stored_but_not_acknowledged_counts_once(network, awkward_dir, replay, monkeypatch):
-    merge = MergedTable.merge
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [(live.snapshot_reports, "snapshot_delay_summary"), (live.route_punctuality, "hourly_route_punctuality")],
+)
+def test_no_stop_around_any_commit_counts_a_batch_twice(network, awkward_dir, replay, monkeypatch, job, statement):
+    create_marker, stops = files.create_marker, []
 
-    def stop_after_the_second_batch(table, load, load_id, combine):
-        merge(table, load, load_id, combine)
-        if load_id == "batch-1":
-            raise RuntimeError("stopped")
+    def stop_before_and_then_after(spark, path):
+        if path in stops:
+            create_marker(spark, path)
+            # A marker's content, even made-up rubbish from a torn write, must not matter.
+            Path(path).write_text("{" * (len(stops) % 4))
+        stops.append(path)
+        raise RuntimeError("stopped")
 
     def start(positions, destination):
-        return live.snapshot_reports(positions, network.timetable, destination)
-
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(MergedTable, "merge", stop_after_the_second_batch)
-        replay(start)
-    assert_matches_sql(replay(start), awkward_dir, sql.statement("snapshot_delay_summary"))
+        for _ in range(4):
+            with suppress(StreamingQueryException):
+                running = job(positions, network.timetable, destination)
+                running.query.awaitTermination()
+                return running
+        return job(positions, network.timetable, destination)
+
+    monkeypatch.setattr(files, "create_marker", stop_before_and_then_after)
+    assert_matches_sql(replay(start), awkward_dir, sql.statement(statement))
+    assert len(stops) == 6
+
+
+def test_a_small_batch_writes_few_rows_and_the_table_is_right_after_each(spark, network, awkward_dir, tmp_path):
+    positions, landing = read_table(awkward_dir, "vehicle_positions"), tmp_path / "landing"
+    seen, destination, sizes = shutil.copytree(awkward_dir, tmp_path / "seen"), Destination(str(tmp_path / "live")), []
+    for start, end in ((0, len(positions) - 10), (len(positions) - 10, len(positions))):
+        write_csv_file(positions[start:end], landing / f"from-{start}.csv")
+        pq.write_table(positions[:end], seen / "vehicle_positions.parquet")
+        live.worst_delays(position_stream(spark, str(landing)), network.timetable, destination).finish()
+        assert_matches_sql(upserts.WORST_DELAYS.read(spark, destination), seen, sql.statement("worst_delays"))
+        sizes.append(stored_rows(destination.table_path))
+    assert sizes[0] > 100 and 0 < sizes[1] - sizes[0] <= 10
 
 
 def test_reports_served_again_are_recognised_after_a_restart(spark, awkward_dir, replay, tmp_path):
