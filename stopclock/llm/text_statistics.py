@@ -12,6 +12,9 @@ from stopclock.llm.texts import per_text
 # The punctuation of ordinary prose. All other ASCII punctuation counts as symbols.
 PROSE_PUNCTUATION = ".,;:'\"()-"
 
+# Any long text reuses its words, so their variety is measured within stretches of this many.
+STRETCH_WORDS = 256
+
 _SYMBOLS = "".join(sorted(set(string.punctuation) - set(PROSE_PUNCTUATION)))
 _GROUPS = (string.ascii_letters, string.ascii_uppercase, string.digits, _SYMBOLS, ".?!")
 _MEMBERSHIP = np.array([[chr(byte) in group for byte in range(256)] for group in _GROUPS], np.int64)
@@ -47,6 +50,7 @@ def _measure(text: bytes) -> Statistics:
     tally = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     letters, capitals, digits, symbols, sentence_ends = (_MEMBERSHIP @ tally).tolist()
     lines, uses = [line for line in map(bytes.strip, text.splitlines()) if line], Counter(words)
+    distinct = sum(len(set(words[start : start + STRETCH_WORDS])) for start in range(0, len(words), STRETCH_WORDS))
     return Statistics(
         words=float(len(words)),
         bytes_per_word=len(text) / len(words),
@@ -57,7 +61,7 @@ def _measure(text: bytes) -> Statistics:
         symbol_share=symbols / len(text),
         sentence_ends_per_word=sentence_ends / len(words),
         short_word_share=sum(count for word, count in uses.items() if len(word) <= 3 and word.isalpha()) / len(words),
-        distinct_word_share=len(uses) / len(words),
+        distinct_word_share=distinct / len(words),
         top_word_share=max(uses.values()) / len(words),
         repeated_pair_share=1 - (len(set(zip(words, words[1:]))) + 1) / len(words),
         repeated_line_share=1 - len(set(lines)) / len(lines),

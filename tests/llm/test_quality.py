@@ -57,6 +57,7 @@ def test_odd_documents_get_scores(spark, model):
     rows = [(1, None), (2, ""), (3, " \n"), (None, prose(1, 300_000)), (4, "x"), (4, "x")]
     scored = records(with_quality_scores(documents(spark, rows).selectExpr("*", "'stale' AS score"), model))
     assert len(scored) == 6 and all(0 < row["score"] < 1 for row in scored)
+    assert [row["predicted"] for row in scored if row["doc_id"] is None] == [1]
     assert len({row["score"] for row in scored if row["doc_id"] in (1, 2, 3)}) == 1
     assert records(with_quality_scores(documents(spark, []), model)) == []
 
