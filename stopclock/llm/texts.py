@@ -40,8 +40,7 @@ def per_text(measure: Callable[..., Any], ddl: str, text: Column | str = "text",
 
 def word_starts(text: bytes) -> np.ndarray:
     """The byte offset of each word."""
-    data = np.frombuffer(b" " + text, np.uint8)
-    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    is_space = _is_space(b" " + text)
     return np.flatnonzero(is_space[:-1] > is_space[1:])
 
 
@@ -63,8 +62,29 @@ def word_hashes(words: Sequence[bytes]) -> np.ndarray:
     return np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
 
 
+def word_hashes_of_batch(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Another 64-bit hash of each word of all texts, and each text's number of words. No word becomes an object."""
+    pieces = list(each_text(texts))
+    data = b" ".join([b"", *pieces, b" " * 8])
+    starts, ends = (np.flatnonzero(np.diff(_is_space(data))) + 1).reshape(-1, 2).T
+    # A word is read eight bytes at a time, and its hash is the sum of theirs, each salted with the bytes still to go.
+    reads = (ends - starts + 7) // 8
+    first_reads = np.cumsum(reads) - reads
+    places = np.repeat(starts - 8 * first_reads, reads) + 8 * np.arange(reads.sum())
+    to_go = (np.repeat(ends, reads) - places).astype(np.uint64)
+    values = np.ndarray(len(data) - 7, "<u8", data, strides=1)[places] << 64 - 8 * np.minimum(to_go, 8)
+    text_ends = np.cumsum([len(piece) + 1 for piece in pieces])
+    hashes = np.add.reduceat(scramble(scramble(values) + to_go), first_reads)
+    return hashes, np.diff(starts.searchsorted(text_ends), prepend=0)
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """A 64-bit hash of every `width` consecutive words, from the words' hashes. Fewer words give none."""
     if len(hashes) < width:
         return hashes[:0]
     return np.correlate(hashes, np.cumprod(np.full(width, _GOLDEN)))
+
+
+def _is_space(text: bytes) -> np.ndarray:
+    data = np.frombuffer(text, np.uint8)
+    return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))

@@ -1,7 +1,7 @@
 """Which stretches of a document may repeat which stretches of earlier ones, judged by the hashes of word windows.
 
 This is the one step of substring deduplication that shuffles something for every word. Windows therefore travel in
-packed blocks, at about eleven bytes each, instead of as rows.
+packed blocks instead of as rows, which takes about eleven bytes each while blocks hold dozens of them.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from stopclock.functions.sql import named
 from stopclock.llm.frames import slices
-from stopclock.llm.texts import each_text, scramble, window_hashes, word_hashes
+from stopclock.llm.texts import scramble, window_hashes, word_hashes_of_batch
 from stopclock.session import shuffle_partitions
 
 # Links are kept per stretch of this many windows, so that a long document isn't sent whole to each of its witnesses.
@@ -35,21 +35,24 @@ def witness_links(texts: DataFrame, width: int) -> DataFrame:
     such windows, and that the words [`witness_start`, `witness_end`) of `witness_id` hold their counterparts.
     """
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(shuffle_partitions(texts.sparkSession), text_bytes // _TEXT_BYTES_PER_BUCKET)
+    buckets = max(4 * shuffle_partitions(texts.sparkSession), text_bytes // _TEXT_BYTES_PER_BUCKET)
 
     def deal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in slices(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
                 yield _pack(_salt_crowds(_windows(batch[some], width)), buckets)
 
-    def pair_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = np.concatenate([np.empty(0, _WINDOW), *(_unpack(batch["block"]) for batch in batches)])
+    def pair_windows(bucket: pa.Table) -> pa.Table:
+        windows = np.concatenate([_unpack(block) for block in bucket["block"].to_pylist()]).view(_WINDOW).ravel()
         sides = [windows.take(side) for side in _repeats(windows)]
-        yield pa.record_batch([side[name].copy() for side in sides for name in ("doc_id", "position")], _REPEATS)
+        return pa.table([side[name].copy() for side in sides for name in ("doc_id", "position")], _REPEATS)
 
-    blocks = texts.mapInArrow(deal_windows, "bucket int, block binary").repartitionById(buckets, "bucket")
+    # Salting depends on which documents share a batch, so a task that is run again must meet them in the same order.
     return (
-        blocks.mapInArrow(pair_windows, "doc_id bigint, at int, witness_id bigint, witness_at int")
+        texts.sortWithinPartitions("doc_id", "text")
+        .mapInArrow(deal_windows, "bucket int, block binary")
+        .groupBy("bucket")
+        .applyInArrow(pair_windows, "doc_id bigint, at int, witness_id bigint, witness_at int")
         .groupBy("doc_id", "witness_id", *named(own=f"at DIV {STRETCH}", other=f"witness_at DIV {STRETCH}"))
         .agg(
             *named(start="min(at)", end=f"max(at) + {width}"),
@@ -60,12 +63,12 @@ def witness_links(texts: DataFrame, width: int) -> DataFrame:
 
 
 def _windows(docs: pa.RecordBatch, width: int) -> np.ndarray:
-    hashes = [window_hashes(word_hashes(text.split()), width) for text in each_text(docs["text"])]
-    counts = np.array([len(own) for own in hashes])
-    windows = np.empty(counts.sum(), _WINDOW)
-    windows["hash"] = scramble(np.concatenate(hashes))
-    windows["doc_id"] = np.repeat(docs["doc_id"].to_numpy(), counts)
-    windows["position"] = np.arange(len(windows)) - np.repeat(np.cumsum(counts) - counts, counts)
+    hashes, counts = word_hashes_of_batch(docs["text"])
+    fitting = np.maximum(counts - width + 1, 0)
+    windows = np.empty(fitting.sum(), _WINDOW)
+    positions = np.arange(len(windows)) - np.repeat(np.cumsum(fitting) - fitting, fitting)
+    windows["hash"] = scramble(window_hashes(hashes, width)[np.repeat(np.cumsum(counts) - counts, fitting) + positions])
+    windows["doc_id"], windows["position"] = np.repeat(docs["doc_id"].to_numpy(), fitting), positions
     return windows
 
 
@@ -104,33 +107,13 @@ def _pack(windows: np.ndarray, buckets: int) -> pa.RecordBatch:
     In that order the high bytes of ids and positions form long runs, which the shuffle's compression removes.
     """
     bucket_of = (windows["hash"] % buckets).astype(np.min_scalar_type(buckets))
-    order = np.argsort(bucket_of, kind="stable")
     used, counts = np.unique(bucket_of, return_counts=True)
-    data = np.empty(windows.nbytes, np.uint8)
-    for places, plane in zip(_byte_places(counts), _planes(windows.take(order))):
-        data[places] = plane
-    offsets = (np.cumulative_sum(counts, include_initial=True) * _WINDOW.itemsize).astype(np.int64)
-    blocks = pa.Array.from_buffers(pa.large_binary(), len(used), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
-    return pa.record_batch({"bucket": used.astype(np.int32), "block": blocks.cast(pa.binary())})
-
-
-def _unpack(blocks: pa.Array) -> np.ndarray:
-    counts = pc.binary_length(blocks).to_numpy() // _WINDOW.itemsize
-    data = np.frombuffer(b"".join(blocks.to_pylist()), np.uint8)
-    windows = np.empty(counts.sum(), _WINDOW)
-    for places, plane in zip(_byte_places(counts), _planes(windows)):
-        plane[:] = data[places]
-    return windows
-
-
-def _planes(windows: np.ndarray) -> np.ndarray:
-    return windows.view(np.uint8).reshape(-1, _WINDOW.itemsize).T
+    rows = windows.take(np.argsort(bucket_of, kind="stable")).view(np.uint8).reshape(-1, _WINDOW.itemsize)
+    ends = np.cumsum(counts).tolist()
+    blocks = [rows[start:end].tobytes("F") for start, end in zip([0, *ends], ends)]
+    return pa.record_batch({"bucket": used.astype(np.int32), "block": pa.array(blocks, pa.binary())})
 
 
-def _byte_places(counts: np.ndarray) -> Iterator[np.ndarray]:
-    """For each byte of a window in turn, where all windows keep it in consecutive blocks of `counts` windows."""
-    step = np.repeat(counts, counts)
-    places = np.arange(len(step)) + np.repeat((np.cumsum(counts) - counts) * (_WINDOW.itemsize - 1), counts)
-    for _ in range(_WINDOW.itemsize):
-        yield places
-        places += step
+def _unpack(block: bytes) -> np.ndarray:
+    """A block's windows as rows of bytes."""
+    return np.frombuffer(block, np.uint8).reshape(_WINDOW.itemsize, -1).T.copy()
