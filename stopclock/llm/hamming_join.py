@@ -112,20 +112,23 @@ def _united(leaders: np.ndarray, one: np.ndarray, other: np.ndarray) -> np.ndarr
 
 def _deal_into_tries(fingerprints: DataFrame, blocks: int, trie_size: int) -> DataFrame:
     """Each `fingerprint` once per trie that holds it. A trie is named by a `mask` and the bits `shared` under it."""
-    members, masks, dealt = fingerprints.selectExpr("fingerprint", "0L AS mask"), [0], []
-    while masks:
-        # The masks depend on the number of blocks and rounds only, not on the number of fingerprints.
-        pairs = np.array([(mask % 2**64, finer) for mask in masks for finer in _finer_masks(mask, blocks)], np.uint64)
-        table = pa.table(list(pairs.view(np.int64).T.copy()), ["mask", "finer"])
-        members = members.join(F.broadcast(fingerprints.sparkSession.createDataFrame(table)), "mask")
-        members = derive(members, mask="finer", shared="fingerprint & finer").drop("finer")
+
+    @F.arrow_udf("array<bigint>")
+    def finer_masks(masks: pa.Array) -> pa.Array:
+        return pa.array([_finer_masks(mask, blocks) for mask in masks.to_pylist()], pa.list_(pa.int64()))
+
+    undealt, dealt = fingerprints.withColumn("finer", F.lit(_finer_masks(0, blocks)).cast("array<bigint>")), []
+    while True:
+        members = derive(undealt.select("fingerprint", F.explode("finer").alias("mask")), shared="fingerprint & mask")
         crowded = settle(members.groupBy("mask", "shared").count().where(F.col("count") > trie_size).drop("count"))
+        if crowded.isEmpty():
+            return stack([*dealt, members])
         dealt.append(attach(members, crowded, ["mask", "shared"], "left_anti"))
-        members = attach(members, crowded, ["mask", "shared"], "left_semi")
-        masks = [row.mask for row in crowded.select("mask").distinct().collect()]
-    return stack(dealt)
+        undealt = attach(members, crowded.withColumn("finer", finer_masks("mask")), ["mask", "shared"], "inner")
+        undealt = settle(undealt.select("fingerprint", "finer"))
 
 
 def _finer_masks(mask: int, blocks: int) -> list[int]:
-    free_bits = [1 << bit for bit in range(64) if not mask >> bit & 1]
-    return [mask % 2**64 | sum(free_bits[block::blocks]) for block in range(blocks)]
+    """The mask together with each block of the bits that it leaves free, as signed numbers."""
+    free_bits = [bit for bit in (*(1 << place for place in range(63)), -(2**63)) if not mask & bit]
+    return [mask | sum(free_bits[block::blocks]) for block in range(blocks)]
