@@ -6,6 +6,8 @@ from stopclock.functions.sql import named, one_row_each
 from stopclock.llm.frames import settle
 from stopclock.operators.joins import attach
 
+_EDGES_PER_TASK = 500_000
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """The `root`, or smallest node of the component, for each other `node` of the undirected links (`a`, `b`).
@@ -14,8 +16,10 @@ def component_roots(links: DataFrame) -> DataFrame:
     holds all neighbours of a node.
     """
     edges = settle(links.where("a != b").select(*named(node="greatest(a, b)", root="least(a, b)")).distinct())
+    # No step adds edges, and they are far fewer than the documents for which the session's partitions are sized.
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, edges.count() // _EDGES_PER_TASK)
     while not _are_stars(edges):
-        edges = settle(_small_star(_large_star(edges)))
+        edges = settle(_small_star(_large_star(edges)).coalesce(tasks))
     return edges
 
 
