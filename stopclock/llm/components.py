@@ -12,7 +12,7 @@ _EDGES_PER_TASK = 500_000
 def component_roots(links: DataFrame) -> DataFrame:
     """The `root`, or smallest node of the component, for each other `node` of the undirected links (`a`, `b`).
 
-    The rounds grow with the logarithm of a component's size. Neighbours are only ever aggregated or joined, so no task
+    A component of n nodes takes O(log^2 n) steps at worst. Neighbours are only ever aggregated or joined, so no task
     holds all neighbours of a node.
     """
     edges = settle(links.where("a != b").select(*named(node="greatest(a, b)", root="least(a, b)")).distinct())

@@ -1,7 +1,7 @@
 """Removing passages that an earlier document already holds, with suffix automata of reference shards.
 
 Streaming every document through the automata of the whole corpus would cost shards times documents. So window hashes
-first tell which passages are repeated later on, and where. Only those passages make up the reference, and a stretch of
+first tell which passages are repeated later on, and where. Only those passages go into the shards, and a stretch of
 a document visits only the shards that hold its witnesses. What is removed is decided by the automata alone, on the
 words themselves: a collision of the 64-bit hashes could leave a window in, but can never take one out.
 """
@@ -46,8 +46,8 @@ def remove_repeated_spans(
     within a document, or between rows of one doc_id, stay. A row without a doc_id neither loses words nor causes
     others to lose them.
 
-    An automaton covers about `shard_words` words, at some 30 bytes each. The automata are broadcast while the
-    reference has at most `broadcast_words` words; beyond that, each is copied only to the tasks that need it.
+    An automaton covers about `shard_words` words, at some 30 bytes each. The automata are broadcast while all
+    shards add up to at most `broadcast_words` words; beyond that, each is copied only to the tasks that need it.
     """
     if min_words < 1:
         raise ValueError("min_words must be at least 1.")
@@ -74,7 +74,7 @@ def remove_repeated_spans(
 
 
 def _itinerary(links: DataFrame, passages: DataFrame, shards: int, lane_words: int) -> DataFrame:
-    """Per document, the `stretches` of it that go to a shard: into its reference, or into a `lane` of its visitors.
+    """Per document, the `stretches` of it that go to a shard: into its automaton, or into a `lane` of its visitors.
 
     A shard gets as many lanes as its visitors need, so a passage that all documents share is no burden to one task.
     """

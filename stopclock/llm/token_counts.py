@@ -1,6 +1,6 @@
 """Exact byte-level BPE token counts, by merging many pre-tokens at once.
 
-A batch's distinct pre-tokens lie end to end in one array of symbols. In every round, each of them merges its own
+A batch's distinct pre-tokens lie end to end in one array of symbols. In every step, each of them merges its own
 lowest-ranked pair wherever that occurs. One that has no pair left drops out, and its surviving symbols are its tokens.
 """
 
