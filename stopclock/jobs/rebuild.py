@@ -43,7 +43,8 @@ class Stage:
         return output.path(f"finished_stages/{self.name}.json")
 
     def _file_states(self, raw: DataFolder, output: DataFolder) -> dict[str, list[int]]:
-        return raw.fingerprints(*self.raw_tables) | output.fingerprints(*self.earlier_tables, self.table)
+        source = stages.positions_folder(raw, output) if schemas.VEHICLE_POSITIONS in self.raw_tables else raw
+        return source.fingerprints(*self.raw_tables) | output.fingerprints(*self.earlier_tables, self.table)
 
 
 STAGES = (
@@ -67,7 +68,7 @@ STAGES = (
         stages.measure_delays,
         schemas.STOP_DELAYS,
         raw_tables=(schemas.VEHICLE_POSITIONS,),
-        earlier_tables=(schemas.CLEAN_TIMETABLE, schemas.VEHICLE_POSITIONS),
+        earlier_tables=(schemas.CLEAN_TIMETABLE,),
     ),
     Stage(
         "labelled_timetable",

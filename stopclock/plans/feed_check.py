@@ -18,7 +18,7 @@ READERS = {
 }
 
 # Per table, the ids that must be listed elsewhere, and the tables of which one has to list them.
-REFERENCES = {
+FOREIGN_KEYS = {
     "stop_times": {"trip_id": ("trips",), "stop_id": ("stops",)},
     "trips": {"route_id": ("routes",), "service_id": ("calendar", "calendar_dates")},
 }
@@ -30,16 +30,16 @@ def findings(tables: Mapping[str, DataFrame], present: Mapping[str, Collection[s
 
 
 def _findings_in(table: str, tables: Mapping[str, DataFrame], present: Collection[str]) -> DataFrame:
-    rows, references = tables[table], REFERENCES.get(table, {})
+    rows, foreign_keys = tables[table], FOREIGN_KEYS.get(table, {})
     tests = {
         name: {
             "missing_rows": f"{name} IS NULL",
             "unreadable_rows": f"{name} IS NOT NULL AND {READERS[name](name)} IS NULL" if name in READERS else "false",
-            "dangling_rows": f"{name} IS NOT NULL AND {name}_is_listed IS NULL" if name in references else "false",
+            "dangling_rows": f"{name} IS NOT NULL AND {name}_is_listed IS NULL" if name in foreign_keys else "false",
         }
         for name in rows.columns
     }
-    for name, listers in references.items():
+    for name, listers in foreign_keys.items():
         listed = stack(tables[lister].select(name) for lister in listers).distinct()
         rows = attach(rows, derive(listed, **{f"{name}_is_listed": "true"}), [name])
     counts = {f"{name}_{kind}": f"count_if({test})" for name, own in tests.items() for kind, test in own.items()}
