@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from stopclock.llm.texts import clean_text, each_text, scramble, window_hashes, word_hashes
+from stopclock.llm.texts import each_text, scramble, window_hashes, word_hashes
 
 _EMPTY = np.iinfo(np.uint64).max
 _TEXTS_AT_ONCE = 2048
@@ -39,8 +39,8 @@ class OnePermutationMinHash:
     def fingerprint(self, text: Column | str = "text") -> Column:
         """The bins' low bits, packed into an array of bigints.
 
-        Shingles are made of words with A-Z lower-cased. A text with too few words is one shingle. Null, empty and
-        blank texts have a fingerprint of zeros, so they are like each other and unlike all else.
+        Shingles are made of the words' bytes, valid UTF-8 or not, with A-Z lower-cased. A text with too few words is
+        one shingle. Null, empty and blank texts have a fingerprint of zeros: like each other, unlike all else.
         """
 
         @F.arrow_udf("array<bigint>")
@@ -48,11 +48,12 @@ class OnePermutationMinHash:
             packed = np.zeros((len(texts), self.bins * self.bits // 64), np.uint64)
             for start in range(0, len(texts), _TEXTS_AT_ONCE):
                 some = slice(start, start + _TEXTS_AT_ONCE)
-                packed[some] = self._packed(_densified(self._bin_minima(texts[some])))
+                packed[some] = self._packed(_densified(self._bin_minima(texts[some].fill_null(""))))
             offsets = np.arange(0, packed.size + 1, packed.shape[1], np.int32)
             return pa.ListArray.from_arrays(offsets, packed.view(np.int64).ravel())
 
-        return minhash(clean_text(text))
+        # With no expression in between, a text that another Python function makes stays in the same worker.
+        return minhash((F.col(text) if isinstance(text, str) else text).cast("string"))
 
     def likeness(self, one: Column | str, other: Column | str) -> Column:
         """The Jaccard similarity, from 0 to 1, that two fingerprints suggest; null if either is null."""
