@@ -3,6 +3,9 @@
 An item that may differ by k word edits is split into k + 1 pieces. No k edits can touch them all, so every occurrence
 holds one piece unchanged. Documents are searched for exact pieces, and the surroundings of each hit are verified with
 Myers' edit distance. The pieces are broadcast and the documents are never shuffled.
+
+Thousands of items may share a piece such as "which of the following". Before any is verified, one count over arrays
+therefore rules out those that have too few pairs of words in common with the document. No occurrence is lost that way.
 """
 
 import math
@@ -152,18 +155,50 @@ def _matches(text: str, pieces: Pieces, min_words: int) -> list[tuple]:
 
 
 def _piece_hits(words: np.ndarray, pieces: Pieces) -> dict[int, set[int]]:
-    """The items of which a piece occurs, each with the positions at which it would start if it had no edits."""
-    hits = defaultdict(set)
+    """The items worth verifying, each with the positions at which its pieces say it would start if it had no edits."""
+    positions, hits = _piece_positions(words, pieces), defaultdict(set)
+    if not positions:
+        return hits
+    met = np.fromiter(positions, np.uint64)
+    found = _ranges(pieces.hashes.searchsorted(met, "left"), pieces.hashes.searchsorted(met, "right"))
+    items, item_of = np.unique(pieces.places[found, 0], return_inverse=True)
+    found = found[_shares_enough_pairs(items, words, pieces)[item_of]]
+    for piece, (item, offset) in zip(pieces.hashes[found].tolist(), pieces.places[found].tolist()):
+        hits[item].update(position - offset for position in positions[piece])
+    return hits
+
+
+def _piece_positions(words: np.ndarray, pieces: Pieces) -> dict[int, list[int]]:
+    """Where pieces occur in a document, by their hash."""
+    positions = defaultdict(list)
     for width in pieces.widths:
         windows = window_hashes(words, width)
-        positions = np.flatnonzero(pieces.sieve[windows >> 64 - _SIEVE_BITS])
-        if not len(positions):
+        likely = np.flatnonzero(pieces.sieve[windows >> 64 - _SIEVE_BITS])
+        if not len(likely):
             continue
-        lows, highs = (pieces.hashes.searchsorted(windows[positions], side) for side in ("left", "right"))
-        for position, low, high in np.column_stack([positions, lows, highs])[lows < highs].tolist():
-            for item, offset in pieces.places[low:high].tolist():
-                hits[item].add(position - offset)
-    return hits
+        nearest = pieces.hashes.take(pieces.hashes.searchsorted(windows[likely]), mode="clip")
+        certain = likely[nearest == windows[likely]]
+        for piece, position in zip(windows[certain].tolist(), certain.tolist()):
+            positions[piece].append(position)
+    return positions
+
+
+def _shares_enough_pairs(items: np.ndarray, words: np.ndarray, pieces: Pieces) -> np.ndarray:
+    """Whether each item can occur in a document at all, given that an edit breaks at most two of its word pairs."""
+    bits = len(words).bit_length() + 4
+    in_document = np.zeros(2**bits, bool)
+    in_document[window_hashes(words, 2) >> 64 - bits] = True
+    starts, ends = pieces.item_starts[items], pieces.item_starts[items + 1]
+    pairs = window_hashes(pieces.words[_ranges(starts, ends)], 2)
+    broken_before = np.cumulative_sum(~in_document[pairs >> 64 - bits], include_initial=True)
+    edges = np.cumulative_sum(ends - starts, include_initial=True)
+    return broken_before[edges[1:] - 1] - broken_before[edges[:-1]] <= 2 * pieces.budgets[items]
+
+
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The numbers of all ranges [start, end), one range after another."""
+    lengths = ends - starts
+    return np.repeat(ends - np.cumsum(lengths), lengths) + np.arange(lengths.sum())
 
 
 def _surroundings(starts: set[int], length: int, budget: int) -> Iterator[tuple[int, int]]:

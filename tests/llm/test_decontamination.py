@@ -1,9 +1,11 @@
 import random
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from stopclock.llm import decontamination
 from stopclock.llm.decontamination import decontaminate, with_benchmark_matches
 from stopclock.llm.edit_distance import best_occurrence, distances
 from tests.llm.corpus import by_id, documents, plan_of, prose, records
@@ -62,6 +64,33 @@ def test_matches_equal_brute_force(spark, shard_bytes):
     assert set(by_id(clean, "text")) == set(range(150)) - {doc_id for doc_id, _, _ in expected} != set()
 
 
+def test_of_items_that_share_a_template_only_the_quoted_one_is_verified(monkeypatch):
+    template, verified = "Which of the following is", []
+    items = [f"{template} {prose(number, 35)}" for number in range(2000)]
+    pieces = decontamination._split_items(pa.table({"item_id": range(2000), "text": items}), 0.2, 6)
+
+    def counting(*arguments):
+        verified.append(arguments)
+        return best_occurrence(*arguments)
+
+    monkeypatch.setattr(decontamination, "best_occurrence", counting)
+    text = " ".join([*(f"{template} {prose(5000 + number, 100)}" for number in range(20)), items[7]])
+    assert [match[:2] for match in decontamination._matches(text, pieces, 6)] == [(7, 0)]
+    assert len(verified) <= 21
+
+
+@pytest.mark.parametrize("replacement", [[], ["x"]], ids=["deleted", "substituted"])
+def test_edits_that_each_break_two_pairs_are_found_up_to_the_budget(spark, replacement):
+    item = [f"w{number}" for number in range(40)]
+
+    def edited(edits):
+        return " ".join(sum((replacement if at in range(1, 4 * edits, 4) else [item[at]] for at in range(40)), []))
+
+    docs = documents(spark, [(edits, edited(edits)) for edits in range(10)])
+    found = by_id(with_benchmark_matches(docs, frame(spark, ITEM, [(1, " ".join(item))])), "matches")
+    assert [[match["edits"] for match in found[edits]] for edits in range(10)] == [*([n] for n in range(9)), []]
+
+
 def test_odd_documents_and_items(spark):
     reworded = "WHICH of the following\n“rivers” runs through the most capital cities"
     long_text = f"{prose(1, 200_000)} {reworded}!"
