@@ -11,7 +11,7 @@ from collections import deque
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from stopclock.llm.spans import Span
+from stopclock.llm.spans import Span, merged
 
 _PERCENT = re.compile(rb"%([0-9A-Fa-f]{2})")
 _UNICODE = re.compile(
@@ -24,6 +24,9 @@ _UNICODE = re.compile(
 )
 _FULLWIDTH_SHIFT = 0xFEE0
 
+# The rest of a word and two more on its line, in either direction. No secret has more words than `name = value`.
+_CONTEXT = re.compile(rb"([^ \n]*+)(?: ++[^ \n]*+){0,2}")
+
 # Either base64 alphabet. A line of 60 or more digits may go on in the next, as in mail and PEM files.
 _DIGIT = rb"[A-Za-z0-9+/_-]"
 _BASE64 = re.compile(rb"%s{16,}(?:(?<=%s{60})\r?\n%s+)*={0,2}" % (_DIGIT, _DIGIT, _DIGIT))
@@ -84,24 +87,29 @@ def unwrap(text: bytes, allowance: int) -> Iterator[tuple[Layer, bool]]:
 
 
 def _inner_layers(layer: Layer, most_bytes: int) -> Iterator[Layer]:
-    decoders = (
-        _unescaped_lines(layer, "url", _PERCENT, lambda escape: bytes([int(escape[1], 16)])),
-        _unescaped_lines(layer, "unicode", _UNICODE, _plain_character),
-        _base64_blobs(layer),
-        _decompressed(layer, most_bytes),
-    )
+    decoders = _unescaped(layer), _base64_blobs(layer), _decompressed(layer, most_bytes)
     return (inner for decoder in decoders for inner in decoder if inner.data)
 
 
-def _unescaped_lines(
-    layer: Layer, name: str, escapes: re.Pattern, plain: Callable[[re.Match], bytes]
-) -> Iterator[Layer]:
-    data, end = layer.data, 0
-    while escape := escapes.search(data, end):
-        start = data.rfind(b"\n", 0, escape.start()) + 1
-        end = data.find(b"\n", escape.end()) + 1 or len(data)
-        decoded, to_outer = _rewrite(data, start, end, escapes, plain)
-        yield Layer(decoded, name, layer, to_outer)
+def _unescaped(layer: Layer) -> Iterator[Layer]:
+    """Each stretch of escapes, once for every kind in it. The plain text between stretches isn't copied."""
+    kinds = ("url", _PERCENT, lambda escape: bytes([int(escape[1], 16)])), ("unicode", _UNICODE, _plain_character)
+    stretches = merged(span for _, escapes, _ in kinds for span in _around(escapes, layer.data))
+    for name, escapes, plain in kinds:
+        for start, end in stretches:
+            if escapes.search(layer.data, start, end):
+                decoded, to_outer = _rewrite(layer.data, start, end, escapes, plain)
+                yield Layer(decoded, name, layer, to_outer)
+
+
+def _around(escapes: re.Pattern, data: bytes) -> Iterator[Span]:
+    """Each word that holds an escape, with its context."""
+    backwards, word_end = b"", 0
+    while escape := escapes.search(data, word_end):
+        backwards = backwards or data[::-1]
+        before, after = _CONTEXT.match(backwards, len(data) - escape.start()), _CONTEXT.match(data, escape.end())
+        yield len(data) - before.end(), after.end()
+        word_end = after.end(1)
 
 
 def _plain_character(escape: re.Match) -> bytes:
