@@ -2,6 +2,9 @@
 
 A batch's distinct pre-tokens lie end to end in one array of symbols. In every step, each of them merges its own
 lowest-ranked pair wherever that occurs. One that has no pair left drops out, and its surviving symbols are its tokens.
+
+A pre-token takes one step for each rank in it, so it is first cut between any two bytes that no merge can join. That
+leaves its tokens as they are, and keeps text without spaces from taking thousands of steps.
 """
 
 import re
@@ -59,7 +62,10 @@ def _count(texts: pa.Array, vocabulary: Vocabulary, ranks: pd.Index) -> np.ndarr
     data = b"".join(segment for own in segments for segment in own)
     segment_edges = np.cumsum([0, *(len(segment) for own in segments for segment in own)])
 
-    edges = _pre_token_edges(data, segment_edges, vocabulary.classes)
+    is_edge = _pre_token_edges(data, segment_edges, vocabulary.classes)
+    byte_pairs = np.ndarray(max(len(data) - 1, 0), ">u2", data, strides=1)
+    is_edge[1:-1] |= ~vocabulary.can_join[byte_pairs]
+    edges = np.flatnonzero(is_edge)
     buffers = [None, pa.py_buffer(edges), pa.py_buffer(data)]
     pre_tokens = pa.Array.from_buffers(pa.large_binary(), len(edges) - 1, buffers).dictionary_encode()
     lengths = pc.binary_length(pre_tokens.dictionary).to_numpy()
@@ -72,7 +78,7 @@ def _count(texts: pa.Array, vocabulary: Vocabulary, ranks: pd.Index) -> np.ndarr
 
 
 def _pre_token_edges(data: bytes, segment_edges: np.ndarray, classes: np.ndarray) -> np.ndarray:
-    """The byte offsets at which pre-tokens begin, and the end of the last. None reaches over a segment's edge.
+    """For each byte offset, whether a pre-token begins or ends there. None reaches over a segment's edge.
 
     A pre-token is a contraction or a run of one class. White space gives up its last character before anything else
     follows, and if that is a blank, it joins what follows.
@@ -95,8 +101,7 @@ def _pre_token_edges(data: bytes, segment_edges: np.ndarray, classes: np.ndarray
             found = found[(points[found + step] == ord(letter)) & ~is_edge[found + step]]
         begins[found + 1], begins[found + 1 + len(ending)] = False, True
 
-    per_byte = np.insert(begins[: length + 1], continuations - np.arange(len(continuations)), False)
-    return np.flatnonzero(per_byte)
+    return np.insert(begins[: length + 1], continuations - np.arange(len(continuations)), False)
 
 
 def _surviving_symbols(symbols: np.ndarray, lengths: np.ndarray, ranks: pd.Index, products: np.ndarray) -> np.ndarray:

@@ -21,6 +21,8 @@ class Vocabulary(NamedTuple):
     """The pair of each rank."""
     products: np.ndarray
     """The symbol that each rank makes."""
+    can_join: np.ndarray
+    """For `left << 8 | right`, whether any merge joins a symbol ending in one byte to one beginning with the other."""
     classes: np.ndarray
     """The class of every code point."""
     added_tokens: list[bytes]
@@ -37,6 +39,7 @@ def read_vocabulary(path: str | Path) -> Vocabulary:
         byte_symbols=np.array([symbols[character] for character in _byte_characters()], np.int32),
         pairs=np.array([symbols[left] << 32 | symbols[right] for left, right in merges], np.int64),
         products=np.array([symbols[left + right] for left, right in merges], np.int32),
+        can_join=_seams(merges),
         classes=_character_classes(),
         added_tokens=[token["content"].encode() for token in content["added_tokens"]],
     )
@@ -60,6 +63,13 @@ def _byte_characters() -> list[str]:
     return [own if own.isprintable() and own != " " else next(stand_ins) for own in map(chr, range(0x100))]
 
 
+def _seams(merges: list[list[str]]) -> np.ndarray:
+    byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
+    can_join = np.zeros(2**16, bool)
+    can_join[[byte_of[left[-1]] << 8 | byte_of[right[0]] for left, right in merges]] = True
+    return can_join
+
+
 def _character_classes() -> np.ndarray:
     """Letters, numbers and spaces as `tokenizers` sees them; Python's own tables follow another Unicode version."""
     code_points = np.r_[:0xD800, 0xE000 : sys.maxunicode + 1].astype("<u4")

@@ -42,6 +42,12 @@ def test_null_empty_repeated_and_very_long_texts(spark):
     assert_counts_equal_the_library(spark, [None, "", "same", "same", *long_texts])
 
 
+def test_long_runs_without_spaces_in_several_scripts(spark):
+    scripts = [range(0x61, 0x7B), range(0x430, 0x450), range(0x3041, 0x3097), range(0x4E00, 0x5000)]
+    chance = random.Random(8)
+    assert_counts_equal_the_library(spark, ["".join(map(chr, chance.choices(own, k=200_000))) for own in scripts])
+
+
 @pytest.mark.parametrize("texts", [[], [None], ["<|endoftext|>"]])
 def test_nothing_to_merge(spark, texts):
     assert_counts_equal_the_library(spark, texts)
