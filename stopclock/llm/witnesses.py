@@ -40,11 +40,11 @@ def witness_links(texts: DataFrame, width: int) -> DataFrame:
     def deal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in slices(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
-                yield _pack(_salt_crowds(_windows(batch[some], width)), buckets)
+                yield _pack(_disperse_crowds(_windows(batch[some], width)), buckets)
 
     def pair_windows(bucket: pa.Table) -> pa.Table:
         windows = np.concatenate([_unpack(block) for block in bucket["block"].to_pylist()]).view(_WINDOW).ravel()
-        sides = [windows.take(side) for side in _repeats(windows)]
+        sides = [windows.take(side) for side in _repeats(windows, _shared(windows))]
         return pa.table([side[name].copy() for side in sides for name in ("doc_id", "position")], _REPEATS)
 
     # Salting depends on which documents share a batch, so a task that is run again must meet them in the same order.
@@ -72,33 +72,50 @@ def _windows(docs: pa.RecordBatch, width: int) -> np.ndarray:
     return windows
 
 
-def _repeats(windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The indexes of the windows whose hash a smaller doc_id has too, and for each the index of its first place."""
+def _shared(windows: np.ndarray) -> np.ndarray:
+    """The indexes of the windows whose hash occurs more than once, by hash, doc_id and position."""
     order = np.argsort(windows["hash"])
     hashes = windows["hash"][order]
     is_shared = np.zeros(len(order), bool)
     twins = np.flatnonzero(hashes[1:] == hashes[:-1])
     is_shared[twins] = is_shared[twins + 1] = True
-    shared, hashes = order[is_shared], hashes[is_shared]
-    shared = shared[np.lexsort((windows["position"][shared], windows["doc_id"][shared], hashes))]
+    shared = order[is_shared]
+    return shared[np.lexsort((windows["position"][shared], windows["doc_id"][shared], hashes[is_shared]))]
+
+
+def _repeats(windows: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Those of the `shared` whose hash a smaller doc_id has too, and for each the index of its first place."""
+    hashes = windows["hash"][shared]
     firsts = shared[hashes.searchsorted(hashes)]
     is_later = windows["doc_id"][shared] > windows["doc_id"][firsts]
     return shared[is_later], firsts[is_later]
 
 
-def _salt_crowds(windows: np.ndarray) -> np.ndarray:
-    """Keep a window that many of these documents share from flooding one bucket.
+def _disperse_crowds(windows: np.ndarray) -> np.ndarray:
+    """Keep a window that occurs again and again in these documents from flooding one bucket.
 
-    Any earlier place is a good witness. So only the first document here keeps the true hash, and the others meet a
-    copy of its window under a hash that is salted with its id.
+    A link reaches from the first to the last occurrence in a stretch, so those in between needn't travel. And any
+    earlier place is a good witness. So only the first document here keeps the true hash, and the others meet a copy of
+    its window under a hash that is salted with its id.
     """
-    later, firsts = _repeats(windows)
+    shared = _shared(windows)
+    is_between = _is_between_twins(windows.take(shared))
+    later, firsts = _repeats(windows, shared[~is_between])
     in_crowd = np.bincount(firsts)[firsts] >= _CROWD
     leaders, leader_of = np.unique(firsts[in_crowd], return_inverse=True)
     copies = windows.take(leaders)
     copies["hash"] ^= scramble(copies["doc_id"].astype(np.uint64))
     windows["hash"][later[in_crowd]] = copies["hash"][leader_of]
-    return np.concatenate([windows, copies])
+    travelling = np.delete(np.arange(len(windows)), shared[is_between])
+    return np.concatenate([windows.take(travelling), copies])
+
+
+def _is_between_twins(ordered: np.ndarray) -> np.ndarray:
+    """Whether each of the sorted windows occurs both earlier and later in the same stretch of its document."""
+    keys = ordered["hash"], ordered["doc_id"], ordered["position"] // STRETCH
+    is_between = np.zeros(len(ordered), bool)
+    is_between[1:-1] = np.logical_and.reduce([key[:-2] == key[2:] for key in keys])
+    return is_between
 
 
 def _pack(windows: np.ndarray, buckets: int) -> pa.RecordBatch:

@@ -1,10 +1,12 @@
 import random
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
+from stopclock.llm import witnesses
 from stopclock.llm.substrings import remove_repeated_spans
 from stopclock.llm.suffix_automaton import SuffixAutomaton
 from tests.llm.corpus import by_id, documents, prose, records
@@ -57,6 +59,21 @@ def test_odd_documents(spark):
     assert_equals_brute_force(spark, rows, 13)
 
 
+def test_texts_that_go_round_in_circles(spark):
+    chance, loops = random.Random(3), ["la ", "tick tock ", "a b c d e ", f"{prose(1, 20)} "]
+
+    def text(doc_id):
+        parts = (chance.choice(loops) * chance.randrange(400) + prose(doc_id * 10 + part, part) for part in range(4))
+        return " ".join(parts)
+
+    assert_equals_brute_force(spark, [(doc_id // 2, text(doc_id)) for doc_id in range(2, 40)], 13)
+
+
+def test_a_word_that_is_repeated_without_end_sends_two_windows_per_stretch():
+    docs = pa.record_batch({"doc_id": [1], "text": ["la " * (100 * witnesses.STRETCH + 12)]})
+    assert len(witnesses._disperse_crowds(witnesses._windows(docs, 13))) == 200
+
+
 def test_the_rest_keeps_its_spacing_and_short_repeats_stay(spark):
     rows = [(1, "a b c d"), (2, " x\t\ta\nb  c y\u00a0z\n"), (3, "a b"), (4, None), (5, "A b c")]
     result = remove_repeated_spans(documents(spark, rows), 3)
