@@ -17,10 +17,11 @@ from stopclock.functions.sql import derive, named
 from stopclock.llm.frames import settle, slices
 from stopclock.operators.joins import attach, stack
 
-TRIE_SIZE = 4096
+TRIE_SIZE = 2**14
 
 _LEAVES_AT_ONCE = 2**15
 _PAIRS_AT_ONCE = 2**16
+_WORTH_ANOTHER_STEP = 0.95
 
 
 class Tries(NamedTuple):
@@ -32,6 +33,8 @@ class Tries(NamedTuple):
     """A mask of the bits that follow the node's prefix; 0 at leaves."""
     left: np.ndarray
     right: np.ndarray
+    first_leaf: np.ndarray
+    last_leaf: np.ndarray
 
 
 def near_links(fingerprints: DataFrame, max_distance: int, trie_size: int = TRIE_SIZE) -> DataFrame:
@@ -48,9 +51,7 @@ def near_links(fingerprints: DataFrame, max_distance: int, trie_size: int = TRIE
             sizes = batch["leaves"].value_lengths().to_numpy()
             for some in slices(sizes, _LEAVES_AT_ONCE):
                 leaves = batch["leaves"][some].flatten().to_numpy()
-                leaders = np.arange(len(leaves))
-                for pairs in near_pairs(build_tries(leaves.view(np.uint64), sizes[some]), max_distance):
-                    leaders = _united(leaders, *pairs)
+                leaders = connect_leaves(build_tries(leaves.view(np.uint64), sizes[some]), max_distance)
                 follows = leaders != np.arange(len(leaves))
                 yield pa.record_batch({"a": leaves[follows], "b": leaves[leaders[follows]]})
 
@@ -67,28 +68,53 @@ def build_tries(leaves: np.ndarray, sizes: np.ndarray) -> Tries:
     parting[np.cumsum(sizes) - 1] = 0
     for shift in (1, 2, 4, 8, 16, 32):
         parting |= parting >> shift
-    left, right, first_leaf, last_leaf, top_from, top_until = (np.arange(2 * count) for _ in range(6))
+    left, right, first_leaf, last_leaf, top_from, top_until = (np.tile(np.arange(count), 2) for _ in range(6))
     for height in np.unique(parting[parting > 0]):
         gaps = np.flatnonzero(parting == height)
         nodes = count + gaps
         left[nodes], right[nodes] = top_until[gaps], top_from[gaps + 1]
         first_leaf[nodes], last_leaf[nodes] = first_leaf[left[nodes]], last_leaf[right[nodes]]
         top_from[first_leaf[nodes]] = top_until[last_leaf[nodes]] = nodes
-    return Tries(np.tile(leaves, 2), np.concatenate([np.zeros_like(parting), parting]), left, right)
+    undecided = np.concatenate([np.zeros_like(parting), parting])
+    return Tries(np.tile(leaves, 2), undecided, left, right, first_leaf, last_leaf)
 
 
-def near_pairs(tries: Tries, max_distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The near pairs of leaves of each trie, in bounded portions.
+def connect_leaves(tries: Tries, max_distance: int) -> np.ndarray:
+    """For each leaf, the lowest that it can reach by near pairs.
+
+    In a crowd of near copies, a leaf has thousands of near partners. Small budgets are cheap and connect most of such
+    a crowd, so they go first, for as long as they unite many groups. The full budget then skips what is connected.
+    """
+    leaders = np.arange(len(tries.bits) // 2)
+    groups, budget = len(leaders), min(1, max_distance)
+    while True:
+        for pairs in near_pairs(tries, budget, leaders):
+            leaders = _united(leaders, *pairs)
+        if budget == max_distance:
+            return leaders
+        before, groups = groups, np.count_nonzero(leaders == np.arange(len(leaders)))
+        budget = budget + 1 if groups < _WORTH_ANOTHER_STEP * before else max_distance
+
+
+def near_pairs(
+    tries: Tries, max_distance: int, leaders: np.ndarray | None = None
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The near pairs of leaves of each trie, in bounded portions, but for those that have the same `leaders`.
 
     Starting from all pairs of siblings, the node with the shorter prefix descends to its children. A pair is pruned
-    as soon as the differing bits of its prefixes exceed the budget.
+    as soon as the differing bits of its prefixes exceed the budget, or all leaves below it have one leader.
     """
-    bits, undecided, left, right = tries
+    bits, undecided, left, right, first_leaf, last_leaf = tries
+    group = np.arange(len(bits))
+    if leaders is not None:
+        changes = np.cumsum(np.diff(leaders, prepend=0) != 0)
+        group = np.where(changes[first_leaf] == changes[last_leaf], leaders[first_leaf], group)
     pending = [(left[undecided > 0], right[undecided > 0])]
     while pending:
         one, other = pending.pop()
         differing = np.bitwise_count((bits[one] ^ bits[other]) & ~(undecided[one] | undecided[other]))
-        one, other = one[differing <= max_distance], other[differing <= max_distance]
+        still_open = np.flatnonzero((differing <= max_distance) & (group[one] != group[other]))
+        one, other = one[still_open], other[still_open]
         is_higher = undecided[one] >= undecided[other]
         higher, lower = np.where(is_higher, one, other), np.where(is_higher, other, one)
         at_leaves = undecided[higher] == 0

@@ -6,7 +6,7 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from stopclock.llm.components import component_roots
-from stopclock.llm.hamming_join import build_tries, near_links, near_pairs
+from stopclock.llm.hamming_join import build_tries, connect_leaves, near_links, near_pairs
 from stopclock.llm.simhash import drop_near_duplicates, near_duplicate_groups
 from tests.llm.corpus import documents, prose, records
 from tests.support import frame
@@ -48,6 +48,23 @@ def test_the_trie_join_finds_each_near_pair_once(distance):
     assert sorted((values[a], values[b]) for a, b in pairs) == sorted(all_near_pairs(values, distance))
 
 
+@pytest.mark.parametrize("distance", [0, 1, 2, 4, 9])
+def test_skipping_connected_leaves_loses_no_link_and_keeps_tries_apart(distance):
+    runs = [sorted({value % 2**64 for value in (*clustered_fingerprints(seed, 400), *range(300))}) for seed in (1, 2)]
+    leaves = [*runs[0], *runs[1]]
+    leaders = connect_leaves(build_tries(np.array(leaves, np.uint64), np.array(list(map(len, runs)))), distance)
+    expected = [root for run in runs for root in roots_by_search(run, all_near_pairs(run, distance)).values()]
+    assert [leaves[leader] for leader in leaders] == expected
+    assert leaders[len(runs[0]) :].min() == len(runs[0])
+
+
+def test_only_the_pairs_of_a_newcomer_are_visited_in_a_connected_crowd():
+    tries, leaders = build_tries(np.arange(4096, dtype=np.uint64), np.array([4096])), np.zeros(4096, int)
+    leaders[77] = 77
+    pairs = [pair for ones, others in near_pairs(tries, 2, leaders) for pair in zip(ones, others)]
+    assert len(pairs) == 12 + 66 and all(77 in pair for pair in pairs)
+
+
 @pytest.mark.parametrize("trie_size", [24, 4096])
 def test_links_connect_what_all_pairs_would_however_often_tries_are_divided(spark, trie_size):
     values = sorted({*clustered_fingerprints(1, 500), *(1 << bit for bit in range(60))})
