@@ -1,11 +1,12 @@
 """Adding results to a caller's rows without disturbing its columns, and running Python over Arrow batches."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from itertools import count, islice
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -40,15 +41,21 @@ def look_up(rows: DataFrame, keys: Mapping[str, Column], table: DataFrame, name:
     return rows.join(table.select(F.struct("*").alias(name)), [same_hash, *equal], "left")
 
 
-def settle(rows: DataFrame) -> DataFrame:
-    """Write the rows to shared storage, and free the shuffle files behind them at once, not at a later clean-up."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free the shuffle files of each action in the block as soon as it ends, not at a later clean-up."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
-        return materialize(rows)
+        yield
     finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """Write the rows to shared storage, and free the shuffle files behind them."""
+    with freeing_shuffles(rows.sparkSession):
+        return materialize(rows)
 
 
 def map_rows(rows: DataFrame, transform: Callable[[Iterator[dict]], Iterable[tuple]], ddl: str) -> DataFrame:
