@@ -3,18 +3,30 @@
 Every stage takes a session, the documents that its predecessor kept, and the folder that holds `labels` and
 `benchmark`. All but the last return the columns of their input, further ones included. Null and empty texts are judged
 as texts without words, repeated rows leave one behind in the second stage, and an empty table stays empty.
+
+As a program, it keeps every stage's table and row counts in an output folder, and goes on there after a stop.
 """
 
+import argparse
+import logging
+import sys
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from stopclock.errors import StopclockError
 from stopclock.llm.decontamination import decontaminate
 from stopclock.llm.frames import settle, spare_name
 from stopclock.llm.mixing import training_order, with_training_positions
 from stopclock.llm.quality import keep_good_documents
 from stopclock.llm.queries import quality_model, read_table, rotating_schedules
+from stopclock.llm.resumable import run_stages
 from stopclock.llm.secret_scan import redact_secrets
 from stopclock.llm.simhash import drop_near_duplicates
+from stopclock.session import build_session
+
+SIDE_TABLES = ("labels", "benchmark")
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,3 +72,25 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = settle(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Bring an output folder up to date, print what each stage kept and where, and return the exit status."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--raw", required=True, help="the folder of the Parquet tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder that keeps each stage's table and row counts")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("stopclock").setLevel(logging.INFO)
+    try:
+        results = run_stages(build_session(), STAGES, options.raw, options.output, SIDE_TABLES)
+    except StopclockError as error:
+        print(f"{parser.prog}: {error}", file=sys.stderr)
+        return 1
+    for result in results:
+        print(f"{result.stage}: {result.rows_in:,} rows in, {result.rows_out:,} out, stored in {result.table}")
+    return 0
+
+
+if __name__ == "__main__":
+    sys.exit(main())
