@@ -104,6 +104,20 @@ def test_a_small_batch_writes_few_rows_and_the_table_is_right_after_each(spark,
     assert sizes[0] > 100 and 0 < sizes[1] - sizes[0] <= 10
 
 
+def test_a_small_appended_batch_does_not_shuffle_a_large_timetable(spark, medium_dir, tmp_path, capsys):
+    write_csv_file(read_table(medium_dir, "vehicle_positions")[:10], tmp_path / "landing" / "few.csv")
+    positions, setting = position_stream(spark, str(tmp_path / "landing")), "spark.sql.autoBroadcastJoinThreshold"
+    spark.conf.set(setting, "20k")
+    try:
+        running = live.report_delays(positions, Network(spark, medium_dir).timetable, Destination(f"{tmp_path}/live"))
+        assert not running.finish().isEmpty()
+    finally:
+        spark.conf.unset(setting)
+    running.query.explain()
+    plan = capsys.readouterr().out
+    assert "BuildLeft" in plan and "hashpartitioning" not in plan
+
+
 def test_reports_served_again_are_recognised_after_a_restart(spark, awkward_dir, replay, tmp_path):
     assert_matches_sql(replay(live.distinct_reports), awkward_dir, sql.statement("distinct_reports"))
     counts = DataFolder(spark, str(tmp_path / "live" / "left_out"))
