@@ -72,7 +72,7 @@ def _scan(text: bytes, spare_bytes: int) -> dict[tuple[int, int, int], list[str]
     found = {}
     for layer, unwrapped in unwrap(text, _MOST_GROWTH * len(text) + spare_bytes):
         for kind, span in _matches(layer.data) if unwrapped else [(OPAQUE, (0, len(layer.data)))]:
-            start, end = layer.locate(*span)
+            start, end = _whole_characters(text, *layer.locate(*span))
             found.setdefault((start, KINDS.index(kind), end), layer.encodings())
     return found
 
@@ -82,6 +82,15 @@ def _matches(data: bytes) -> Iterator[tuple[str, Span]]:
         yield from ((kind, match.span()) for match in pattern.finditer(data) if len(match[group]) >= least)
 
 
+def _whole_characters(text: bytes, start: int, end: int) -> Span:
+    """Widen a span that cuts a character in two, as that of a damaged stream does when it runs into the text behind."""
+    while text[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(text) and text[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
 def _code_points(text: bytes, offsets: Iterable[int]) -> dict[int, int]:
     """How many code points precede each of the byte offsets."""
     counts, previous = {0: 0}, 0
