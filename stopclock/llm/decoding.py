@@ -9,21 +9,33 @@ from base64 import urlsafe_b64decode
 from bisect import bisect_right
 from collections import deque
 from collections.abc import Callable, Iterator
+from html.entities import html5
 from typing import NamedTuple
 
 from stopclock.llm.spans import Span, merged
 
 _PERCENT = re.compile(rb"%([0-9A-Fa-f]{2})")
+
+# Forms write a blank as '+', which is also a digit of base64. It is read as a blank too where it adjoins '=' or ':'.
+_FORM = re.compile(rb"%([0-9A-Fa-f]{2})|\+")
+_SIGN_OF_A_FORM = re.compile(rb"\+%3[ADad]|%3[ADad]\+")
+
+_ASCII_ENTITIES = "|".join(name for name, character in html5.items() if name.endswith(";") and character.isascii())
 _UNICODE = re.compile(
     rb"""\\u(?P<short>[0-9A-Fa-f]{4}) | \\U(?P<long>[0-9A-Fa-f]{8}) | \\x(?P<byte>[0-9A-Fa-f]{2})
     | \\(?P<quoted>["'/\\]) | &\#[xX](?P<entity>[0-9A-Fa-f]{1,6}); | &\#(?P<decimal>[0-9]{1,7});
+    | \\u\{(?P<braced>[0-9A-Fa-f]{1,6})\} | %%u(?P<percent>[0-9A-Fa-f]{4}) | \\(?P<line_break>[rn]) | &(?P<named>%s)
     | \xef(?P<fullwidth>\xbc[\x81-\xbf] | \xbd[\x80-\x9e])
     | \xe2\x80[\x8b-\x8d] | \xe2\x81\xa0 | \xef\xbb\xbf | \xc2\xad  # characters of no width
-    """,
+    """
+    % _ASCII_ENTITIES.encode(),
     re.VERBOSE,
 )
 _FULLWIDTH_SHIFT = 0xFEE0
 
+# ASCII in UTF-16 of either byte order, from its first character to its last.
+_UTF16 = re.compile(rb"[\t\n\r -~](?:\x00[\t\n\r -~]){15,}")
+
 # The rest of a word and two more on its line, in either direction. No secret has more words than `name = value`.
 _CONTEXT = re.compile(rb"([^ \n]*+)(?: ++[^ \n]*+){0,2}")
 
@@ -87,17 +99,21 @@ def unwrap(text: bytes, allowance: int) -> Iterator[tuple[Layer, bool]]:
 
 
 def _inner_layers(layer: Layer, most_bytes: int) -> Iterator[Layer]:
-    decoders = _unescaped(layer), _base64_blobs(layer), _decompressed(layer, most_bytes)
+    decoders = _unescaped(layer), _utf16_runs(layer), _base64_blobs(layer), _decompressed(layer, most_bytes)
     return (inner for decoder in decoders for inner in decoder if inner.data)
 
 
 def _unescaped(layer: Layer) -> Iterator[Layer]:
     """Each stretch of escapes, once for every kind in it. The plain text between stretches isn't copied."""
-    kinds = ("url", _PERCENT, lambda escape: bytes([int(escape[1], 16)])), ("unicode", _UNICODE, _plain_character)
-    stretches = merged(span for _, escapes, _ in kinds for span in _around(escapes, layer.data))
-    for name, escapes, plain in kinds:
+    kinds = (
+        ("url", _PERCENT, _PERCENT, _plain_byte),
+        ("form", _SIGN_OF_A_FORM, _FORM, _plain_byte),
+        ("unicode", _UNICODE, _UNICODE, _plain_character),
+    )
+    stretches = merged(span for escapes in (_PERCENT, _UNICODE) for span in _around(escapes, layer.data))
+    for name, sign, escapes, plain in kinds:
         for start, end in stretches:
-            if escapes.search(layer.data, start, end):
+            if sign.search(layer.data, start, end):
                 decoded, to_outer = _rewrite(layer.data, start, end, escapes, plain)
                 yield Layer(decoded, name, layer, to_outer)
 
@@ -112,12 +128,20 @@ def _around(escapes: re.Pattern, data: bytes) -> Iterator[Span]:
         word_end = after.end(1)
 
 
+def _plain_byte(escape: re.Match) -> bytes:
+    return bytes([int(escape[1], 16)]) if escape[1] else b" "
+
+
 def _plain_character(escape: re.Match) -> bytes:
     match escape.lastgroup:
         case None:
             return b""
         case "quoted":
             return escape["quoted"]
+        case "line_break":
+            return b"\n" if escape["line_break"] == b"n" else b"\r"
+        case "named":
+            return html5[escape["named"].decode()].encode()
         case "byte":
             return bytes([int(escape["byte"], 16)])
         case "fullwidth":
@@ -148,6 +172,13 @@ def _rewrite(
     return bytes(result), lambda first, stop: (source_of(first)[0], source_of(stop - 1)[1])
 
 
+def _utf16_runs(layer: Layer) -> Iterator[Layer]:
+    if b"\0" not in layer.data:
+        return
+    for run in _UTF16.finditer(layer.data):
+        yield Layer(run[0][::2], "utf16", layer, lambda start, end, at=run.start(): (at + 2 * start, at + 2 * end - 1))
+
+
 def _base64_blobs(layer: Layer) -> Iterator[Layer]:
     for blob in _BASE64.finditer(layer.data):
         digits, locate = _rewrite(layer.data, *blob.span(), _NOT_A_DIGIT, lambda _: b"")
@@ -159,7 +190,7 @@ def _base64_blobs(layer: Layer) -> Iterator[Layer]:
             def to_outer(start: int, end: int, skipped: int = skipped, locate: Callable = locate) -> Span:
                 return locate(skipped + start * 4 // 3, skipped + (end * 4 + 2) // 3)
 
-            if _COMPRESSED.search(data) or _READABLE.search(data.decode(errors="replace")):
+            if _COMPRESSED.search(data) or _UTF16.search(data) or _READABLE.search(data.decode(errors="replace")):
                 yield Layer(data, "base64", layer, to_outer)
 
 
