@@ -2,7 +2,7 @@
 
 An item that may differ by k word edits is split into k + 1 pieces. No k edits can touch them all, so every occurrence
 holds one piece unchanged. Documents are searched for exact pieces, and the surroundings of each hit are verified with
-Myers' edit distance. The pieces are broadcast and the documents are never shuffled.
+Myers' edit distance. The pieces are broadcast, so the search shuffles no document.
 
 Thousands of items may share a piece such as "which of the following". Before any is verified, one count over arrays
 therefore rules out those that have too few pairs of words in common with the document. No occurrence is lost that way.
@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from stopclock.llm.edit_distance import best_occurrence
-from stopclock.llm.frames import extend, spare_name
+from stopclock.llm.frames import extend, look_up, settle, spare_name
 from stopclock.llm.texts import clean_text, per_text, window_hashes, word_hashes
-from stopclock.sources.scratch import materialize
+from stopclock.operators.joins import stack
 
 ERROR_RATE = 0.2
 MIN_WORDS = 6
@@ -69,7 +69,8 @@ def with_benchmark_matches(
 
     An item of fewer than `min_words` words is too common to be evidence, and matches only a document that says nothing
     else. Null and empty texts match nothing, repeated items count once, and a null item_id is reported as null.
-    A benchmark is broadcast in shards of about `shard_bytes`, each of which costs one pass over the documents.
+    A benchmark is broadcast in shards of about `shard_bytes`, each of which costs one pass over the documents. Only the
+    matches are stored between passes, and they are joined to the documents in the last.
     """
     docs, matches = _search(docs, benchmark, error_rate, min_words, shard_bytes)
     return extend(docs, matches, lambda found: {"contaminated": F.size(found) > 0, "matches": F.sort_array(found)})
@@ -90,7 +91,7 @@ def decontaminate(
 def _search(
     docs: DataFrame, benchmark: DataFrame, error_rate: float, min_words: int, shard_bytes: int
 ) -> tuple[DataFrame, Column]:
-    """The documents, and an expression over them for their matches. Earlier shards' are kept in a spare column."""
+    """The documents, and an expression over them for their matches. Other shards' are joined as a spare column."""
     if not 0 <= error_rate < 1:
         raise ValueError("error_rate must be at least 0 and below 1.")
     items = benchmark.select(F.col("item_id").cast("bigint"), clean_text().alias("text")).distinct()
@@ -101,11 +102,14 @@ def _search(
         shared = docs.sparkSession.sparkContext.broadcast(tuple(_split_items(own_items, error_rate, min_words)))
         return per_text(lambda text: _matches(text.decode(), Pieces(*shared.value), min_words), MATCHES)
 
-    earlier, matches = spare_name(docs), matches_in(0)
-    for shard in range(1, shards):
-        docs = materialize(docs.withColumn(earlier, matches))
-        matches = F.concat(earlier, matches_in(shard))
-    return docs, matches
+    if shards == 1:
+        return docs, matches_in(0)
+    others, digest = spare_name(docs), F.unhex(F.sha2(clean_text(), 256))
+    hits = (docs.select("text", F.explode(matches_in(shard)).alias("hit")) for shard in range(1, shards))
+    stored = stack(settle(own.select(digest.alias("digest"), "hit").distinct()) for own in hits)
+    by_text = settle(stored.groupBy("digest").agg(F.collect_list("hit").alias("hits")))
+    joined = look_up(docs, {"digest": digest}, by_text, others)
+    return joined, F.array_union(matches_in(0), F.coalesce(F.col(others)["hits"], F.array()))
 
 
 def _words(text: str) -> np.ndarray:
@@ -139,7 +143,7 @@ def _split_items(items: pa.Table, error_rate: float, min_words: int) -> Pieces:
 
 
 def _matches(text: str, pieces: Pieces, min_words: int) -> list[tuple]:
-    words, found = _words(text), []
+    words, found = _words(text), set()
     for item, starts in _piece_hits(words, pieces).items():
         pattern = pieces.words[pieces.item_starts[item] : pieces.item_starts[item + 1]].tolist()
         if len(pattern) < min(min_words, len(words)):
@@ -149,7 +153,7 @@ def _matches(text: str, pieces: Pieces, min_words: int) -> list[tuple]:
             if best := best_occurrence(pattern, words[low:high].tolist(), budget):
                 occurrences.append((best.edits, low + best.start, low + best.end))
         if occurrences:
-            found.append((pieces.item_ids[item], *min(occurrences)))
+            found.add((pieces.item_ids[item], *min(occurrences)))
     spans = [word.span() for word in _WORD.finditer(text)] if found else []
     return [(item_id, edits, spans[start][0], spans[end - 1][1]) for item_id, edits, start, end in found]
 

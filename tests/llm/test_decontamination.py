@@ -1,4 +1,6 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 import pytest
@@ -8,6 +10,7 @@ from hypothesis import strategies as st
 from stopclock.llm import decontamination
 from stopclock.llm.decontamination import decontaminate, with_benchmark_matches
 from stopclock.llm.edit_distance import best_occurrence, distances
+from stopclock.sources.scratch import scratch_folder, short_lived
 from tests.llm.corpus import by_id, documents, plan_of, prose, records
 from tests.support import frame
 
@@ -91,12 +94,14 @@ def test_edits_that_each_break_two_pairs_are_found_up_to_the_budget(spark, repla
     assert [[match["edits"] for match in found[edits]] for edits in range(10)] == [*([n] for n in range(9)), []]
 
 
-def test_odd_documents_and_items(spark):
+@pytest.mark.parametrize("shard_bytes", [2**20, 30])
+def test_odd_documents_and_items(spark, shard_bytes):
     reworded = "WHICH of the following\n“rivers” runs through the most capital cities"
     long_text = f"{prose(1, 200_000)} {reworded}!"
     rows = [(1, None), (2, ""), (3, long_text), (4, "Yes, he said."), (5, "yes"), (None, QUESTION), (None, QUESTION)]
     benchmark = frame(spark, ITEM, [(7, QUESTION), (7, QUESTION), (None, "Yes."), (8, None), (9, " ")])
-    result = with_benchmark_matches(documents(spark, rows).selectExpr("*", "1 AS matches"), benchmark)
+    docs = documents(spark, rows).selectExpr("*", "1 AS matches")
+    result = with_benchmark_matches(docs, benchmark, shard_bytes=shard_bytes)
     start = long_text.index(reworded)
     assert by_id(result, "matches") == {
         1: [],
@@ -109,6 +114,15 @@ def test_odd_documents_and_items(spark):
     assert sorted(row["contaminated"] for row in records(result)) == [False] * 3 + [True] * 4
 
 
+def test_a_benchmark_of_several_shards_stores_matches_and_no_documents(spark):
+    items = [(number, prose(number, 30)) for number in range(8)]
+    rows = [*items, *((number, prose(number, 5000)) for number in range(100, 140))]
+    with short_lived(spark):
+        assert decontaminate(documents(spark, rows), frame(spark, ITEM, items), shard_bytes=500).count() == 40
+        stored = Path(urlparse(scratch_folder(spark)).path).parent.rglob("*.parquet")
+        assert 0 < sum(part.stat().st_size for part in stored) < sum(len(text) for _, text in rows) / 20
+
+
 def test_empty_tables(spark):
     assert decontaminate(documents(spark, [(1, QUESTION)]), frame(spark, ITEM, [])).count() == 1
     assert records(with_benchmark_matches(documents(spark, []), frame(spark, ITEM, [(1, QUESTION)]))) == []
