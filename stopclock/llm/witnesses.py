@@ -4,7 +4,7 @@ This is the one step of substring deduplication that shuffles something for ever
 packed blocks instead of as rows, which takes about eleven bytes each while blocks hold dozens of them.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,9 +38,12 @@ def witness_links(texts: DataFrame, width: int) -> DataFrame:
     buckets = max(4 * shuffle_partitions(texts.sparkSession), text_bytes // _TEXT_BYTES_PER_BUCKET)
 
     def deal_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for some in slices(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE):
-                yield _pack(_disperse_crowds(_windows(batch[some], width)), buckets)
+        portions = (
+            _windows(batch[some], width)
+            for batch in batches
+            for some in slices(pc.binary_length(batch["text"]).to_numpy(), _TEXT_BYTES_AT_ONCE)
+        )
+        return (_pack(travelling, buckets) for travelling in _disperse_crowds(portions))
 
     def pair_windows(bucket: pa.Table) -> pa.Table:
         windows = np.concatenate([_unpack(block) for block in bucket["block"].to_pylist()]).view(_WINDOW).ravel()
@@ -91,23 +94,30 @@ def _repeats(windows: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.nd
     return shared[is_later], firsts[is_later]
 
 
-def _disperse_crowds(windows: np.ndarray) -> np.ndarray:
-    """Keep a window that occurs again and again in these documents from flooding one bucket.
+def _disperse_crowds(portions: Iterable[np.ndarray]) -> Iterator[np.ndarray]:
+    """Keep a window that occurs again and again in a task's documents from flooding one bucket.
 
     A link reaches from the first to the last occurrence in a stretch, so those in between needn't travel. And any
-    earlier place is a good witness. So only the first document here keeps the true hash, and the others meet a copy of
-    its window under a hash that is salted with its id.
+    earlier place is a good witness. So only the first document of a crowd keeps the true hash, and the others meet a
+    copy of its window under a hash that is salted with its id.
+
+    Such a leader is remembered for as long as each portion repeats it. A window that is everywhere therefore reaches
+    its own bucket from one document per task, and there are never more leaders than a portion has windows.
     """
-    shared = _shared(windows)
-    is_between = _is_between_twins(windows.take(shared))
-    later, firsts = _repeats(windows, shared[~is_between])
-    in_crowd = np.bincount(firsts)[firsts] >= _CROWD
-    leaders, leader_of = np.unique(firsts[in_crowd], return_inverse=True)
-    copies = windows.take(leaders)
-    copies["hash"] ^= scramble(copies["doc_id"].astype(np.uint64))
-    windows["hash"][later[in_crowd]] = copies["hash"][leader_of]
-    travelling = np.delete(np.arange(len(windows)), shared[is_between])
-    return np.concatenate([windows.take(travelling), copies])
+    known = np.empty(0, _WINDOW)
+    for portion in portions:
+        windows = np.concatenate([known, portion])
+        shared = _shared(windows)
+        is_between = _is_between_twins(windows.take(shared))
+        later, firsts = _repeats(windows, shared[~is_between])
+        in_crowd = (firsts < len(known)) | (np.bincount(firsts)[firsts] >= _CROWD)
+        leaders, leader_of = np.unique(firsts[in_crowd], return_inverse=True)
+        copies = windows.take(leaders)
+        copies["hash"] ^= scramble(copies["doc_id"].astype(np.uint64))
+        windows["hash"][later[in_crowd]] = copies["hash"][leader_of]
+        travelling = np.delete(np.arange(len(windows)), np.r_[: len(known), shared[is_between]])
+        yield np.concatenate([windows.take(travelling), copies[leaders >= len(known)]])
+        known = windows.take(leaders)
 
 
 def _is_between_twins(ordered: np.ndarray) -> np.ndarray:

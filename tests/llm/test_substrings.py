@@ -1,6 +1,7 @@
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given
@@ -32,6 +33,10 @@ def assert_equals_brute_force(spark, rows, width, **options):
     assert all(row["n_removed"] == row["n_words"] - len(kept) for row, (_, _, kept) in zip(result, found))
 
 
+def travelling_windows(portions, width):
+    return np.concatenate(list(witnesses._disperse_crowds(witnesses._windows(docs, width) for docs in portions)))
+
+
 @given(st.lists(st.tuples(st.integers(-2, 3), st.text("ab", max_size=12))), st.text("abc", max_size=20))
 def test_matching_statistics_count_only_earlier_documents(passages, text):
     automaton = SuffixAutomaton.of((doc_id, " ".join(passage).encode()) for doc_id, passage in passages)
@@ -71,7 +76,28 @@ def test_texts_that_go_round_in_circles(spark):
 
 def test_a_word_that_is_repeated_without_end_sends_two_windows_per_stretch():
     docs = pa.record_batch({"doc_id": [1], "text": ["la " * (100 * witnesses.STRETCH + 12)]})
-    assert len(witnesses._disperse_crowds(witnesses._windows(docs, 13))) == 200
+    assert len(travelling_windows([docs], 13)) == 200
+
+
+def test_a_passage_in_every_document_reaches_its_own_bucket_once_per_task():
+    docs = pa.record_batch({"doc_id": range(1000), "text": [prose(1, 13)] * 1000})
+    sent = travelling_windows([docs[start : start + 20] for start in range(0, 1000, 20)], 13)
+    assert len(sent) == 1001
+    assert sent["doc_id"][sent["hash"] == witnesses._windows(docs, 13)["hash"][0]].tolist() == [0]
+
+
+@given(st.lists(st.tuples(st.integers(0, 40), st.text("abc", max_size=12)), min_size=30), st.integers(1, 20))
+def test_links_cover_every_repeat_however_a_task_portions_its_documents(rows, size):
+    rows = sorted(rows)
+    docs = pa.record_batch({"doc_id": [row[0] for row in rows], "text": [" ".join(row[1]) for row in rows]})
+    sent = travelling_windows([docs[start : start + size] for start in range(0, len(rows), size)], 2)
+    links = defaultdict(list)
+    for later, first in zip(*(sent[side] for side in witnesses._repeats(sent, witnesses._shared(sent)))):
+        links[later["doc_id"], first["doc_id"], first["position"]].append(later["position"])
+    windows = witnesses._windows(docs, 2).tolist()
+    for own_hash, doc_id, at in windows:
+        earlier = [links[doc_id, other, place] for same, other, place in windows if same == own_hash and other < doc_id]
+        assert not earlier or any(min(places) <= at <= max(places) for places in earlier if places)
 
 
 def test_the_rest_keeps_its_spacing_and_short_repeats_stay(spark):
