@@ -35,6 +35,9 @@ CONTEXT_TOKENS = 1024
 
 IS_HELD_OUT = "crc32(binary(string(doc_id))) % 5 = 0"
 
+# White space that isn't a single blank. Java searches faster for a pattern that begins with a class than with a choice.
+_OTHER_THAN_ONE_BLANK = r"\s(?:\s+|(?<! ))"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table `<name>.parquet` of a folder."""
@@ -60,7 +63,7 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document repeat an earlier one, and a digest of the remaining words."""
     shortened = remove_repeated_spans(read_table(spark, folder, "documents"))
-    kept_words = F.trim(F.regexp_replace(clean_text(), r"\s\s+|[\x09-\x0D]", " "))
+    kept_words = F.trim(F.regexp_replace(clean_text(), _OTHER_THAN_ONE_BLANK, " "))
     return shortened.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
 
 

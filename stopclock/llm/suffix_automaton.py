@@ -1,6 +1,7 @@
 """A suffix automaton over words (Blumer et al., 1985) that knows the first document to hold each phrase."""
 
 import pickle
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from typing import NamedTuple
 
@@ -8,10 +9,16 @@ _END_OF_PASSAGE = b" "
 
 
 class SuffixAutomaton(NamedTuple):
-    """Accepts every phrase of some passages. A state stands for the phrases that end at the same places."""
+    """Accepts every phrase of some passages. A state stands for the phrases that end at the same places.
 
-    symbols: dict[bytes, int]
-    moves: list[dict[int, int]]
+    The first i words of all passages lead to state i, and clones are numbered after those. Most states can only move
+    on to the next number, so they need no table of moves.
+    """
+
+    onward: list[bytes | None]
+    """The word that leads from a state to the next number, if any."""
+    branches: defaultdict[int, dict[bytes, int]]
+    """All other moves."""
     shorter: list[int]
     """The state of the longest suffix that ends at more places."""
     longest: list[int]
@@ -20,34 +27,38 @@ class SuffixAutomaton(NamedTuple):
     @classmethod
     def of(cls, passages: Iterable[tuple[int, bytes]]) -> "SuffixAutomaton":
         """Build it in linear time from (doc_id, passage) pairs."""
-        symbols, moves, shorter, longest, first_doc = automaton = cls({}, [{}], [-1], [0], [0])
+        words, first_doc, interned = [], [0], {}
+        # Documents are added in ascending order, so the one that creates a state is the first to hold its phrases.
+        for doc_id, passage in sorted(set(passages)):
+            own = [*passage.split(), _END_OF_PASSAGE]
+            words += map(interned.setdefault, own, own)
+            first_doc += [doc_id] * len(own)
+        onward, branches = [*words, None], defaultdict(dict)
+        shorter, longest = [-1] + [0] * len(words), list(range(len(onward)))
 
-        def new_state(own_moves: dict[int, int], suffix: int, length: int, doc_id: int) -> int:
-            moves.append(own_moves)
-            shorter.append(suffix)
+        def clone_of(original: int, length: int) -> int:
+            own_move = {onward[original]: original + 1} if onward[original] else {}
+            branches[len(onward)] = own_move | branches.get(original, {})
+            onward.append(None)
+            shorter.append(shorter[original])
             longest.append(length)
-            first_doc.append(doc_id)
-            return len(moves) - 1
+            first_doc.append(first_doc[original])
+            return len(onward) - 1
 
-        whole = 0
-        # Documents are added in ascending order, so the one that creates a state is the first to hold its phrases.
-        for doc_id, passage in sorted(set(passages)):
-            for word in (*passage.split(), _END_OF_PASSAGE):
-                symbol = symbols.setdefault(word, len(symbols))
-                state, whole = whole, new_state({}, 0, longest[whole] + 1, doc_id)
-                while state >= 0 and symbol not in moves[state]:
-                    moves[state][symbol] = whole
+        for whole, word in enumerate(words, 1):
+            state = shorter[whole - 1]
+            while state >= 0 and onward[state] != word and word not in branches[state]:
+                branches[state][word] = whole
+                state = shorter[state]
+            if state < 0:
+                continue
+            shorter[whole] = target = branches[state].get(word, state + 1)
+            if longest[target] > longest[state] + 1:
+                shorter[whole] = shorter[target] = clone = clone_of(target, longest[state] + 1)
+                while state >= 0 and branches[state].get(word) == target:
+                    branches[state][word] = clone
                     state = shorter[state]
-                if state < 0:
-                    continue
-                shorter[whole] = target = moves[state][symbol]
-                if longest[target] > longest[state] + 1:
-                    clone = new_state(moves[target].copy(), shorter[target], longest[state] + 1, first_doc[target])
-                    shorter[whole] = shorter[target] = clone
-                    while state >= 0 and moves[state][symbol] == target:
-                        moves[state][symbol] = clone
-                        state = shorter[state]
-        return automaton
+        return cls(onward, branches, shorter, longest, first_doc)
 
     @classmethod
     def from_bytes(cls, data: bytes) -> "SuffixAutomaton":
@@ -60,11 +71,11 @@ class SuffixAutomaton(NamedTuple):
 
     def matching_statistics(self, words: Sequence[bytes], before_doc: int) -> Iterator[int]:
         """For each word, the length of the longest phrase ending there that a document below `before_doc` holds."""
-        symbols, moves, shorter, longest, first_doc = self
+        onward, branches, shorter, longest, first_doc = self
         state = length = 0
-        for symbol in map(symbols.get, words):
+        for word in words:
             while True:
-                target = moves[state].get(symbol)
+                target = state + 1 if onward[state] == word else branches[state].get(word)
                 if target is not None and first_doc[target] < before_doc:
                     state, length = target, length + 1
                     break
