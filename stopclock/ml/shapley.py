@@ -20,12 +20,9 @@ from stopclock.ml.predictor import Predictor
 from stopclock.operators.cells import as_matrix
 from stopclock.sources.scratch import scratch_folder
 
-# Explaining a row takes milliseconds, so tasks get far fewer rows than their size in bytes would suggest.
+# Explaining a row visits every leaf, so tasks get far fewer rows than their size in bytes would suggest.
 ROWS_PER_TASK = 20_000
 
-# Rows times leaves that a task evaluates at once: few enough to stay in the processor's cache.
-_BLOCK = 8192
-
 
 class Leaves(NamedTuple):
     """All leaves of a forest. `low`, `high` and `share` have one row per leaf and one column per input."""
@@ -86,21 +83,42 @@ def read_leaves(spark: SparkSession, forest: RandomForestClassificationModel) ->
 
 
 def _shapley_values(rows: np.ndarray, leaves: Leaves, points: int) -> np.ndarray:
+    """A leaf tells rows apart only by which of its few intervals they lie in, so each such case is worked out once."""
     nodes, weights = np.polynomial.legendre.leggauss(points)
     known, weights = (nodes + 1) / 2, weights / 2
-    result = np.zeros(rows.shape)
-    step = max(1, _BLOCK // len(rows))
-    for start in range(0, len(leaves.value), step):
-        low, high, share, value = (part[start : start + step] for part in leaves)
-        inside = ((rows > low[:, None]) & (rows <= high[:, None])).astype(float)
-        # A feature's factor, by leaf, feature and quadrature point, when the row is outside or inside its interval.
-        if_outside = share[:, :, None] * (1 - known)
-        if_inside = if_outside + known
-        product = np.exp(inside @ np.log(if_inside / if_outside) + np.log(if_outside).sum(axis=1, keepdims=True))
-        product *= value[:, None, None] * weights
-        # Learning a feature changes its factor at these relative rates.
-        rate_outside = -1 / (1 - known)
-        rate_inside = (1 - share[:, :, None]) / if_inside
-        result += (product.sum(axis=0) @ rate_outside)[:, None]
-        result += np.einsum("lrf,lrf->rf", inside, product @ (rate_inside - rate_outside).transpose(0, 2, 1))
-    return result
+    columns = np.ascontiguousarray(rows.T)
+    result = np.zeros(columns.shape)
+    for low, high, share, value, is_used in zip(*leaves, np.isfinite(leaves.low) | np.isfinite(leaves.high)):
+        used = np.flatnonzero(is_used).tolist()
+        if not (used and value):
+            continue
+        inside = [(columns[feature] > low[feature]) & (columns[feature] <= high[feature]) for feature in used]
+        cases, case = _cases(inside)
+        for feature, parts in zip(used, _leaf_parts(cases, share[used], known, value * weights)):
+            result[feature] += parts[case]
+    return result.T
+
+
+def _cases(inside: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The ways to lie inside some intervals, one per column, and each row's. Few rows are each a case of their own."""
+    count, rows = 2 ** len(inside), len(inside[0])
+    if count >= rows:
+        return np.array(inside, float), np.arange(rows)
+    case = np.zeros(rows, np.min_scalar_type(count - 1))
+    for is_inside in reversed(inside):
+        case += case
+        case += is_inside.view(np.uint8)
+    return (np.arange(count) >> np.arange(len(inside))[:, None] & 1).astype(float), case.astype(np.intp)
+
+
+def _leaf_parts(cases: np.ndarray, share: np.ndarray, known: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """What one leaf adds to the Shapley value of each of its features, in each case."""
+    # A feature's factor, by feature and quadrature point, when the row is outside or inside its interval.
+    if_outside = share[:, None] * (1 - known)
+    if_inside = if_outside + known
+    product = np.exp(np.log(if_inside / if_outside).T @ cases + np.log(if_outside).sum(axis=0)[:, None])
+    product *= weights[:, None]
+    # Learning a feature changes its factor at these relative rates.
+    rate_outside = -1 / (1 - known)
+    rate_inside = (1 - share[:, None]) / if_inside
+    return rate_outside @ product + cases * ((rate_inside - rate_outside) @ product)
