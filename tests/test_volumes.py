@@ -25,3 +25,16 @@ def test_the_labelled_export_is_gzip_csv_that_reads_back(spark, output):
     (path,) = Path(output.path(f"{table.name}.csv")).glob("part-*")
     assert gzip.decompress(path.read_bytes()).decode().startswith(",".join(table.columns))
     assert rows_of(output.read(table, suffixes=("csv",))) == rows_of(stored)
+
+
+def test_row_keys_compute_their_input_once(spark):
+    session, calls = spark.newSession(), spark.sparkContext.accumulator(0)
+    session.conf.set("spark.sql.exchange.reuse", "false")
+
+    @F.udf("bigint")
+    def counted(number):
+        calls.add(1)
+        return number % 7
+
+    keyed = sampling.with_row_keys(session.range(20, numPartitions=1).select(counted("id").alias("x")))
+    assert keyed.select("row_key").distinct().count() == calls.value == 20
