@@ -131,7 +131,7 @@ def label_timetable(raw: DataFolder, output: DataFolder) -> DataFrame:
     """Join the written delays to the timetable with weather, and write the final table as Parquet and as CSV."""
     calls = output.read(schemas.WEATHER_TIMETABLE)
     measured, surplus = _first_of_each_visit(output.read(schemas.STOP_DELAYS, suffixes=("csv",)))
-    labelled = output.store(schemas.LABELLED_TIMETABLE, labels.with_labels(calls, measured))
+    labelled = output.store(schemas.LABELLED_TIMETABLE, labels.with_labels_by_trip(calls, measured))
     coverage, missing = run_together(
         raw.spark, [labels.coverage(labelled).first, profiling.missing_values(labelled).collect]
     )

@@ -27,6 +27,19 @@ def test_the_labelled_export_is_gzip_csv_that_reads_back(spark, output):
     assert rows_of(output.read(table, suffixes=("csv",))) == rows_of(stored)
 
 
+def test_labelling_by_trip_keeps_trips_together_and_gives_the_same_rows(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    visits = [(trip, number) for trip in ("a", "b", "c", None) for number in (*range(12), None)]
+    calls = frame(session, "trip_id string, stop_sequence int", visits * 2)
+    seen = [{"trip_id": trip, "stop_sequence": n, "delay_minutes": n, "is_delayed": 1} for trip, n in visits[18:]]
+    delays = frame(session, schemas.STOP_DELAYS.ddl, seen)
+    labelled = labels.with_labels_by_trip(calls, delays)
+    assert rows_of(labelled) == rows_of(labels.with_labels(calls, delays))
+    assert len({(row.trip_id, row.task) for row in labelled.withColumn("task", F.spark_partition_id()).collect()}) == 4
+
+
 def test_row_keys_compute_their_input_once(spark):
     session, calls = spark.newSession(), spark.sparkContext.accumulator(0)
     session.conf.set("spark.sql.exchange.reuse", "false")
