@@ -3,6 +3,7 @@
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from stopclock.ml import oversampling
@@ -94,3 +95,10 @@ def test_a_single_row_is_not_oversampled(spark):
     rows = [(1.0, 0), (2.0, 0), (3.0, 1)]
     balanced = oversampling.balance(frame(spark, "x double, y int", rows), ["x"], "y")
     assert_rows(balanced, [(*row, False) for row in rows])
+
+
+def test_a_visit_yields_only_links_within_the_guests_radius():
+    guests = pa.table({"id": [9, 8], "vector": [[0.0], [10.0]], "radius": [1.0, np.inf]})
+    hosts = pa.table({"id": [1, 2, 3], "vector": [[1.0], [2.0], [3.0]]})
+    links = neighbours._visit(guests, hosts, 2).to_pylist()
+    assert sorted(tuple(link.values()) for link in links) == [(8, 2, 8), (8, 3, 7), (9, 1, 1)]
