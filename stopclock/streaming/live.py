@@ -63,13 +63,13 @@ def distinct_reports(positions: DataFrame, destination: Destination) -> LiveTabl
     counts = DataFolder(positions.sparkSession, f"{destination.root}/left_out")
 
     def first_deliveries(batch: DataFrame) -> DataFrame:
-        identified = batch.where(is_identified).select(*kept, "latitude", "longitude", "speed_mph")
-        return upserts.DISTINCT_REPORTS.combine(identified)
+        return upserts.DISTINCT_REPORTS.combine(batch.where(is_identified))
 
     def count_left_out(batch: DataFrame, number: int) -> None:
         counts.report(f"batch-{number}", rows_without_vehicle_or_time=batch.where(f"NOT ({is_identified})").count())
 
-    return destination.merge(positions, first_deliveries, upserts.DISTINCT_REPORTS, inspect=count_left_out)
+    deliveries = positions.select(*kept, "latitude", "longitude", "speed_mph")
+    return destination.merge(deliveries, first_deliveries, upserts.DISTINCT_REPORTS, inspect=count_left_out)
 
 
 def snapshot_reports(positions: DataFrame, timetable: Timetable, destination: Destination) -> LiveTable:

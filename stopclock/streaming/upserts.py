@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 
 from stopclock.functions.clock import instant
 from stopclock.functions.lateness import is_early, is_late, is_on_time
-from stopclock.functions.sql import named, nulls_last
-from stopclock.operators.ranking import best_per_key
+from stopclock.functions.sql import named
+from stopclock.operators.ranking import first_per_key
 from stopclock.plans import delays
 from stopclock.streaming.runner import Upserts
 
@@ -22,7 +22,7 @@ def _worst_of_each_day(rows: DataFrame) -> DataFrame:
 
 
 def _first_deliveries(rows: DataFrame) -> DataFrame:
-    return best_per_key(rows, REPORT_KEY, ["snapshot_id", nulls_last("trip_id"), nulls_last("current_stop_sequence")])
+    return first_per_key(rows, REPORT_KEY, ["snapshot_id", "trip_id NULLS LAST", "current_stop_sequence NULLS LAST"])
 
 
 def _added_up(tallies: DataFrame) -> DataFrame:
