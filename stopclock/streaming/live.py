@@ -50,7 +50,7 @@ def worst_delays(positions: DataFrame, timetable: Timetable, destination: Destin
         reported = with_key_hash(delays.of_reported_trips(visits, batch), VISIT_KEY)
         return delays.worst_service_day_delays(batch, reported).select(*upserts.WORST_DELAY_COLUMNS, "snapshot_id")
 
-    return destination.merge(positions, worst_of, upserts.WORST_DELAYS)
+    return destination.merge(delays.without_details(positions), worst_of, upserts.WORST_DELAYS)
 
 
 def distinct_reports(positions: DataFrame, destination: Destination) -> LiveTable:
