@@ -26,6 +26,8 @@ class Stage:
     table: Table
     raw_tables: tuple[Table, ...] = ()
     earlier_tables: tuple[Table, ...] = ()
+    earlier_figures: tuple[str, ...] = ()
+    """Figures that `build` takes as options, and so needn't work out, if a stage has reported them in the same run."""
 
     def run(self, raw: DataFolder, output: DataFolder, **options) -> DataFrame:
         """Run the stage, and only then record what its files looked like."""
@@ -81,6 +83,7 @@ STAGES = (
         stages.prepare_modeling_dataset,
         schemas.MODELING_DATASET,
         earlier_tables=(schemas.LABELLED_TIMETABLE,),
+        earlier_figures=("coverage",),
     ),
 )
 
@@ -92,12 +95,14 @@ def rebuild(raw: DataFolder, output: DataFolder) -> DataFrame:
     """
     raw.read_all([*schemas.TIMETABLE_FILES, schemas.WEATHER_DAILY])
     stages.positions_folder(raw, output).read(schemas.VEHICLE_POSITIONS)
+    figures = {}
     for stage in STAGES:
         if stage.is_finished(raw, output):
             log.info("Stage %s is up to date.", stage.name)
         else:
             log.info("Running stage %s.", stage.name)
-            stage.run(raw, output)
+            stage.run(raw, output, **{name: figures[name] for name in stage.earlier_figures if name in figures})
+            figures = files.read_json(raw.spark, output.reports.path(f"{stage.name}.json"))
     stored = output.read_all(stage.table for stage in STAGES)
     return stack(_describe(number, stage, rows) for number, (stage, rows) in enumerate(zip(STAGES, stored), 1))
 

@@ -62,23 +62,15 @@ def clean_timetable(raw: DataFolder, output: DataFolder, strict: bool = False) -
     missing, clean = run_together(
         raw.spark, [profiling.missing_values(flat).collect, lambda: output.store(schemas.CLEAN_TIMETABLE, rows)]
     )
-    at_night = named(
-        arrivals=f"count_if(arrival_sec >= {DAY_SECONDS})", departures=f"count_if(departure_sec >= {DAY_SECONDS})"
-    )
-    past_midnight, without_calendar, profile = run_together(
-        raw.spark,
-        [
-            clean.agg(*at_night).first,
-            clean.join(calendar, "service_id", "left_anti").count,
-            profiling.column_profile(clean).collect,
-        ],
+    unusual, profile = run_together(
+        raw.spark, [_unusual_calls(clean, calendar).first, profiling.column_profile(clean).collect]
     )
     output.reports.report(
         "timetable_clean",
         missing_before_cleaning=[row.asDict() for row in missing],
         dropped_columns=timetable.DROPPED_COLUMNS,
-        rows_past_midnight=past_midnight.asDict(),
-        rows_without_calendar=without_calendar,
+        rows_past_midnight={"arrivals": unusual.night_arrivals, "departures": unusual.night_departures},
+        rows_without_calendar=unusual.without_calendar,
         columns=[row.asDict() for row in profile],
     )
     return clean
@@ -141,26 +133,56 @@ def label_timetable(raw: DataFolder, output: DataFolder) -> DataFrame:
     return labelled
 
 
-def prepare_modeling_dataset(raw: DataFolder, output: DataFolder) -> DataFrame:
-    """Derive the features of every observed row of the final table, and write the training table with a summary."""
+def prepare_modeling_dataset(raw: DataFolder, output: DataFolder, coverage: dict | None = None) -> DataFrame:
+    """Derive the features of every observed row of the final table, and write the training table with a summary.
+
+    The summary rests on the final table's `coverage`, which is worked out here unless the caller has it already.
+    """
     labelled = output.read(schemas.LABELLED_TIMETABLE)
-    training = features.training_rows(labelled, Timetable.from_rows(labelled))
+    training = features.training_rows(labelled, _with_last_calls(Timetable.from_rows(labelled)))
     dataset, coverage = run_together(
-        raw.spark, [lambda: output.store(schemas.MODELING_DATASET, training), labels.coverage(labelled).first]
+        raw.spark,
+        [
+            lambda: output.store(schemas.MODELING_DATASET, training),
+            lambda: coverage or labels.coverage(labelled).first(),
+        ],
     )
     output.reports.report(
         "modeling_dataset",
-        all_rows=coverage.total_rows,
-        observed_rows=coverage.observed_rows,
-        late_rate=coverage.late_pct / 100,
-        routes=coverage.observed_routes,
-        stops=coverage.observed_stops,
-        first_date=coverage.first_date,
-        last_date=coverage.last_date,
+        all_rows=coverage["total_rows"],
+        observed_rows=coverage["observed_rows"],
+        late_rate=coverage["late_pct"] / 100,
+        routes=coverage["observed_routes"],
+        stops=coverage["observed_stops"],
+        first_date=coverage["first_date"],
+        last_date=coverage["last_date"],
     )
     return dataset
 
 
+def _unusual_calls(clean: DataFrame, calendar: DataFrame) -> DataFrame:
+    """One row that counts the calls past midnight and those without a row in `calendar`, whose ids must be unique."""
+    services = calendar.select("service_id", *named(has_calendar="true"))
+    return clean.join(services, "service_id", "left").agg(
+        *named(
+            night_arrivals=f"count_if(arrival_sec >= {DAY_SECONDS})",
+            night_departures=f"count_if(departure_sec >= {DAY_SECONDS})",
+            without_calendar="count_if(has_calendar IS NULL)",
+        )
+    )
+
+
+def _with_last_calls(schedule: Timetable) -> Timetable:
+    """The timetable with all its rows, but with only each trip's last stop number as its `calls`.
+
+    That is all that a trip's length needs, and one pass over the rows finds it together with the trips themselves.
+    """
+    rows, about_trip = schedule.rows(), schedule.trips.columns
+    ends = materialize(rows.groupBy(*about_trip).agg(*named(stop_sequence="max(stop_sequence)")))
+    # Going by the compressed file, Spark would take the trips for far smaller than they are and broadcast them.
+    return Timetable(ends.select(*VISIT_KEY), ends.select(*about_trip).hint("merge"), joined=rows)
+
+
 def _first_of_each_visit(measured: DataFrame) -> tuple[DataFrame, int]:
     """The delays with only the first row, in file order, of each trip and stop sequence; and how many were dropped."""
     surplus = profiling.key_profile(measured, VISIT_KEY).first().surplus_rows
