snapshot_files_import: read the position files once, in full tasks

Symptom: Importing a few thousand small position files ran over two thousand tasks and left a table of a thousand tiny files.
Evidence: For 4,288 files, a scan of 1,072 tasks ran only to learn that a file exists. Parsing took 1,072 more, of four files each, because Spark adds 4 MB to the size of every file.
Fix: The folder's listing tells whether there is a file, and the one remaining scan packs files by their real size, within Spark's usual limit per task. A session's own open cost is respected.
Effect: at 1 GB of input CPU 1637 -> 1253 s, shuffle 1.80 -> 1.80 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 4.81 GB, longest task 14 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB; at 6 GB of input CPU 7577 -> 5764 s, shuffle 10.62 -> 10.62 GB, spill 0.00 -> 0.00 GB, read 30.58 -> 29.37 GB, longest task 16 -> 18 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1542 -> 1307 s, shuffle 1.82 -> 1.82 GB, spill 0.23 -> 0.23 GB, read 5.08 -> 4.84 GB, longest task 90 -> 92 s, peak JVM execution memory of a task 906 -> 906 MB.

@@ -10,7 +10,7 @@ from stopclock.functions.numbers import nan_to_null
 from stopclock.functions.sql import derive, named
 from stopclock.functions.text import plain_trip_id
 from stopclock.plans import feed_check, feeds, weather
-from stopclock.session import run_together
+from stopclock.session import run_together, small_files_packed
 from stopclock.sources import schemas
 from stopclock.sources.archive import SnapshotArchive
 from stopclock.sources.csv_files import read_numbered_files
@@ -52,7 +52,8 @@ def import_snapshot_files(raw: DataFolder, output: DataFolder) -> DataFrame:
         usable="trip_id IS NOT NULL AND current_stop_sequence IS NOT NULL",
         **{name: nan_to_null(name) for name, sql_type in table.columns.items() if sql_type == "double"},
     )
-    stored = output.write_parquet(table.name, typed)
+    with small_files_packed(raw.spark):
+        stored = output.write_parquet(table.name, typed)
     per_file = stored.groupBy("snapshot_id").agg(*named(rows="count(*)", unusable_rows="count_if(NOT usable)"))
     output.reports.write_csv("imported_snapshots", per_file)
     return stored

@@ -1,7 +1,8 @@
 """Spark session settings, and running independent Spark jobs side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -24,6 +25,10 @@ RECOMMENDED_SETTINGS = {
 
 MAX_CONCURRENT_JOBS = 10
 
+# Roughly the CSV text that a task parses in the time it takes to open a file.
+CSV_OPEN_COST_BYTES = 128 * 2**10
+_OPEN_COST = "spark.sql.files.openCostInBytes"
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session with the recommended settings; `settings` take precedence."""
@@ -36,6 +41,23 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def small_files_packed(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, fill tasks with small CSV files by their real size, unless the session sets its own open cost.
+
+    By default Spark adds 4 MB for each file, so a task gets only a few, and writes a tiny file of its own. The limit
+    on the bytes of a task stays as it is.
+    """
+    if spark.conf.get(_OPEN_COST, None) is not None:
+        yield
+        return
+    spark.conf.set(_OPEN_COST, CSV_OPEN_COST_BYTES)
+    try:
+        yield
+    finally:
+        spark.conf.unset(_OPEN_COST)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]], limit: int = MAX_CONCURRENT_JOBS) -> list[T]:
     """Submit independent Spark actions at once, so that one's last tasks don't leave the cluster idle.
 

@@ -1,5 +1,6 @@
 """CSV that loses nothing: RFC 4180 quoting, null apart from empty text, and columns found by header name."""
 
+import codecs
 import csv
 import re
 from collections.abc import Iterator, Sequence
@@ -67,10 +68,10 @@ def read_numbered_files(spark: SparkSession, folder: str, table: Table) -> DataF
     """Read the files `<table>_<number>.csv` under a folder, each by its own header, and pass over all others."""
     named = {"pathGlobFilter": f"{table.name}_*.csv", "recursiveFileLookup": True}
     is_numbered = F.col("_metadata.file_name").rlike(rf"\A{table.name}_-?\d+\.csv\z")
-    if spark.read.text(folder, **named).where(is_numbered).isEmpty():
+    records = spark.read.load(folder, "csv", _positions(table), **(_BY_POSITION | named)).where(is_numbered)
+    if not _lists_text(records) and spark.read.text(folder, **named).where(is_numbered).isEmpty():
         raise MissingInputError(f"{folder} holds no file {table.name}_<number>.csv; nothing was written.")
-    records = spark.read.load(folder, "csv", _positions(table), **(_BY_POSITION | named))
-    return _by_own_headers(records.where(is_numbered), table)
+    return _by_own_headers(records, table)
 
 
 def stream_csv(spark: SparkSession, path: str, table: Table, files_per_batch: int) -> DataFrame:
@@ -115,6 +116,11 @@ def _first_header(lines: DataFrame) -> tuple[list[str], str, int]:
     return next(csv.reader([line])), file, size
 
 
+def _lists_text(records: DataFrame) -> bool:
+    """Whether some file is longer than a byte order mark. Spark plans its tasks from the listing, and opens no file."""
+    return records.where(f"_metadata.file_size > {len(codecs.BOM_UTF8)}").rdd.getNumPartitions() > 0
+
+
 def _has_open_quotes(lines: DataFrame) -> bool:
     """Whether some line isn't a whole record. All tasks search side by side, and stop at the first."""
     return not lines.where(F.col("value").contains('"') & ~F.col("value").rlike(_WHOLE_RECORD)).isEmpty()

@@ -1,5 +1,6 @@
 """How often the batch jobs pass over their tables, and that odd rows come out right in so few passes."""
 
+import codecs
 import re
 from collections import Counter
 from contextlib import contextmanager
@@ -7,12 +8,15 @@ from pathlib import Path
 
 import pytest
 
-from stopclock.jobs import rebuild, stages
+from stopclock.errors import MissingInputError
+from stopclock.jobs import ingest, rebuild, stages
 from stopclock.plans import features, labels
 from stopclock.plans.timetable import Timetable
 from stopclock.sources import schemas
 from stopclock.sources.folder import DataFolder
-from tests.support import frame, read_report, rows_of
+from tests.support import arrow_table, assert_rows, frame, read_report, rows_of, write_csv_file
+
+OPEN_COST = "spark.sql.files.openCostInBytes"
 
 
 @pytest.fixture
@@ -95,3 +99,48 @@ def test_a_rebuild_works_out_the_coverage_once_in_each_run(folder, awkward_dir,
     Path(folder.path("finished_stages/modeling_dataset.json")).write_text("")
     rebuild.rebuild(raw, folder)
     assert len(measured) == 2 and read_report(folder.reports, "modeling_dataset") == summary
+
+
+def land_snapshots(folder, sizes):
+    """Made-up polls, each of which repeats one report as often as its size says, and has one more without a trip."""
+    for number, size in enumerate(sizes):
+        reports = [{"trip_id": "7", "current_stop_sequence": 1}] * size + [{"vehicle_id": "v"}]
+        snapshot = arrow_table(schemas.VEHICLE_POSITIONS.ddl, reports).drop_columns(["snapshot_id"])
+        columns = sorted(snapshot.column_names, reverse=number % 2 == 1)
+        write_csv_file(snapshot.select(columns), Path(folder.path(f"polls/vehicle_positions_{number}.csv")))
+    return folder.subfolder("polls")
+
+
+def test_an_import_scans_its_files_once_and_in_few_tasks(folder):
+    folder.spark.conf.set("spark.sql.files.minPartitionNum", "1")
+    polls = land_snapshots(folder, range(100))
+    with counted_scans(folder) as scans:
+        imported = ingest.import_snapshot_files(polls, folder)
+    assert scans["polls"] == len(imported.inputFiles()) == 1
+    per_file = folder.spark.read.csv(folder.reports.path("imported_snapshots.csv"), header=True, inferSchema=True)
+    assert_rows(per_file, [(number, number + 1, 1) for number in range(100)])
+    assert folder.spark.conf.get(OPEN_COST, None) is None
+
+
+def test_an_import_leaves_large_files_a_task_each(folder):
+    folder.spark.conf.set("spark.sql.files.maxPartitionBytes", "512k")
+    imported = ingest.import_snapshot_files(land_snapshots(folder, [30_000] * 2 + [1] * 12), folder)
+    together = imported.groupBy("_metadata.file_name").agg({"snapshot_id": "collect_set"}).collect()
+    assert {(0,), (1,)} < {tuple(snapshots) for _, snapshots in together}
+
+
+def test_an_import_keeps_the_open_cost_of_its_session(folder):
+    folder.spark.conf.set(OPEN_COST, "1g")
+    assert len(ingest.import_snapshot_files(land_snapshots(folder, [1] * 12), folder).inputFiles()) == 12
+    assert folder.spark.conf.get(OPEN_COST) == "1g"
+
+
+@pytest.mark.parametrize("nothing", [b"", codecs.BOM_UTF8])
+def test_a_position_file_counts_once_it_has_a_line(folder, tmp_path, nothing):
+    output = folder.subfolder("output")
+    (tmp_path / "vehicle_positions_1.csv").write_bytes(nothing)
+    with pytest.raises(MissingInputError, match="no file vehicle_positions_"):
+        ingest.import_snapshot_files(folder, output)
+    assert not Path(output.root).exists()
+    (tmp_path / "vehicle_positions_1.csv").write_bytes(nothing + b"\n")
+    assert ingest.import_snapshot_files(folder, output).isEmpty()
