@@ -98,24 +98,23 @@ def measure_delays(raw: DataFolder, output: DataFolder) -> DataFrame:
     """Compare all position snapshots with the clean timetable, and write the worst delay of each trip and stop."""
     positions = positions_folder(raw, output).parsed(schemas.VEHICLE_POSITIONS)
     schedule = Timetable.from_rows(output.read(schemas.CLEAN_TIMETABLE))
-    snapshots = materialize(delays.snapshot_tallies(positions, schedule.visits()))
+    if not delays.has_match(positions, schedule):
+        if positions.isEmpty():
+            raise ValidationError(f"There is no position snapshot in {raw.root}; nothing was written.")
+        raise ValidationError("No position report matches a trip and stop of the timetable; nothing was written.")
+
+    stored = current.replace_delays(output, delays.stop_delays(positions, schedule))
+    worst = output.read(schemas.WORST_REPORTS, suffixes=("parquet",))
+    # Every visit that any report matches has a worst report, so the tallies need no more of the timetable than these.
+    tallies = delays.snapshot_tallies(positions, schedule.with_calls(worst).visits())
+    snapshots, rows_after = run_together(
+        raw.spark, [lambda: output.reports.publish("snapshot_delays", delays.snapshot_report(tallies)), worst.count]
+    )
     totals = snapshots.agg(
         *named(snapshots="count(*)", snapshots_passed_over="count_if(matched = 0)"),
         *named(reports="sum(total_rows)", dropped="sum(dropped)", rows_before="sum(matched)"),
     ).first()
-    if not totals.snapshots:
-        raise ValidationError(f"There is no position snapshot in {raw.root}; nothing was written.")
-    if not totals.rows_before:
-        raise ValidationError("No position report matches a trip and stop of the timetable; nothing was written.")
-
-    stored, _ = run_together(
-        raw.spark,
-        [
-            lambda: current.replace_delays(output, delays.stop_delays(positions, schedule)),
-            lambda: output.reports.write_csv("snapshot_delays", delays.snapshot_report(snapshots)),
-        ],
-    )
-    output.reports.report("stop_delays", **totals.asDict(), rows_after=stored.count())
+    output.reports.report("stop_delays", **totals.asDict(), rows_after=rows_after)
     return stored
 
 

@@ -8,9 +8,9 @@ from pathlib import Path
 
 import pytest
 
-from stopclock.errors import MissingInputError
+from stopclock.errors import MissingInputError, ValidationError
 from stopclock.jobs import ingest, rebuild, stages
-from stopclock.plans import features, labels
+from stopclock.plans import delays, features, labels
 from stopclock.plans.timetable import Timetable
 from stopclock.sources import schemas
 from stopclock.sources.folder import DataFolder
@@ -144,3 +144,50 @@ def test_a_position_file_counts_once_it_has_a_line(folder, tmp_path, nothing):
     assert not Path(output.root).exists()
     (tmp_path / "vehicle_positions_1.csv").write_bytes(nothing + b"\n")
     assert ingest.import_snapshot_files(folder, output).isEmpty()
+
+
+def report_of(snapshot, trip, sequence, delay=0):
+    """A made-up report of a bus that was due at 10:00."""
+    identity = {"snapshot_id": snapshot, "trip_id": trip, "current_stop_sequence": sequence}
+    return identity | {"vehicle_timestamp": None if delay is None else 17 * 3600 + delay}
+
+
+def call_of(trip, sequence, arrival=36000, route="r"):
+    return {"trip_id": trip, "stop_sequence": sequence, "arrival_sec": arrival, "route_id": route}
+
+
+def test_snapshots_are_tallied_without_another_pass_over_the_timetable(folder, monkeypatch):
+    # Visits that are repeated, due twice, untimed or never reported, a trip under two routes, and null keys.
+    calls = [call_of("1", 1), call_of("1", 1), call_of("1", 1, 36600), call_of("1", 2, None), call_of("1", 3)]
+    calls += [call_of("2", 1), call_of("2", 2, route="other"), call_of(None, 1), call_of("1", None)]
+    put(folder, schemas.CLEAN_TIMETABLE, calls)
+    reports = [report_of(1, "1.0", 1, 360)] * 2 + [report_of(1, "1", 2), report_of(1, None, 1), report_of(1, "1", None)]
+    reports += [report_of(2, "1", 1, -600), report_of(2, "2", 1, None), report_of(3, "9", 1), report_of(None, "2", 1)]
+    put(folder, schemas.VEHICLE_POSITIONS, reports)
+    tally, sources = delays.snapshot_tallies, set()
+
+    def recording(positions, visits):
+        sources.update(Path(file).parent.name for file in visits.inputFiles())
+        return tally(positions, visits)
+
+    monkeypatch.setattr(delays, "snapshot_tallies", recording)
+    with counted_scans(folder) as scans:
+        stages.measure_delays(folder, folder)
+    snapshots = folder.spark.read.csv(folder.reports.path("snapshot_delays.csv"), header=True, inferSchema=True)
+    expected = [(1, 5, 2, 3, 2, 6.0), (2, 2, 0, 2, 0, -10.0), (3, 1, 0, 0, 0, None), (None, 1, 0, 1, 0, 0.0)]
+    assert_rows(snapshots.select("snapshot_id", "total_rows", "dropped", "matched", "delayed", "avg_delay"), expected)
+    totals = {"snapshots": 4, "snapshots_passed_over": 1, "reports": 9, "dropped": 2, "rows_before": 6, "rows_after": 4}
+    assert read_report(folder.reports, "stop_delays") == totals
+    assert sources == {"stop_delays.parquet"} and not scans["stop_delays.csv"]
+
+
+def test_a_single_match_is_found_behind_any_number_of_other_reports(folder):
+    put(folder, schemas.CLEAN_TIMETABLE, [call_of("1", 1), call_of(None, None)])
+    others = [report_of(1, None, None)] + [report_of(1, "1", 2 + number) for number in range(3000)]
+    put(folder, schemas.VEHICLE_POSITIONS, others)
+    with pytest.raises(ValidationError, match="No position report"):
+        stages.measure_delays(folder, folder)
+    assert not folder.copies(schemas.STOP_DELAYS) and not Path(folder.reports.root).exists()
+
+    put(folder, schemas.VEHICLE_POSITIONS, [*others, report_of(2, "1", 1, 60)])
+    assert rows_of(stages.measure_delays(folder, folder).select("trip_id", "delay_minutes")) == [("1", 1.0)]
